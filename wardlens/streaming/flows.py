@@ -1,0 +1,199 @@
+"""The streams. Each keeps its tables and its checkpoint in one folder, and resumes from there.
+
+None sets a watermark, since a row counts however late it is.
+"""
+
+from abc import ABC, abstractmethod
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from wardlens.analyses.ratios import with_ratio
+from wardlens.analyses.tiering import hospital_tiers
+from wardlens.dashboard.export import good_rows, parse_lines
+from wardlens.functions.numbers import mean_ratio
+from wardlens.functions.tiers import HIGH, STANDARD_RULE
+from wardlens.model.classifier import TierModel, probability_of
+from wardlens.operators.bounded import small_table
+from wardlens.schema import DETAIL, HOSPITALS, RATIO, RECENCY, Table
+from wardlens.session import run_together
+from wardlens.sources.folders import exists
+from wardlens.sources.published import is_published, read_published, write_version
+from wardlens.streaming.sinks import BatchLog, BucketedTable
+from wardlens.warehouse import screening
+from wardlens.warehouse.tier_table import TIER_TABLE
+
+# A row is late if it is received more than this long after its snapshot.
+LATE_AFTER_HOURS = 168
+
+
+def _with_recency(table: Table) -> str:
+    """The schema of a table's delivered columns, followed by those that tell the newest row."""
+    delivered = ", ".join(f"{field.name} {field.type}" for field in table.delivered)
+    return f"{delivered}, snapshot_at timestamp_ntz, record_id bigint"
+
+
+class Flow(ABC):
+    """A stream of rows on its way into stored tables."""
+
+    def __init__(self, rows: DataFrame, folder: str):
+        self.spark: SparkSession = rows.sparkSession
+        self.rows = rows
+        self.folder = folder
+
+    @abstractmethod
+    def _writer(self) -> DataStreamWriter: ...
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the stored tables say now."""
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start, or resume, under a trigger such as ``processingTime="1 minute"``."""
+        writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.trigger(**trigger).start()
+
+    def catch_up(self) -> DataFrame:
+        """Work off everything that has arrived, stop, and return the result."""
+        self.start(availableNow=True).awaitTermination()
+        return self.result()
+
+    def _no_rows(self) -> DataFrame:
+        return small_table(self.spark, [], ", ".join(map(" ".join, self.rows.dtypes)))
+
+
+class AppendedRows(Flow):
+    """Append a stream's rows to a table, exactly once, through Spark's own file sink."""
+
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.format("parquet").option("path", f"{self.folder}/rows")
+
+    def result(self) -> DataFrame:
+        if not exists(self.spark, f"{self.folder}/rows"):
+            return self._no_rows()
+        return self.spark.read.schema(self.rows.schema).parquet(f"{self.folder}/rows")
+
+
+class RunningTotals(Flow):
+    """Publish a streaming aggregate after each batch. Spark's state store holds the totals."""
+
+    def _writer(self) -> DataStreamWriter:
+        def save(totals: DataFrame, _batch_id: int) -> None:
+            write_version(totals, f"{self.folder}/totals")
+
+        return self.rows.writeStream.outputMode("complete").foreachBatch(save)
+
+    def result(self) -> DataFrame:
+        if not is_published(self.spark, f"{self.folder}/totals"):
+            return self._no_rows()
+        return read_published(self.spark, f"{self.folder}/totals")
+
+
+class CurrentHospitals(Flow):
+    """Merge raw hospital rows into a table of each facility's newest valid row.
+
+    The table keeps each row's snapshot and record id, so a late row never replaces a newer one.
+    """
+
+    def __init__(self, raw_hospitals: DataFrame, folder: str):
+        super().__init__(raw_hospitals, folder)
+        self.table = BucketedTable(self.spark, f"{folder}/hospitals", _with_recency(HOSPITALS))
+        self.quarantine = BatchLog(self.spark, f"{folder}/quarantine")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        screened = screening.screen(batch, HOSPITALS)
+        run_together(
+            self.spark,
+            partial(self.table.keep_newest, screening.accepted(screened), HOSPITALS.key, RECENCY),
+            partial(self.quarantine.append, screening.rejected(screened, HOSPITALS), batch_id),
+        )
+
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.foreachBatch(self.apply)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+class CurrentTiers(Flow):
+    """Keep the newest readmission row per key, and retier the buckets that a batch touches.
+
+    Tiers are recounted from the kept rows, so a restatement can lower a tier as well.
+    """
+
+    def __init__(self, raw_readmissions: DataFrame, hospitals: DataFrame, folder: str):
+        super().__init__(raw_readmissions, folder)
+        self.hospitals = hospitals
+        self.detail = BucketedTable(self.spark, f"{folder}/detail", _with_recency(DETAIL))
+        self.tiers = BucketedTable(self.spark, f"{folder}/tiers", TIER_TABLE.ddl, self.detail.buckets)
+
+    def apply(self, batch: DataFrame, _batch_id: int) -> None:
+        touched = self.detail.keep_newest(screening.valid_rows(batch, DETAIL), DETAIL.key, RECENCY)
+        if touched:
+            self.tiers.replace_buckets(hospital_tiers(self.hospitals, self.detail.read(touched)))
+
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.foreachBatch(self.apply)
+
+    def result(self) -> DataFrame:
+        return self.tiers.read()
+
+
+class ArrivalQuality(Flow):
+    """Route each delivered readmission row to the accepted table or to the quarantine."""
+
+    def __init__(self, raw_readmissions: DataFrame, hospitals: DataFrame, folder: str):
+        super().__init__(raw_readmissions, folder)
+        self.hospitals = hospitals
+        self.accepted = BatchLog(self.spark, f"{folder}/accepted")
+        self.quarantine = BatchLog(self.spark, f"{folder}/quarantine")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        screened = screening.mark_orphans(screening.screen(batch, DETAIL), self.hospitals)
+        run_together(
+            self.spark,
+            partial(self.accepted.append, screening.accepted(screened), batch_id),
+            partial(self.quarantine.append, screening.rejected(screened, DETAIL), batch_id),
+        )
+
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.foreachBatch(self.apply)
+
+    def result(self) -> DataFrame:
+        """Rows and late rows per day of receipt and outcome."""
+        times = "snapshot_at timestamp_ntz, received_at timestamp_ntz"
+        is_late = F.expr(f"received_at > snapshot_at + INTERVAL {LATE_AFTER_HOURS} HOURS")
+        return (
+            self.accepted.read(times)
+            .withColumn("outcome", F.lit(screening.ACCEPTED))
+            .union(self.quarantine.read(f"{times}, outcome string"))
+            .groupBy(F.col("received_at").cast("date").alias("received_on"), "outcome")
+            .agg(F.count("*").alias("row_count"), F.count_if(is_late).alias("late_rows"))
+        )
+
+
+def condition_risk(raw_readmissions: DataFrame) -> DataFrame:
+    """Records, records over and mean ratio per snapshot and condition; redeliveries count once.
+
+    As a stream this remembers every record id, so it should run on the RocksDB state store.
+    """
+    return (
+        with_ratio(screening.valid_rows(raw_readmissions, DETAIL))
+        .select("record_id", "snapshot_at", "measure_name", RATIO)
+        .dropDuplicates(["record_id"])
+        .groupBy("snapshot_at", "measure_name")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(STANDARD_RULE.is_over()).alias("records_over"),
+            mean_ratio().alias("avg_ratio"),
+        )
+    )
+
+
+def scored_lines(lines: DataFrame, model: TierModel) -> DataFrame:
+    """The predicted tier and the probability of High for each readable line of an export."""
+    return model.score(good_rows(parse_lines(lines))).select(
+        "line_no", "facility_id", "predicted_tier", probability_of(HIGH).alias("p_high")
+    )
