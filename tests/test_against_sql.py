@@ -1,0 +1,32 @@
+"""Every job that has cross-check SQL returns what that SQL does."""
+
+import pytest
+
+from tests.support import assert_same_table, comparable, run_sql
+from wardlens.catalog import all_jobs
+from wardlens.crosscheck import has_sql, sql_for
+
+JOBS = {name: job for name, job in all_jobs().items() if has_sql(name)}
+
+SORTED_JOBS = {
+    "worse_by_state",
+    "readmissions_by_ownership",
+    "readmissions_by_rating",
+    "watch_list",
+    "highest_risk_hospitals",
+    "risk_by_condition",
+    "state_risk_exposure",
+    "risk_tiers",
+    "facility_table",
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("data", ["sample_dir"])
+def test_job_agrees_with_its_sql(spark, request, data, name):
+    folder = request.getfixturevalue(data)
+    expected = run_sql(folder, sql_for(name))
+    actual = JOBS[name](spark, folder).toArrow()
+    assert_same_table(actual, expected)
+    if name in SORTED_JOBS:
+        assert comparable(actual.to_pylist()) == comparable(expected.to_pylist())

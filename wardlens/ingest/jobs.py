@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.ingest import audits, pages, paging, records
+from wardlens.ingest.download import download
 from wardlens.ingest.snapshots import SnapshotStore
-from wardlens.schema import PULLS, RESPONSES
+from wardlens.schema import PULLS
 from wardlens.sources.folders import scratch_folder
-from wardlens.sources.inputs import read_table, spread
+from wardlens.sources.inputs import read_download_log, read_table
+from wardlens.sources.web import WebSource
 
 
-def read_download_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The pulls and their responses."""
-    responses = spread(read_table(spark, data_dir, RESPONSES), "response_id")
-    return read_table(spark, data_dir, PULLS), responses
+def download_snapshots(
+    spark: SparkSession, data_dir: str, output: str, url: str, connections: int = 1
+) -> DataFrame:
+    """Fetch the pulls from a web source at ``url`` and save them as JSON and CSV snapshots."""
+    pulls = read_table(spark, data_dir, PULLS)
+    responses = download(pulls, WebSource(url, connections), f"{output}/responses")
+    return SnapshotStore(spark, f"{output}/snapshots").ingest(pulls, responses)
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

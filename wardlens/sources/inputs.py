@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.schema import Table
+from wardlens.schema import PULLS, RESPONSES, Table
 from wardlens.sources.folders import exists
 from wardlens.sources.published import current_version, is_published
 
@@ -33,3 +33,9 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def read_download_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The pulls and their responses."""
+    responses = spread(read_table(spark, data_dir, RESPONSES), "response_id")
+    return read_table(spark, data_dir, PULLS), responses

@@ -3,6 +3,7 @@
 An upsert into a location that lacks the table starts from a copy of the data folder's.
 """
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from wardlens.analyses.tiering import hospital_tiers
 from wardlens.quality.profiles import column_fill
 from wardlens.schema import DETAIL, HOSPITALS, RAW_HOSPITALS, RAW_READMISSIONS, STAR, SUMMARY
 from wardlens.session import run_together
-from wardlens.sources.folders import scratch_folder
+from wardlens.sources.database import Database
+from wardlens.sources.folders import runs_in_one_process, scratch_folder
 from wardlens.sources.inputs import read_table, read_tables
 from wardlens.sources.published import publish
 from wardlens.warehouse import history, loading
@@ -19,6 +21,7 @@ from wardlens.warehouse.loading import load_table
 from wardlens.warehouse.screening import summary_candidates
 from wardlens.warehouse.store import Warehouse
 from wardlens.warehouse.submissions import load_submissions
+from wardlens.warehouse.sync import sync_star
 from wardlens.warehouse.tier_table import TIER_TABLE, refresh_tiers
 
 # The jobs that return hospital rows stamp this time by default, so that their results repeat.
@@ -126,6 +129,22 @@ def strict_batch_load(spark: SparkSession, data_dir: str, output: str | None = N
     return load_submissions(_open(spark, output), raw, hospitals)
 
 
+def database_star_sync(
+    spark: SparkSession, data_dir: str, output: str | None = None, url: str | None = None
+) -> DataFrame:
+    """Write the warehouse's tables into a relational database and verify them by reading back.
+
+    Without a JDBC ``url`` this is a trial against an in-memory Derby database. Only its own
+    process sees that one, so on a cluster the ``url`` is required.
+    """
+    if url is None:
+        if not runs_in_one_process(spark):
+            raise ValueError("Give the JDBC url of a database that the executors can reach.")
+        url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    tables = {table: read_table(spark, data_dir, table) for table in STAR}
+    return sync_star(Database(spark, url), tables, output or scratch_folder(spark))
+
+
 def hospital_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals added, removed or changed between consecutive snapshots."""
     return history.hospital_snapshot_diff(read_table(spark, data_dir, RAW_HOSPITALS))
