@@ -7,6 +7,7 @@ from wardlens.analyses.tiering import facility_tiers
 from wardlens.functions import raw_text
 from wardlens.functions.csv_text import LOSSLESS_CSV, csv_cells
 from wardlens.functions.tiers import STANDARD_RULE, TierRule
+from wardlens.operators.columns import with_column_once
 from wardlens.schema import DATASET, EXPORT
 from wardlens.sources.published import current_version, write_version
 
@@ -62,7 +63,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are skipped. This works row by row, so ``lines`` may be a stream.
     """
     null_cells = ", ".join(f"'{cell}'" for cell in NULL_CELLS)
-    texts = ", ".join(
+    texts = (
         f"if(cells[{index}] IN ({null_cells}), NULL, cells[{index}]) AS {name}"
         for index, name in enumerate(EXPORT.columns)
     )
@@ -73,15 +74,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         if value != name
     )
     malformed = f"the line is not {len(typed)} properly quoted fields"
+    records = lines.where(~F.col("csv_line").isin("", HEADER))
     return (
-        lines.where(~F.col("csv_line").isin("", HEADER))
-        .withColumn("cells", csv_cells(F.col("csv_line"), len(typed)))
-        # Later filters stop at this generator, so that each line is split only once.
-        .selectExpr("*", f"inline(array(struct(cells IS NULL AS is_malformed, {texts})))")
+        with_column_once(records, "cells", csv_cells(F.col("csv_line"), len(typed)))
+        .selectExpr("*", *texts)
         .selectExpr(
             "line_no",
             *(f"{value} AS {name}" for name, value in typed.items()),
-            f"CASE WHEN is_malformed THEN '{malformed}' {unreadable} END AS problem",
+            f"CASE WHEN cells IS NULL THEN '{malformed}' {unreadable} END AS problem",
             "csv_line",
         )
     )

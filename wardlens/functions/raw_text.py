@@ -57,12 +57,3 @@ def converted(text: str, sql_type: str) -> str:
 
 def is_missing(text: str) -> str:
     return f"({cleaned(text)} IS NULL)"
-
-
-def is_too_long(text: str, max_length: int) -> str:
-    return f"coalesce(length({cleaned(text)}) > {max_length}, false)"
-
-
-def is_unreadable(text: str, sql_type: str) -> str:
-    """Whether a value is there but does not convert."""
-    return f"({converted(text, sql_type)} IS NULL AND NOT {is_missing(text)})"

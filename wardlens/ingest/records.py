@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.json_text import last_value_per_key, text_fields
+from wardlens.functions.json_text import text_columns
 from wardlens.ingest.pages import explode_records
 from wardlens.ingest.paging import paged_records, with_bodies
 from wardlens.operators.bounded import collect_bounded
@@ -39,19 +39,11 @@ def widen_records(pages: DataFrame, responses: DataFrame) -> DataFrame:
     keys = sorted(row[0] for row in collect_bounded(every_key, MAX_COLUMNS, "different keys"))
     identity = ("pull_id", "record_no")
     names = _column_names(keys, identity)
-    fields = F.col("fields")
-    return (
-        paged_records(pages, responses)
-        .withColumn("fields", text_fields(F.col("record")))
-        .withColumn("fields", last_value_per_key(fields))
-        .select(*identity, *(fields[key] for key in keys))
-        .toDF(*identity, *names)
-    )
+    wide = paged_records(pages, responses).select(*identity, text_columns(F.col("record"), keys))
+    return wide.toDF(*identity, *names)
 
 
 def raw_rows(pages: DataFrame, responses: DataFrame, table: Table) -> DataFrame:
     """The pages' records as raw rows for a warehouse table, with the ``PULL_RECENCY`` columns."""
-    as_text = ", ".join(f"{field.name} string" for field in table.delivered)
-    return explode_records(with_bodies(pages, responses)).select(
-        *PULL_RECENCY, F.inline(F.array(F.from_json("record", as_text)))
-    )
+    columns = text_columns(F.col("record"), [field.name for field in table.delivered])
+    return explode_records(with_bodies(pages, responses)).select(*PULL_RECENCY, columns)

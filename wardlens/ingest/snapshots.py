@@ -29,7 +29,8 @@ from wardlens.ingest.paging import (
 )
 from wardlens.ingest.records import MAX_COLUMNS
 from wardlens.operators.bounded import small_table
-from wardlens.session import run_together, shuffle_partitions
+from wardlens.operators.columns import with_column_once
+from wardlens.session import run_together, settings, shuffle_partitions
 from wardlens.sources.folders import children, materialize
 from wardlens.sources.published import current_version, is_published, write_version
 
@@ -38,6 +39,8 @@ FORMATS = ("json", "csv")
 # A large pull is cut into files of this many pages, which different tasks write.
 PAGES_PER_FILE = 256
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _LEDGER = "pull_id bigint, snapshot_name string, records bigint, width int, finished_in_run int"
 
 
@@ -66,11 +69,9 @@ def _csv_lines(records: DataFrame) -> DataFrame:
     fields = F.col("fields")
     row = csv_record(F.transform("header", lambda key: fields[key]))
     heading = F.when(F.col("opens_file") & (F.col("position") == 1), csv_record(F.col("header")))
-    return (
-        records.withColumn("fields", text_fields(F.col("record")))
-        .withColumn("fields", last_value_per_key(fields))
-        .withColumn("line", F.concat_ws("\n", heading, row))
-    )
+    parsed = records.withColumn("fields", text_fields(F.col("record")))
+    distinct = with_column_once(parsed, "fields", last_value_per_key(fields))
+    return distinct.withColumn("line", F.concat_ws("\n", heading, row))
 
 
 _LINES = {"json": _json_lines, "csv": _csv_lines}
@@ -78,7 +79,9 @@ _LINES = {"json": _json_lines, "csv": _csv_lines}
 
 def _write_lines(lines: DataFrame, path: str) -> None:
     ordered = lines.sortWithinPartitions("snapshot", "part", "page_no", "position")
-    ordered.select("snapshot", "part", "line").write.partitionBy("snapshot", "part").text(path)
+    writer = ordered.select("snapshot", "part", "line").write.partitionBy("snapshot", "part")
+    # A file that Spark cut in two would lack its header in the second half.
+    writer.option("maxRecordsPerFile", 0).text(path)
 
 
 class SnapshotStore:
@@ -185,7 +188,10 @@ class SnapshotStore:
 
     def _read(self, file_format: str, reader: DataFrameReader, columns: list[str]) -> DataFrame:
         schema = ", ".join(f"{name} string" for name in (*columns, "snapshot", "part"))
-        batches = [reader.load(f"{b}/{file_format}", schema=schema) for b in self._finished_batches()]
+        paths = [f"{batch}/{file_format}" for batch in self._finished_batches()]
+        # By default each snapshot's folder is listed by a task of its own.
+        with settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            batches = [reader.load(path, schema=schema) for path in paths]
         rows = reduce(DataFrame.unionByName, batches, small_table(self.spark, [], schema))
         return rows.withColumn("pull_id", F.substring_index("part", "_", 1).cast("bigint"))
 

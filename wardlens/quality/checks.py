@@ -3,8 +3,7 @@
 The value checks filter first and remove redelivered copies afterwards, so only faults are shuffled.
 """
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,34 +19,43 @@ from wardlens.schema import (
     Table,
 )
 
-# For one field: the SQL condition for a fault and the SQL columns that describe it, if it has one.
-_ValueRule = Callable[[Field], tuple[str, str] | None]
+# The warehouse fields that each raw table's columns are bound for.
+_DESTINATIONS = {
+    RAW_HOSPITALS: (*HOSPITALS.delivered, *WIDE_GROUP_FIELDS),
+    RAW_READMISSIONS: DETAIL.fields,
+}
 
+_CELL = ("source_table", "record_id", "column_name")
 
-def _value_faults(
-    raw_hospitals: DataFrame, raw_readmissions: DataFrame, rule: _ValueRule
-) -> DataFrame:
-    """A row per source table, record and column that breaks the rule."""
-
-    def findings(fields: list[Field]) -> Iterator[str]:
-        for field in fields:
-            if check := rule(field):
-                condition, details = check
-                yield f"if({condition}, struct('{field.name}' AS column_name, {details}), NULL)"
 
-    sources = (
-        (RAW_HOSPITALS, raw_hospitals, [*HOSPITALS.delivered, *WIDE_GROUP_FIELDS]),
-        (RAW_READMISSIONS, raw_readmissions, DETAIL.delivered),
-    )
-    faults = (
-        raw.selectExpr(
+def _cells(
+    raw_hospitals: DataFrame, raw_readmissions: DataFrame, is_checked: Callable[[Field], bool]
+) -> DataFrame:
+    """A row per raw row and checked column: its ``raw_value``, ``sql_type`` and ``max_length``."""
+
+    def unpivoted(source: Table, raw: DataFrame) -> DataFrame:
+        cells = [
+            f"'{field.name}', {field.name}, '{field.type}', {field.max_length or 0}"
+            for field in _DESTINATIONS[source]
+            if is_checked(field)
+        ]
+        stacked = f"stack({len(cells)}, {', '.join(cells)})"
+        return raw.selectExpr(
             f"'{source.name}' AS source_table",
             "record_id",
-            f"inline(array_compact(array({', '.join(findings(fields))})))",
+            f"{stacked} AS (column_name, raw_value, sql_type, max_length)",
         )
-        for source, raw, fields in sources
+
+    return unpivoted(RAW_HOSPITALS, raw_hospitals).union(
+        unpivoted(RAW_READMISSIONS, raw_readmissions)
     )
-    return reduce(DataFrame.union, faults).distinct()
+
+
+def _by_type(rule: Callable[[str], str]) -> str:
+    """SQL that applies to each cell the rule for its ``sql_type``."""
+    types = {field.type for fields in _DESTINATIONS.values() for field in fields} - {"string"}
+    branches = " ".join(f"WHEN '{sql_type}' THEN {rule(sql_type)}" for sql_type in sorted(types))
+    return f"CASE sql_type {branches} END"
 
 
 def check_value_types(raw_hospitals: DataFrame, raw_readmissions: DataFrame) -> DataFrame:
@@ -55,41 +63,37 @@ def check_value_types(raw_hospitals: DataFrame, raw_readmissions: DataFrame) ->
 
     A fraction in a whole-number column is malformed.
     """
-
-    def rule(field: Field) -> tuple[str, str] | None:
-        if field.type == "string":
-            return None
-        problem = f"if({raw_text.is_number(field.name, field.type)}, 'out_of_range', 'malformed')"
-        details = f"{problem} AS problem, {field.name} AS raw_value"
-        return raw_text.is_unreadable(field.name, field.type), details
-
-    return _value_faults(raw_hospitals, raw_readmissions, rule)
+    is_refused = _by_type(lambda sql_type: f"{raw_text.converted('raw_value', sql_type)} IS NULL")
+    is_number = _by_type(lambda sql_type: raw_text.is_number("raw_value", sql_type))
+    return (
+        _cells(raw_hospitals, raw_readmissions, lambda field: field.type != "string")
+        .where(f"NOT {raw_text.is_missing('raw_value')} AND {is_refused}")
+        .selectExpr(*_CELL, f"if({is_number}, 'out_of_range', 'malformed') AS problem", "raw_value")
+        .distinct()
+    )
 
 
 def check_text_lengths(raw_hospitals: DataFrame, raw_readmissions: DataFrame) -> DataFrame:
     """The texts that have more code points than their column allows."""
-
-    def rule(field: Field) -> tuple[str, str] | None:
-        if field.max_length is None:
-            return None
-        details = f"length(trim({field.name})) AS actual_length, {field.max_length} AS max_length"
-        return raw_text.is_too_long(field.name, field.max_length), details
-
-    return _value_faults(raw_hospitals, raw_readmissions, rule)
+    length = f"length({raw_text.cleaned('raw_value')})"
+    return (
+        _cells(raw_hospitals, raw_readmissions, lambda field: field.max_length is not None)
+        .selectExpr(*_CELL, f"{length} AS actual_length", "max_length")
+        .where("actual_length > max_length")
+        .distinct()
+    )
 
 
 def check_required_values(raw_hospitals: DataFrame, raw_readmissions: DataFrame) -> DataFrame:
     """The keys and names that are missing: as a null, as blank text or as a word for null."""
-
-    def rule(field: Field) -> tuple[str, str] | None:
-        if not field.required:
-            return None
-        details = f"""CASE WHEN {field.name} IS NULL THEN 'null'
-                           WHEN trim({field.name}) = '' THEN 'blank'
-                           ELSE 'word' END AS missing_as"""
-        return raw_text.is_missing(field.name), details
-
-    return _value_faults(raw_hospitals, raw_readmissions, rule)
+    value = F.col("raw_value")
+    missing_as = F.when(value.isNull(), "null").when(F.trim(value) == "", "blank").otherwise("word")
+    return (
+        _cells(raw_hospitals, raw_readmissions, lambda field: field.required)
+        .where(raw_text.is_missing("raw_value"))
+        .select(*_CELL, missing_as.alias("missing_as"))
+        .distinct()
+    )
 
 
 def check_duplicate_keys(raw_hospitals: DataFrame, raw_readmissions: DataFrame) -> DataFrame:

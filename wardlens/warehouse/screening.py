@@ -13,15 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions import raw_text
+from wardlens.operators.columns import with_column_once
 from wardlens.operators.keyed import newest_per_key
 from wardlens.operators.lookup import fits_broadcast, lookup
-from wardlens.schema import (
-    ARRIVAL_FIELDS,
-    GROUP_FIELDS,
-    MEASURE_GROUPS,
-    RECENCY,
-    Table,
-)
+from wardlens.schema import ARRIVAL_FIELDS, GROUP_FIELDS, MEASURE_GROUPS, RECENCY, Field, Table
 from wardlens.sources.folders import materialize
 
 ACCEPTED, INVALID, ORPHANED = "accepted", "invalid", "orphaned"
@@ -31,41 +26,30 @@ ARRIVAL = tuple(field.name for field in ARRIVAL_FIELDS)
 UNKNOWN_FACILITY = "facility_id is not a known hospital"
 
 
-def _faults(table: Table) -> Iterator[tuple[str, str]]:
-    """Each way in which a raw row can misfit the table: a SQL condition and its description."""
-    for field in table.delivered:
-        name = field.name
-        if field.required:
-            yield raw_text.is_missing(name), f"{name} is missing"
-        if field.max_length is not None:
-            too_long = raw_text.is_too_long(name, field.max_length)
-            yield too_long, f"{name} is longer than {field.max_length}"
-        if field.type != "string":
-            yield raw_text.is_unreadable(name, field.type), f"{name} is not a valid {field.type}"
-
-
-def _any_fault(table: Table) -> str:
-    return " OR ".join(condition for condition, _ in _faults(table))
-
-
-def _typed(table: Table) -> list[str]:
-    return [f"{raw_text.converted(f.name, f.type)} AS {f.name}" for f in table.delivered]
-
-
-def valid_rows(raw: DataFrame, table: Table) -> DataFrame:
-    """The raw rows that fit the table's columns, typed, with their arrival columns."""
-    return raw.where(f"NOT ({_any_fault(table)})").selectExpr(*ARRIVAL, *_typed(table))
+def _faults(field: Field, value: str) -> Iterator[str]:
+    """SQL for each way in which a field's text, typed as ``value``, can misfit: words or null."""
+    name, is_missing = field.name, raw_text.is_missing(field.name)
+    if field.required:
+        yield f"if({value} IS NULL AND {is_missing}, '{name} is missing', NULL)"
+    if limit := field.max_length:
+        yield f"if(length({value}) > {limit}, '{name} is longer than {limit}', NULL)"
+    if field.type != "string":
+        yield f"if({value} IS NULL AND NOT {is_missing}, '{name} is no valid {field.type}', NULL)"
 
 
 def screen(raw: DataFrame, table: Table, trace: Sequence[str] = ARRIVAL) -> DataFrame:
     """Check required values, lengths and types of every raw row. No row is dropped."""
-    faults = ", ".join(f"if({condition}, '{text}', NULL)" for condition, text in _faults(table))
-    return raw.selectExpr(
+    typed = {field: f"typed_{field.name}" for field in table.delivered}
+    faults = ", ".join(fault for field, value in typed.items() for fault in _faults(field, value))
+    converted = raw.selectExpr(
+        "*", *(f"{raw_text.converted(f.name, f.type)} AS {value}" for f, value in typed.items())
+    )
+    return with_column_once(converted, "faults", F.expr(f"concat_ws('; ', {faults})")).selectExpr(
         *trace,
-        *_typed(table),
-        f"if({_any_fault(table)}, '{INVALID}', '{ACCEPTED}') AS outcome",
-        f"nullif(concat_ws('; ', {faults}), '') AS reason",
-        f"struct({', '.join(field.name for field in table.delivered)}) AS raw",
+        *(f"{value} AS {field.name}" for field, value in typed.items()),
+        f"if(faults = '', '{ACCEPTED}', '{INVALID}') AS outcome",
+        "nullif(faults, '') AS reason",
+        f"struct({', '.join(field.name for field in typed)}) AS raw",
     )
 
 
@@ -106,6 +90,11 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("outcome") == ACCEPTED).drop("outcome", "reason", "raw")
 
 
+def valid_rows(raw: DataFrame, table: Table) -> DataFrame:
+    """The raw rows that fit the table's columns, typed, with their arrival columns."""
+    return accepted(screen(raw, table))
+
+
 def rejected(screened: DataFrame, table: Table) -> DataFrame:
     """The other rows, as a quarantine keeps them: traced, with outcome, reason and raw text."""
     return screened.where(F.col("outcome") != ACCEPTED).drop(*table.columns)
