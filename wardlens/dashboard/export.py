@@ -1,15 +1,21 @@
-"""The per-hospital CSV export that feeds the dashboard and the classifier."""
+"""The per-hospital CSV export that feeds the dashboard and the classifier.
+
+Our own exports are read back as they were written. Those of other tools are *parsed*, from CSV
+files or from a table of lines: each record gets a ``line_no``, typed columns, a ``problem`` that
+is null if the record is good, and its text as ``csv_line``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.analyses.tiering import facility_tiers
 from wardlens.functions import raw_text
-from wardlens.functions.csv_text import LOSSLESS_CSV, csv_cells
+from wardlens.functions.csv_text import LOSSLESS_CSV, csv_cells, csv_record
 from wardlens.functions.tiers import STANDARD_RULE, TierRule
 from wardlens.operators.columns import with_column_once
-from wardlens.schema import DATASET, EXPORT
-from wardlens.sources.published import current_version, write_version
+from wardlens.schema import DATASET, EXPORT, Field
+from wardlens.sources.folders import materialize
+from wardlens.sources.published import current_version, publish, write_version
 
 # Cells that stand for a missing value in exports made by other tools. Case and spaces count.
 NULL_CELLS = ("", "NA", "N/A", "NaN")
@@ -19,6 +25,8 @@ HEADER = ",".join(EXPORT.columns)
 # A CSV file with line breaks in its cells cannot be split, so each is kept to one task's worth.
 ROWS_PER_FILE = 1_000_000
 
+_SPELLINGS = raw_text.SPELLINGS | {"boolean": "(?i:true|false)"}
+
 
 def modeling_dataset(
     hospitals: DataFrame, detail: DataFrame, *, rule: TierRule = STANDARD_RULE
@@ -29,9 +37,9 @@ def modeling_dataset(
     return hospitals.join(tiers, "facility_id").selectExpr(*EXPORT.columns)
 
 
-def write_export(dataset: DataFrame, path: str) -> None:
-    """Publish the dataset as CSV files with a header, in place of an earlier export."""
-    write_version(
+def write_export(dataset: DataFrame, path: str) -> str:
+    """Publish the dataset as CSV in place of an earlier export, and return the files' folder."""
+    return write_version(
         dataset.selectExpr(*EXPORT.columns),
         path,
         file_format="csv",
@@ -48,49 +56,73 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(current_version(spark, path))
 
 
-def _converted(cell: str, sql_type: str) -> str:
-    """SQL for a cell as a value of the type; null if it is unreadable. Spaces are not forgiven."""
-    if sql_type == "string":
-        return cell
-    if sql_type == "boolean":
-        return rf"CASE WHEN {cell} RLIKE r'\A(?i:true|false)\z' THEN length({cell}) = 4 END"
-    return f"CASE WHEN {cell} = trim({cell}) THEN {raw_text.converted(cell, sql_type)} END"
+def _value(field: Field) -> str:
+    """SQL for a readable cell's value. Unlike raw text, a cell keeps its spaces."""
+    return field.name if field.type == "string" else raw_text.typed(field.name, field.type)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type each ``csv_line`` of an export, and add its ``problem``: null if the line is good.
-
-    Empty lines and headers are skipped. This works row by row, so ``lines`` may be a stream.
-    """
+def _parse_cells(records: DataFrame) -> DataFrame:
+    """Parse records from their ``cells``, which are null where a record could not be split."""
     null_cells = ", ".join(f"'{cell}'" for cell in NULL_CELLS)
     texts = (
         f"if(cells[{index}] IN ({null_cells}), NULL, cells[{index}]) AS {name}"
         for index, name in enumerate(EXPORT.columns)
     )
-    typed = {field.name: _converted(field.name, field.type) for field in EXPORT.fields}
     unreadable = " ".join(
-        f"WHEN {name} IS NOT NULL AND {value} IS NULL THEN '{name} is unreadable'"
-        for name, value in typed.items()
-        if value != name
+        rf"WHEN {f.name} NOT RLIKE r'\A(?:{_SPELLINGS[f.type]})\z' THEN '{f.name} is unreadable'"
+        for f in EXPORT.fields
+        if f.type != "string"
+    )
+    malformed = "WHEN cells IS NULL THEN 'the quoting or the number of fields is wrong'"
+    return records.selectExpr("line_no", "csv_line", "cells", *texts).selectExpr(
+        "line_no",
+        *(f"{_value(field)} AS {field.name}" for field in EXPORT.fields),
+        f"CASE {malformed} {unreadable} END AS problem",
+        "csv_line",
     )
-    malformed = f"the line is not {len(typed)} properly quoted fields"
-    records = lines.where(~F.col("csv_line").isin("", HEADER))
-    return (
-        with_column_once(records, "cells", csv_cells(F.col("csv_line"), len(typed)))
-        .selectExpr("*", *texts)
-        .selectExpr(
-            "line_no",
-            *(f"{value} AS {name}" for name, value in typed.items()),
-            f"CASE WHEN cells IS NULL THEN '{malformed}' {unreadable} END AS problem",
-            "csv_line",
-        )
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse a table of ``line_no`` and ``csv_line``, skipping empty lines and headers.
+
+    This works row by row, so ``lines`` may be a stream.
+    """
+    line = F.col("csv_line")
+    records = lines.where(~line.isin("", HEADER))
+    return _parse_cells(with_column_once(records, "cells", csv_cells(line, len(EXPORT.fields))))
+
+
+def parse_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parse CSV files whose header names the export's columns, in any order and among others.
+
+    ``line_no`` rises within each file. It depends on how Spark deals out the files, so store the
+    result before relying on it.
+    """
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', multiLine=True)
+    header = reader.csv(path).schema
+    if absent := [name for name in EXPORT.columns if name not in header.names]:
+        raise ValueError(f"The export at {path} lacks the columns {', '.join(absent)}.")
+    # With fewer columns to read, Spark would not notice a wrong number of fields.
+    whole = csv_record(F.array(*(f"`{name.replace('`', '``')}`" for name in header.names)))
+    broken = F.col("broken_record")
+    records = reader.csv(
+        path, header.add("broken_record", "string"), columnNameOfCorruptRecord="broken_record"
+    ).select(
+        F.monotonically_increasing_id().alias("line_no"),
+        F.coalesce(broken, whole).alias("csv_line"),
+        F.when(broken.isNull(), F.array(*EXPORT.columns)).alias("cells"),
     )
+    return _parse_cells(records.where(~F.col("cells").eqNullSafe(F.lit(EXPORT.columns))))
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("problem").isNull()).selectExpr(*DATASET.columns)
 
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The lines to quarantine, each with its text and problem."""
-    return parsed.where(F.col("problem").isNotNull()).select("line_no", "csv_line", "problem")
+def accept(parsed: DataFrame, output: str) -> DataFrame:
+    """Read a parsed export once: quarantine its bad lines in ``output``, and return the others."""
+    is_bad = F.col("problem").isNotNull()
+    stored = materialize(parsed.withColumn("csv_line", F.when(is_bad, F.col("csv_line"))))
+    bad_lines = stored.where(is_bad).select("line_no", "csv_line", "problem")
+    publish(bad_lines, f"{output}/quarantine/{EXPORT.name}")
+    return good_rows(stored)

@@ -7,19 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.dashboard import export, selections, views
 from wardlens.dashboard.refresh import refresh_dashboard
 from wardlens.functions.tiers import TIERS
+from wardlens.model.training import train
 from wardlens.schema import DATASET, DETAIL, EXPORT, EXPORT_LINES, HOSPITALS, SELECTIONS
-from wardlens.sources.folders import scratch_folder
-from wardlens.sources.inputs import read_table, read_tables
-from wardlens.sources.published import publish
+from wardlens.sources.folders import exists, scratch_folder
+from wardlens.sources.inputs import has_table, read_table, read_tables
+from wardlens.sources.published import current_version, is_published
 
 
-def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    try:
-        return read_table(spark, data_dir, EXPORT_LINES)
-    except FileNotFoundError as missing:
-        raise FileNotFoundError(
-            f"There is no CSV export in {data_dir}. Run build_modeling_dataset to make one."
-        ) from missing
+def _parsed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's export: a table of lines, our own CSV files, or a CSV from another tool."""
+    own, foreign = f"{data_dir}/{EXPORT.name}", f"{data_dir}/{DATASET.name}.csv"
+    if has_table(spark, data_dir, EXPORT_LINES):
+        return export.parse_lines(read_table(spark, data_dir, EXPORT_LINES))
+    if is_published(spark, own):
+        return export.parse_files(spark, current_version(spark, own))
+    if exists(spark, foreign):
+        return export.parse_files(spark, foreign)
+    raise FileNotFoundError(
+        f"There is no CSV export in {data_dir}. Run build_modeling_dataset with it as the output."
+    )
 
 
 def build_modeling_dataset(
@@ -34,14 +40,12 @@ def build_modeling_dataset(
 
 def read_modeling_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the CSV export into typed rows, and quarantine the lines that cannot be read."""
-    parsed = export.parse_lines(_export_lines(spark, data_dir))
-    publish(export.bad_lines(parsed), f"{output or scratch_folder(spark)}/quarantine")
-    return export.good_rows(parsed)
+    return export.accept(_parsed_export(spark, data_dir), output or scratch_folder(spark))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the CSV export, train the classifier, and save every table of the opening page."""
-    return refresh_dashboard(_export_lines(spark, data_dir), output or scratch_folder(spark))
+    return refresh_dashboard(_parsed_export(spark, data_dir), output or scratch_folder(spark))
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +88,9 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospital that each saved selection's lookup shows."""
     return selections.selection_drilldown(*read_tables(spark, data_dir, DATASET, SELECTIONS))
+
+
+def selection_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability bars that each saved selection's lookup shows, most probable tier first."""
+    dataset, saved = read_tables(spark, data_dir, DATASET, SELECTIONS)
+    return selections.selection_predictions(dataset, saved, train(dataset).model)

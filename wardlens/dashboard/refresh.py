@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.dashboard import views
-from wardlens.dashboard.export import bad_lines, good_rows, parse_lines
+from wardlens.dashboard.export import accept
 from wardlens.model.splits import TEST, TRAIN
 from wardlens.model.training import train_and_publish
 from wardlens.session import run_together
-from wardlens.sources.folders import materialize
 from wardlens.sources.published import publish
 
 
@@ -55,21 +54,19 @@ def _summary(
 
 
 def refresh_dashboard(
-    lines: DataFrame, output: str, filters: views.Filters = views.OPENING_FILTERS
+    parsed: DataFrame, output: str, filters: views.Filters = views.OPENING_FILTERS
 ) -> DataFrame:
-    """Publish the dashboard's tables from the lines of an export, and digest them in one row.
+    """Publish the dashboard's tables from a parsed export, and digest them in one row.
 
     The export is read once. The filters apply neither to the state summary nor to the model.
     """
-    parsed = materialize(parse_lines(lines))
-    dataset = good_rows(parsed)
-    *digested, _, _ = run_together(
-        lines.sparkSession,
+    dataset = accept(parsed, output)
+    *digested, _ = run_together(
+        dataset.sparkSession,
         lambda: publish(views.headline(dataset, filters), f"{output}/headline"),
         lambda: publish(views.facet_values(dataset, filters), f"{output}/filter_options"),
         lambda: publish(views.state_high_risk_share(dataset), f"{output}/state_summary"),
         lambda: _publish_model_tables(dataset, filters, output),
         lambda: publish(views.facility_table(dataset, filters), f"{output}/hospital_table"),
-        lambda: publish(bad_lines(parsed), f"{output}/quarantine"),
     )
     return _summary(*digested)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.dashboard.views import FILTERED_COLUMNS, count_rows, headline_figures, with_labels
+from wardlens.model.classifier import TierModel, ranked_tiers
 from wardlens.operators.keyed import first_per_key
 
 CELL = tuple(FILTERED_COLUMNS.values())
@@ -86,9 +87,19 @@ def selection_drilldown(dataset: DataFrame, selections: DataFrame) -> DataFrame:
         .join(sightings, ["facility_name", "cell"])
         .withColumnRenamed("facility_name", "shown_name")
     )
+    shown = first_per_key(found, ["selection_id"], ["preference", "line_no"])
     return (
         selections.select("selection_id")
-        .join(first_per_key(found, ["selection_id"], ["preference", "line_no"]), "selection_id", "left")
+        .join(shown, "selection_id", "left")
         .fillna(0, ["name_options"])
         .select("selection_id", "name_options", "shown_name", *_DRILLDOWN)
     )
+
+
+def selection_predictions(dataset: DataFrame, selections: DataFrame, model: TierModel) -> DataFrame:
+    """Per selection whose lookup shows a hospital that can be scored, each tier's probability."""
+    shown = selection_drilldown(dataset, selections).select("selection_id", "line_no")
+    scored = model.score(shown.join(dataset, "line_no"))
+    return ranked_tiers(scored).select(
+        "selection_id", "line_no", "facility_name", "candidate_tier", "probability", "position"
+    )

@@ -1,59 +1,102 @@
-"""What raw text means: when it is missing, and how it becomes a typed value.
+"""What raw text means: when it is missing, when it converts, and to which value.
+
+Whether text converts is decided by its spelling alone, ranges and the calendar included. One
+match therefore judges a whole row, and a job converts only the rows and columns that it keeps.
 
 These functions take and return Spark SQL text. The rules are applied to dozens of columns at a
 time, and a whole projection is handed to Spark far faster as text than call by call.
 """
 
+from collections.abc import Sequence
+
+from wardlens.schema import Field
+
 # Once outer spaces are stripped, these stand for a missing value. Case counts.
 NULL_WORDS = ("", "N/A", "Not Available", "Suppressed")
 
-INTEGER_TYPES = ("smallint", "int", "bigint")
+INTEGER_BITS = {"smallint": 16, "int": 32, "bigint": 64}
 
-# Accepted spellings. Spark's own casts would also take "1e0", "+1" and "7/1/21".
-WHOLE_NUMBER = r"-?[0-9]+(?:\.0+)?"
-NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
-MONTH_DAY_YEAR = r"[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
+# Numbers of any size. Spark's own casts would also take "1e0", "+1" and "1.".
+_WHOLE_NUMBER = r"-?\d+(?:\.0+)?"
+_NUMBER = r"-?\d+(?:\.\d+)?"
 
+# The days that every year has, as MM/DD, and the years that also have 02/29.
+_YEARLY_DAY = (
+    r"(?:0[1-9]|1[0-2])/(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])/(?:29|30)"
+    r"|(?:0[13578]|1[02])/31"
+)
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = rf"\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+
+
+def _integer_spelling(bits: int) -> str:
+    """A pattern for the whole numbers that fit into a signed integer of that many bits."""
+    greatest = str(2 ** (bits - 1) - 1)
+    shorter = rf"\d{{1,{len(greatest) - 1}}}"
+    lower_at_one_place = (
+        rf"{greatest[:place]}[0-{int(digit) - 1}]\d{{{len(greatest) - place - 1}}}"
+        for place, digit in enumerate(greatest)
+        if digit != "0"
+    )
+    in_range = "|".join((shorter, *lower_at_one_place, greatest))
+    return rf"(?:-?0*(?:{in_range})|-0*{int(greatest) + 1})(?:\.0+)?"
+
+
+# Exactly the texts that convert to each type. From 99.99995 on, a decimal would round to 100.
+SPELLINGS = {
+    "boolean": "(?i:yes|no)",
+    "date": rf"(?:{_YEARLY_DAY})/(?!0000)\d{{4}}|02/29/(?:{_LEAP_YEAR})",
+    "decimal(6,4)": r"-?(?!0*99\.9999[5-9])0*\d{1,2}(?:\.\d+)?",
+    **{sql_type: _integer_spelling(bits) for sql_type, bits in INTEGER_BITS.items()},
+}
+
+
+def is_present(text: str) -> str:
+    """Whether the text holds a value; null for null."""
+    return f"find_in_set(trim({text}), '{','.join(NULL_WORDS)}') = 0"
 
-def cleaned(text: str) -> str:
-    """The text without outer spaces, or null if it is a word for a missing value."""
-    words = ", ".join(f"'{word}'" for word in NULL_WORDS)
-    return f"CASE WHEN trim({text}) NOT IN ({words}) THEN trim({text}) END"
 
+def is_missing(text: str) -> str:
+    return f"({is_present(text)}) IS NOT TRUE"
+
+
+def is_too_long(text: str, max_length: int | str) -> str:
+    """Whether the text holds a value of more code points than a number, or a column, allows."""
+    return f"(length(trim({text})) > {max_length} AND {is_present(text)})"
 
-def _spelled(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A *{pattern} *\z'"
+
+def cleaned(text: str) -> str:
+    """The text without outer spaces, or null if it is a word for a missing value."""
+    return f"if({is_present(text)}, trim({text}), NULL)"
 
 
 def is_number(text: str, sql_type: str) -> str:
     """Whether the text spells a number of the type's kind, be it in range or not."""
-    if sql_type in INTEGER_TYPES:
-        return _spelled(text, WHOLE_NUMBER)
-    if sql_type.startswith("decimal"):
-        return _spelled(text, NUMBER)
-    return "false"
+    if sql_type in ("boolean", "date"):
+        return "false"
+    return rf"trim({text}) RLIKE r'\A{_WHOLE_NUMBER if sql_type in INTEGER_BITS else _NUMBER}\z'"
 
 
-def converted(text: str, sql_type: str) -> str:
-    """The text as a value of the type; null if it is missing, malformed or out of range.
+def all_convert(fields: Sequence[Field]) -> str:
+    """Whether each of the fields' columns is missing or converts to its type; never null."""
+    checked = [field for field in fields if field.type != "string"]
+    if not checked:
+        return "true"
+    # No spelling has a semicolon, so one within a value fails the match, as it should.
+    row = ", ".join(f"{field.name}, ';'" for field in checked)
+    cells = (f"(?> *+(?:{SPELLINGS[f.type]}|{'|'.join(NULL_WORDS)}) *+;)" for f in checked)
+    return rf"concat_ws('', {row}) RLIKE r'\A{''.join(cells)}\z'"
 
-    Decimals round half away from zero. Dates are MM/DD/YYYY, booleans Yes or No in any case.
+
+def typed(text: str, sql_type: str) -> str:
+    """The value of text that is known to be missing or to convert. Other text raises no error.
+
+    Decimals round half away from zero.
     """
-    if sql_type == "string":
-        return cleaned(text)
-    if sql_type == "boolean":
-        yes, no = _spelled(text, "(?i:yes)"), _spelled(text, "(?i:no)")
-        return f"CASE WHEN {yes} THEN true WHEN {no} THEN false END"
     value = f"trim({text})"
     if sql_type == "date":
-        well_spelled = _spelled(text, MONTH_DAY_YEAR)
         value = f"concat_ws('-', substr({value}, 7), left({value}, 2), substr({value}, 4, 2))"
-    else:
-        well_spelled = is_number(text, sql_type)
-        if sql_type in INTEGER_TYPES:
-            value = f"substring_index({value}, '.', 1)"
-    return f"CASE WHEN {well_spelled} THEN try_cast({value} AS {sql_type}) END"
-
-
-def is_missing(text: str) -> str:
-    return f"({cleaned(text)} IS NULL)"
+    elif sql_type in INTEGER_BITS:
+        value = f"substring_index({value}, '.', 1)"
+    return f"if({is_present(text)}, try_cast({value} AS {sql_type}), NULL)"

@@ -1,34 +1,35 @@
 """Audits of a download: what the snapshot files hold, what retries cost, and how fields drift."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.json_text import allow_repeated_keys, is_json, json_type
+from wardlens.functions.json_text import allow_repeated_keys, is_json, json_type, variant_kind
 from wardlens.ingest.pages import FIRST_ERROR_STATUS, has_good_status
-from wardlens.ingest.paging import STANDARD_PAGING, Paging
+from wardlens.ingest.paging import STANDARD_PAGING, Paging, completed_pulls
 from wardlens.ingest.snapshots import SnapshotStore
+from wardlens.operators.ordering import with_previous
 
 
 def json_profile(store: SnapshotStore) -> DataFrame:
     """From the JSON files: per pull, key and JSON type, the values found and their text length."""
     allow_repeated_keys(store.spark)
     entries = F.explode(F.parse_json("record").cast("map<string, variant>"))
-    characters = F.when(F.col("json_type") == "string", F.length(F.col("value").cast("string")))
+    length = F.when(F.col("kind") == "STRING", F.length(F.col("value").cast("string")))
     return (
         store.read_json()
         .select("pull_id", entries.alias("field", "value"))
-        .withColumn("json_type", json_type(F.col("value")))
-        .groupBy("pull_id", "field", "json_type")
-        .agg(F.count("*").alias("occurrences"), F.zeroifnull(F.sum(characters)).alias("characters"))
+        .withColumn("kind", variant_kind(F.col("value")))
+        .groupBy("pull_id", "field", json_type(F.col("kind")).alias("json_type"))
+        .agg(F.count("*").alias("occurrences"), F.zeroifnull(F.sum(length)).alias("characters"))
     )
 
 
 def csv_profile(store: SnapshotStore) -> DataFrame:
     """From the CSV files: per pull and column, its place, rows, filled cells and their length."""
-    names = store.read_csv_headers().select("pull_id", F.posexplode("header").alias("index", "name"))
+    headers, rows = store.read_csv_headers(), store.read_csv()
+    names = headers.select("pull_id", F.posexplode("header").alias("index", "name"))
     return (
-        store.read_csv()
-        .select("pull_id", F.posexplode("cells").alias("index", "cell"))
+        rows.select("pull_id", F.posexplode("cells").alias("index", "cell"))
         .groupBy("pull_id", "index")
         .agg(
             F.count("*").alias("row_count"),
@@ -95,44 +96,42 @@ def fetch_retry_audit(
     return pulls.select("pull_id").join(totals, "pull_id", "left").fillna(0)
 
 
+def _hour_start(moment: str) -> Column:
+    # date_trunc would pass through the session's time zone and its daylight-saving gaps.
+    return F.date_format(moment, "yyyy-MM-dd HH:00:00").cast("timestamp_ntz")
+
+
 def fetch_health(pulls: DataFrame, responses: DataFrame) -> DataFrame:
-    """Requests and each kind of failure per dataset and hour. ``responses`` may be a stream."""
-    allow_repeated_keys(pulls.sparkSession)
+    """Requests and each kind of failure per pull and hour, with the pull's ``dataset_name``."""
+    allow_repeated_keys(responses.sparkSession)
     status = F.col("http_status")
-    # date_trunc would pass through the session's time zone and its daylight-saving gaps.
-    hour_start = F.date_format("fetched_at", "yyyy-MM-dd HH:00:00").cast("timestamp_ntz")
-    bad_body = has_good_status() & ~is_json(F.col("body"))
     return (
-        responses.select("pull_id", status, hour_start.alias("hour_start"), bad_body.alias("bad"))
-        .join(pulls.select("pull_id", "dataset_name"), "pull_id", "left")
-        .groupBy("dataset_name", "hour_start")
+        responses.groupBy("pull_id", _hour_start("fetched_at").alias("hour_start"))
         .agg(
             F.count("*").alias("requests"),
             F.count_if(status.isNull()).alias("timeouts"),
             F.count_if(status >= FIRST_ERROR_STATUS).alias("http_errors"),
-            F.count_if("bad").alias("bad_bodies"),
+            F.count(F.when(has_good_status() & ~is_json(F.col("body")), 1)).alias("bad_bodies"),
         )
+        .join(pulls.select("pull_id", "dataset_name"), "pull_id", "left")
     )
 
 
 def snapshot_schema_drift(pages: DataFrame) -> DataFrame:
     """The keys that appear or vanish between a dataset's snapshot and the one before it."""
-    filled = pages.where(F.col("records") > 0)
-    in_order = Window.partitionBy("dataset_name").orderBy("started_at", "pull_id")
-    pair = ("pull_id", "dataset_name", "previous_pull_id")
-    pairs = (
-        filled.select("pull_id", "dataset_name", "started_at")
-        .distinct()
-        .withColumn("previous_pull_id", F.lag("pull_id").over(in_order))
-        .where(F.col("previous_pull_id").isNotNull())
-        .select(*pair, F.explode(F.array("pull_id", "previous_pull_id")).alias("holder"))
+    pairs = with_previous(
+        completed_pulls(pages).where(F.col("records") > 0),
+        F.struct("pull_id", "keys"),
+        group="dataset_name",
+        order=["started_at", "pull_id"],
+        slice_by=_hour_start("started_at"),
     )
-    fields = filled.select(F.col("pull_id").alias("holder"), F.explode("keys").alias("field"))
-    change = F.when(F.col("holder") == F.col("pull_id"), "added").otherwise("dropped")
-    return (
-        pairs.join(fields.distinct(), "holder")
-        .groupBy(*pair, "field")
-        .agg(F.count("*").alias("holders"), F.max("holder").alias("holder"))
-        .where(F.col("holders") == 1)
-        .select("pull_id", "field", "dataset_name", "previous_pull_id", change.alias("change"))
+    changes = """stack(2, 'added', array_except(keys, previous.keys),
+                          'dropped', array_except(previous.keys, keys)) AS (change, fields)"""
+    return pairs.selectExpr("*", changes).selectExpr(
+        "pull_id",
+        "explode(fields) AS field",
+        "dataset_name",
+        "previous.pull_id AS previous_pull_id",
+        "change",
     )

@@ -7,7 +7,7 @@ from wardlens.ingest import audits, pages, paging, records
 from wardlens.ingest.download import download
 from wardlens.ingest.snapshots import SnapshotStore
 from wardlens.schema import PULLS
-from wardlens.sources.folders import scratch_folder
+from wardlens.sources.folders import materialize, scratch_folder
 from wardlens.sources.inputs import read_download_log, read_table
 from wardlens.sources.web import WebSource
 
@@ -54,7 +54,7 @@ def resume_ingest(
     """
     folder = output or scratch_folder(spark)
     pulls, responses = read_download_log(spark, data_dir)
-    completed = paging.completed_pages(pulls, responses)
+    completed = materialize(paging.completed_pages(pulls, responses))
     in_time = F.col("started_at") < F.lit(stop_at).cast("timestamp_ntz")
     SnapshotStore(spark, folder).save(completed.where(in_time), responses)
 
@@ -76,7 +76,7 @@ def paged_records(
     """Every record of every completed pull, numbered in source order."""
     pulls, responses = read_download_log(spark, data_dir)
     completed = paging.completed_pages(pulls, responses, paging.Paging(page_size, attempts))
-    return paging.paged_records(completed, responses)
+    return records.paged_records(completed, responses)
 
 
 def widen_records(spark: SparkSession, data_dir: str, dataset_name: str | None = None) -> DataFrame:

@@ -1,13 +1,13 @@
-"""JSON records as rows with a text column per key."""
+"""The records of completed pulls as tables: as JSON text, or with a text column per key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.json_text import text_columns
-from wardlens.ingest.pages import explode_records
-from wardlens.ingest.paging import paged_records, with_bodies
+from wardlens.functions.json_text import JSON_TEXT, text_struct
+from wardlens.ingest.pages import explode_records, records_as
+from wardlens.ingest.paging import completed_pulls, with_bodies
 from wardlens.operators.bounded import collect_bounded
 from wardlens.schema import Table
 
@@ -15,7 +15,23 @@ from wardlens.schema import Table
 MAX_COLUMNS = 10_000
 
 # Of several downloaded records for one key, the greatest in these columns is the newest.
-PULL_RECENCY = ("started_at", "page_no", "position", "pull_id")
+PULL_RECENCY = ("started_at", "record_no", "pull_id")
+
+
+def _numbered(pages: DataFrame, responses: DataFrame, records: Column) -> DataFrame:
+    """A row per ``record``, with its ``record_no`` from 1 within its pull, in source order."""
+    return explode_records(with_bodies(pages, responses), records).withColumn(
+        "record_no", F.col("records_before") + F.col("position")
+    )
+
+
+def paged_records(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every record of the given pages as JSON text, with its number and its facility."""
+    texts, fields = records_as(JSON_TEXT), records_as(text_struct(["facility_id"]))
+    both = F.arrays_zip(texts.alias("text"), fields.alias("fields"))
+    return _numbered(pages, responses, both).selectExpr(
+        "pull_id", "record_no", "page_offset", "record.fields.facility_id", "record.text AS record"
+    )
 
 
 def _column_names(keys: Sequence[str], reserved: Sequence[str]) -> list[str]:
@@ -35,15 +51,14 @@ def widen_records(pages: DataFrame, responses: DataFrame) -> DataFrame:
 
     Absent keys and JSON nulls are null; numbers, booleans and nested values are JSON text.
     """
-    every_key = pages.select(F.explode("keys")).distinct()
+    every_key = completed_pulls(pages).select(F.explode("keys")).distinct()
     keys = sorted(row[0] for row in collect_bounded(every_key, MAX_COLUMNS, "different keys"))
     identity = ("pull_id", "record_no")
-    names = _column_names(keys, identity)
-    wide = paged_records(pages, responses).select(*identity, text_columns(F.col("record"), keys))
-    return wide.toDF(*identity, *names)
+    wide = _numbered(pages, responses, records_as(text_struct(keys))).select(*identity, "record.*")
+    return wide.toDF(*identity, *_column_names(keys, identity))
 
 
 def raw_rows(pages: DataFrame, responses: DataFrame, table: Table) -> DataFrame:
     """The pages' records as raw rows for a warehouse table, with the ``PULL_RECENCY`` columns."""
-    columns = text_columns(F.col("record"), [field.name for field in table.delivered])
-    return explode_records(with_bodies(pages, responses)).select(*PULL_RECENCY, columns)
+    records = records_as(text_struct(field.name for field in table.delivered))
+    return _numbered(pages, responses, records).select(*PULL_RECENCY, "record.*")

@@ -2,8 +2,8 @@
 
 An output folder holds numbered batches::
 
-    batch-00000001/json/snapshot=NAME/part=PULL_PART/   a record per line
-    batch-00000001/csv/snapshot=NAME/part=PULL_PART/    each file starts with the header
+    batch-00000001/format=json/snapshot=NAME.PULL_ID/   a record per line
+    batch-00000001/format=csv/snapshot=NAME.PULL_ID/    each file starts with the header
     batch-00000001/ledger/                              a row per snapshot; written last
 
 A snapshot exists once a ledger lists it. What a stopped run left without a ledger is never read,
@@ -11,77 +11,73 @@ and the next run writes those snapshots afresh in a batch of its own.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.csv_text import LOSSLESS_CSV, csv_record
-from wardlens.functions.json_text import last_value_per_key, text_fields
-from wardlens.ingest.pages import explode_records
+from wardlens.functions.json_text import JSON_TEXT, TEXT_MAP, last_value_per_key
+from wardlens.ingest.pages import records_as
 from wardlens.ingest.paging import (
     STANDARD_PAGING,
     Paging,
     completed_pages,
+    completed_pulls,
     pull_outcomes,
     snapshot_name,
     with_bodies,
 )
-from wardlens.ingest.records import MAX_COLUMNS
 from wardlens.operators.bounded import small_table
-from wardlens.operators.columns import with_column_once
-from wardlens.session import run_together, settings, shuffle_partitions
-from wardlens.sources.folders import children, materialize
+from wardlens.operators.lookup import KeySet
+from wardlens.session import settings, shuffle_partitions
+from wardlens.sources.folders import children, materialize, read_folders
 from wardlens.sources.published import current_version, is_published, write_version
 
 FORMATS = ("json", "csv")
 
-# A large pull is cut into files of this many pages, which different tasks write.
-PAGES_PER_FILE = 256
+# A pull of more pages than this is cut into several files, which different tasks write.
+PAGES_PER_FILE = 128
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _LEDGER = "pull_id bigint, snapshot_name string, records bigint, width int, finished_in_run int"
 
 
-def _part_name(part_no: Column) -> Column:
-    return F.format_string("%d_%08d", "pull_id", part_no)
+def _json_text() -> Column:
+    """A page's records, one per line."""
+    return F.array_join(records_as(JSON_TEXT), "\n")
 
 
-def _contents(pages: DataFrame) -> DataFrame:
-    """Per pull with records: its snapshot's name, record count and ``header`` of sorted keys."""
-    # Only a page's first key carries its count, so that one pass gives both.
-    keys = pages.where(F.col("records") > 0).select(
-        "*", F.posexplode_outer("keys").alias("key_no", "key")
-    )
-    return keys.groupBy("pull_id", snapshot_name().alias("snapshot_name")).agg(
-        F.sum(F.when(F.zeroifnull("key_no") == 0, F.col("records"))).alias("records"),
-        F.sort_array(F.collect_set("key")).alias("header"),
-    )
+def _csv_text() -> Column:
+    """A page's records as CSV rows, after the header if the page opens a file.
 
+    Spark's CSV writer has one header per write, but each pull has its own; so rows are text.
+    """
 
-def _json_lines(records: DataFrame) -> DataFrame:
-    return records.withColumnRenamed("record", "line")
+    def row(fields: Column) -> Column:
+        cells = F.map_zip_with("header", last_value_per_key(fields), lambda _key, _name, cell: cell)
+        return csv_record(F.map_values(cells))
 
+    heading = F.when(F.col("opens_file"), csv_record(F.map_keys("header")))
+    return F.concat_ws("\n", heading, F.transform(records_as(TEXT_MAP), row))
 
-def _csv_lines(records: DataFrame) -> DataFrame:
-    """Spark's CSV writer has one header per write, but each pull has its own; so lines are text."""
-    fields = F.col("fields")
-    row = csv_record(F.transform("header", lambda key: fields[key]))
-    heading = F.when(F.col("opens_file") & (F.col("position") == 1), csv_record(F.col("header")))
-    parsed = records.withColumn("fields", text_fields(F.col("record")))
-    distinct = with_column_once(parsed, "fields", last_value_per_key(fields))
-    return distinct.withColumn("line", F.concat_ws("\n", heading, row))
 
+_TEXTS = {"json": _json_text, "csv": _csv_text}
 
-_LINES = {"json": _json_lines, "csv": _csv_lines}
 
+def _dealt_into_files(pages: DataFrame, pages_per_file: int) -> DataFrame:
+    """Send each file's pages to one task, and a pull's files to consecutive tasks.
 
-def _write_lines(lines: DataFrame, path: str) -> None:
-    ordered = lines.sortWithinPartitions("snapshot", "part", "page_no", "position")
-    writer = ordered.select("snapshot", "part", "line").write.partitionBy("snapshot", "part")
-    # A file that Spark cut in two would lack its header in the second half.
-    writer.option("maxRecordsPerFile", 0).text(path)
+    A task writes one file per snapshot and names it by its own number, so a snapshot's files
+    sort in source order.
+    """
+    tasks = shuffle_partitions(pages.sparkSession)
+    per_file = f"greatest({pages_per_file}, ceil(pull_pages / {tasks}))"
+    first_task = f"pmod(hash(pull_id), {tasks} - (pull_pages - 1) div {per_file})"
+    task = F.expr(f"int({first_task} + page_no div {per_file})")
+    opens_file = F.expr(f"page_no % {per_file} = 0")
+    return pages.withColumn("opens_file", opens_file).repartitionById(tasks, task)
 
 
 class SnapshotStore:
@@ -104,75 +100,60 @@ class SnapshotStore:
     ) -> DataFrame:
         """Snapshot the pulls that the folder lacks, and return the outcome of every pull."""
         finished = self.ledger()
-        pending = pulls.join(finished, "pull_id", "left_anti")
-        if self._finished_batches():
-            responses = responses.join(pending, "pull_id", "left_semi")
-        pages = completed_pages(pending, responses, paging)
-        self.save(pages, responses)
-        return pull_outcomes(pulls, pages.unionByName(finished, allowMissingColumns=True))
+        pending = self._unfinished(responses)
+        pages = materialize(completed_pages(pulls, pending, paging))
+        self._add_batch(pages, pending)
+        completed = completed_pulls(pages).unionByName(finished, allowMissingColumns=True)
+        return pull_outcomes(pulls, completed)
 
     def save(self, pages: DataFrame, responses: DataFrame) -> None:
-        """Write the snapshots that the folder lacks, and then record them as finished."""
-        written = self.write_files(pages, responses)
-        if written is not None:
-            batch, contents = written
-            run_no = len(self._finished_batches()) + 1
-            entries = contents.withColumns(
-                {"width": F.size("header"), "finished_in_run": F.lit(run_no)}
-            )
-            write_version(entries.drop("header"), f"{batch}/ledger")
-
-    def write_files(self, pages: DataFrame, responses: DataFrame) -> tuple[str, DataFrame] | None:
-        """The first half of ``save``: fill a new batch, in one Spark job per format.
+        """Snapshot the pulls of stored ``completed_pages`` that the folder lacks."""
+        self._add_batch(self._unfinished(pages), responses)
 
-        Returns the batch's folder and contents, or None if there was nothing to write.
-        """
-        contents = materialize(_contents(pages).join(self.ledger(), "pull_id", "left_anti"))
-        widest = contents.agg(F.max(F.size("header"))).first()[0]
-        if widest is None:
-            return None
-        if widest > MAX_COLUMNS and "csv" in self.formats:
-            raise ValueError(f"A pull has {widest:,} different keys; save it as JSON only.")
-
-        part_no = F.expr(f"page_no div {self.pages_per_file}")
-        named = contents.select("pull_id", F.col("snapshot_name").alias("snapshot"), "header")
-        placed = pages.join(named, "pull_id").withColumns(
-            {"part": _part_name(part_no), "opens_file": F.col("page_no") % self.pages_per_file == 0}
-        )
-        records = explode_records(
-            with_bodies(placed, responses).repartition(shuffle_partitions(self.spark), "part")
-        )
+    def write_files(self, pages: DataFrame, responses: DataFrame) -> str:
+        """Fill a new batch in one Spark job and return its folder. Nothing is recorded yet."""
         started = self._batches()
         batch = f"{self.folder}/batch-{int(started[-1][-8:]) + 1 if started else 1:08d}"
-        writes = (partial(_write_lines, _LINES[f](records), f"{batch}/{f}") for f in self.formats)
-        run_together(self.spark, *writes)
-        return batch, contents
+        named = with_bodies(pages, responses).withColumns(
+            {
+                "snapshot": F.concat_ws(".", snapshot_name(), "pull_id"),
+                "header": F.map_from_arrays("pull_keys", "pull_keys"),
+            }
+        )
+        texts = F.array(*(F.struct(F.lit(name), _TEXTS[name]()) for name in self.formats))
+        (
+            _dealt_into_files(named, self.pages_per_file)
+            .select("snapshot", "page_no", F.inline(texts).alias("format", "text"))
+            .sortWithinPartitions("format", "snapshot", "page_no")
+            .drop("page_no")
+            .write.partitionBy("format", "snapshot")
+            # A file that Spark cut in two would lack its header in the second half.
+            .option("maxRecordsPerFile", 0)
+            .text(batch)
+        )
+        return batch
 
     def ledger(self) -> DataFrame:
         """A row per finished snapshot: pull, name, records, columns, and the run that wrote it."""
         paths = [current_version(self.spark, f"{b}/ledger") for b in self._finished_batches()]
-        if not paths:
-            return small_table(self.spark, [], _LEDGER)
-        return self.spark.read.schema(_LEDGER).parquet(*paths)
+        return read_folders(self.spark, paths, _LEDGER)
 
     def read_json(self) -> DataFrame:
         """``pull_id`` and ``record`` for every line of the finished JSON snapshots."""
-        return self._read("json", self.spark.read.format("text"), ["value"]).select(
-            "pull_id", F.col("value").alias("record")
-        )
+        lines = self._read("json", self.spark.read.format("text"), ["value"])
+        return lines.select("pull_id", F.col("value").alias("record"))
 
     def read_csv(self) -> DataFrame:
         """``pull_id`` and ``cells`` for every data row of the finished CSV snapshots.
 
         Rows are padded with nulls to the width of the widest snapshot. Empty cells are null.
         """
-        return self._read_cells(skip_header=True).select("pull_id", "cells")
+        return self._read_cells(skip_header=True)
 
     def read_csv_headers(self) -> DataFrame:
-        """``pull_id`` and ``header``: the first row of the first file of each CSV snapshot."""
+        """``pull_id`` and ``header``: the row with which a CSV snapshot's files begin."""
         return (
             self._read_cells(skip_header=False)
-            .where(F.col("part") == _part_name(F.lit(0)))
             .withColumn("row_no", F.monotonically_increasing_id())
             .groupBy("pull_id")
             .agg(F.min_by("cells", "row_no").alias("cells"))
@@ -180,20 +161,43 @@ class SnapshotStore:
             .select("pull_id", F.slice("cells", 1, "width").alias("header"))
         )
 
+    def _unfinished(self, rows: DataFrame) -> DataFrame:
+        """The rows of the pulls that have no finished snapshot."""
+        if not self._finished_batches():
+            return rows
+        flagged = KeySet(self.ledger(), "pull_id").flag(rows, F.col("pull_id"), "is_finished")
+        return flagged.where("NOT is_finished").drop("is_finished")
+
+    def _add_batch(self, pages: DataFrame, responses: DataFrame) -> None:
+        entries = (
+            completed_pulls(pages)
+            .where(F.col("records") > 0)
+            .select(
+                "pull_id",
+                snapshot_name().alias("snapshot_name"),
+                "records",
+                F.size("keys").alias("width"),
+                F.lit(len(self._finished_batches()) + 1).alias("finished_in_run"),
+            )
+        )
+        if not entries.isEmpty():
+            write_version(entries, f"{self.write_files(pages, responses)}/ledger")
+
     def _read_cells(self, *, skip_header: bool) -> DataFrame:
         width = self.ledger().agg(F.max("width")).first()[0] or 1
         cells = [f"cell_{index}" for index in range(width)]
-        reader = self.spark.read.format("csv").options(**LOSSLESS_CSV, header=skip_header)
-        return self._read("csv", reader, cells).withColumn("cells", F.array(*cells))
+        options = {**LOSSLESS_CSV, "header": skip_header, "maxColumns": width + 1}
+        rows = self._read("csv", self.spark.read.format("csv").options(**options), cells)
+        return rows.selectExpr("pull_id", f"array({', '.join(cells)}) AS cells")
 
     def _read(self, file_format: str, reader: DataFrameReader, columns: list[str]) -> DataFrame:
-        schema = ", ".join(f"{name} string" for name in (*columns, "snapshot", "part"))
-        paths = [f"{batch}/{file_format}" for batch in self._finished_batches()]
+        schema = ", ".join(f"{name} string" for name in (*columns, "snapshot"))
+        paths = [f"{batch}/format={file_format}" for batch in self._finished_batches()]
         # By default each snapshot's folder is listed by a task of its own.
         with settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
             batches = [reader.load(path, schema=schema) for path in paths]
         rows = reduce(DataFrame.unionByName, batches, small_table(self.spark, [], schema))
-        return rows.withColumn("pull_id", F.substring_index("part", "_", 1).cast("bigint"))
+        return rows.withColumn("pull_id", F.substring_index("snapshot", ".", -1).cast("bigint"))
 
     def _batches(self) -> list[str]:
         names = children(self.spark, self.folder, r"batch-\d{8}")

@@ -1,35 +1,18 @@
-"""Multinomial logistic regression of the risk tier, with balanced classes and an L2 penalty.
+"""The fitted classifier: a table of coefficients, and scoring with it.
 
-MLlib fits the model. The result is a table of coefficients, and scoring is a plain column
-expression, so it tolerates missing values, works on streams and needs no Python worker.
+Scoring is a plain column expression, so it tolerates missing values, works on streams and needs
+no Python worker.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.model.features import (
-    ALL_FEATURES,
-    LABEL,
-    Features,
-    indicator,
-    is_complete,
-    learn_indicators,
-)
-from wardlens.model.splits import tier_sizes
 from wardlens.operators.bounded import collect_bounded, small_table, translate
-from wardlens.sources.folders import materialize
 from wardlens.sources.published import publish, read_published
 
 INTERCEPT = "intercept"
-MAX_ITERATIONS = 1_000
-
-# Probabilities then lie within about 1e-6 of those at the exact optimum.
-TOLERANCE = 1e-9
 
 MAX_COEFFICIENTS = 1_000_000
 
@@ -58,6 +41,7 @@ class TierModel:
         total = " + ".join(f"odds[{place}]" for place in places)
         shares = ", ".join(f"odds[{place}] / ({total})" for place in places)
         best = F.array_max("shares")
+        best_place = (F.array_position("shares", best) - 1).cast("int")
         return (
             rows.withColumn("margins", F.array(*map(self._margin, places)))
             .withColumn("odds", F.expr(f"array({odds})"))
@@ -65,7 +49,7 @@ class TierModel:
             .withColumns(
                 {
                     "probabilities": F.when(best.isNotNull(), F.map_from_arrays(tiers, "shares")),
-                    "predicted_tier": F.get(tiers, (F.array_position("shares", best) - 1).cast("int")),
+                    "predicted_tier": F.get(tiers, best_place),
                     "probability": best,
                 }
             )
@@ -118,55 +102,16 @@ def probability_of(tier: str) -> Column:
     return F.when(probabilities.isNotNull(), F.zeroifnull(probabilities[tier]))
 
 
-def tally(dataset: DataFrame, *also_by: str) -> DataFrame:
-    """Store the complete rows as distinct feature-and-label patterns with their number of ``rows``.
-
-    Fitting and evaluating on these gives the same results as on the rows. Every feature has few
-    values, so the solver's many passes stay small however large the dataset grows.
-    """
-    patterns = dataset.where(is_complete()).groupBy(*ALL_FEATURES.columns, LABEL, *also_by)
-    return materialize(patterns.agg(F.count("*").alias("rows")))
-
-
-def balanced_weights(sizes: Mapping[str, int]) -> dict[str, float]:
-    """The row weight that makes each tier with rows count the same, keeping the total weight."""
-    present = {tier: size for tier, size in sizes.items() if size}
-    return {tier: sum(present.values()) / (size * len(present)) for tier, size in present.items()}
-
-
-def fit(tallies: DataFrame, features: Features = ALL_FEATURES, c: float = 1.0) -> TierModel:
-    """Minimize ``c`` times the class-weighted log loss plus half the squared coefficients.
+def ranked_tiers(scored: DataFrame) -> DataFrame:
+    """A row per scored row and ``candidate_tier``, with its ``probability`` and ``position``.
 
-    Categories and class weights are learned from ``tallies`` alone. Numbers are not scaled, and
-    intercepts are not penalized.
+    Positions count from 1, the most probable tier. Rows that could not be scored drop out.
     """
-    sizes = tier_sizes(tallies, F.sum("rows"))
-    tiers = list(sizes)
-    indicators = learn_indicators(tallies, features)
-    terms = [INTERCEPT, *indicators, *features.numeric]
-    if len(tiers) < 2:
-        return TierModel(tiers, {term: [0.0] * len(tiers) for term in sorted(terms)})
-
-    tier = F.col(LABEL)
-    examples = tallies.select(
-        F.array(*map(indicator, features.categorical)).alias("categories"),
-        *features.numeric,
-        translate(tier, {name: place for place, name in enumerate(tiers)}, "double").alias("label"),
-        (F.col("rows") * translate(tier, balanced_weights(sizes), "double")).alias("weight"),
+    ranked = "array_sort(transform(map_entries(probabilities), t -> (-t.value AS negated, t.key)))"
+    return scored.selectExpr("*", f"posexplode({ranked}) AS (index, tier)").withColumns(
+        {
+            "candidate_tier": F.col("tier.key"),
+            "probability": -F.col("tier.negated"),
+            "position": F.col("index") + 1,
+        }
     )
-    encoder = CountVectorizerModel.from_vocabulary(indicators, "categories", "indicators")
-    assembler = VectorAssembler(inputCols=["indicators", *features.numeric], outputCol="features")
-    fitted = LogisticRegression(
-        family="multinomial",
-        weightCol="weight",
-        # MLlib averages the loss over the total weight, which balancing leaves at the row count.
-        regParam=1 / (c * sum(sizes.values())),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-    ).fit(assembler.transform(encoder.transform(examples)))
-
-    intercepts = fitted.interceptVector.toArray()
-    by_term = [intercepts - intercepts.mean(), *fitted.coefficientMatrix.toArray().T]
-    coefficients = zip(terms, (values.tolist() for values in by_term), strict=True)
-    return TierModel(tiers, dict(sorted(coefficients)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.dashboard.export import modeling_dataset
 from wardlens.functions.tiers import HIGH
 from wardlens.model import features, studies, training
-from wardlens.model.classifier import TierModel, probability_of
+from wardlens.model.classifier import TierModel, probability_of, ranked_tiers
 from wardlens.model.splits import with_split
 from wardlens.schema import DATASET, DETAIL, HOSPITALS
 from wardlens.sources.folders import scratch_folder
@@ -42,7 +42,9 @@ def fit_classifier_coefficients(
 def tier_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hospital's probability of each tier under the final classifier, highest first."""
     dataset = read_table(spark, data_dir, DATASET)
-    return studies.tier_probabilities(training.train_final(dataset), dataset)
+    return ranked_tiers(training.train_final(dataset).score(dataset)).select(
+        "line_no", "candidate_tier", "facility_id", "probability", "position"
+    )
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.tiers import HIGH, LOW, MEDIUM
-from wardlens.model.classifier import TierModel, fit, probability_of, tally
+from wardlens.model.classifier import TierModel, probability_of
 from wardlens.model.features import ALL_FEATURES, LABEL, RATING, Features, is_complete
+from wardlens.model.fitting import fit, tally
 from wardlens.model.metrics import class_report, overall_scores
 from wardlens.model.splits import TEST, TRAIN, with_fold, with_split
 from wardlens.session import run_together
@@ -89,20 +90,3 @@ def what_if_rating(dataset: DataFrame) -> DataFrame:
         (F.sum(rows * F.col("p_now")) / F.sum(rows)).alias("p_high_now"),
         (F.sum(rows * probability_of(HIGH)) / F.sum(rows)).alias("p_high_raised"),
     )
-
-
-def tier_probabilities(model: TierModel, dataset: DataFrame) -> DataFrame:
-    """A row per scorable line and tier, numbered from the most probable tier."""
-    ranked = """array_sort(transform(map_entries(probabilities),
-                                     tier -> struct(-tier.value AS negated, tier.key AS name)))"""
-    return (
-        model.score(dataset)
-        .selectExpr("line_no", "facility_id", f"posexplode({ranked}) AS (index, tier)")
-        .selectExpr(
-            "line_no",
-            "tier.name AS candidate_tier",
-            "facility_id",
-            "-tier.negated AS probability",
-            "index + 1 AS position",
-        )
-    )

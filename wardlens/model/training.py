@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.model.classifier import TierModel, balanced_weights, fit, tally
+from wardlens.model.classifier import TierModel
+from wardlens.model.fitting import balanced_weights, fit, tally
 from wardlens.model.metrics import class_report, rounded_report
 from wardlens.model.splits import TEST, TRAIN, tier_sizes, training_quotas, with_split
 from wardlens.operators.bounded import small_table

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.session import shuffle_partitions
+from wardlens.sources.folders import materialize
 
 # The session setting for the largest table, in measured bytes, that a lookup may broadcast.
 BROADCAST_SETTING = "spark.wardlens.broadcastBytes"
@@ -52,3 +53,37 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), "left")
     return salted_left_join(rows, table, key)
+
+
+def without_match(groups: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of an aggregate whose key the table lacks.
+
+    Spark would push an anti join below the aggregate, where a hot key still has all its rows.
+    """
+    listed = table.select(key, F.lit(True).alias("matched"))
+    return groups.join(listed, key, "left").where(F.col("matched").isNull()).drop("matched")
+
+
+class KeySet:
+    """The unique keys of a stored table, measured once, for testing other rows against them."""
+
+    def __init__(self, table: DataFrame, key: str):
+        self._keys = table.select(F.col(key).alias("sought"))
+        self._is_small = fits_broadcast(self._keys)
+
+    def flag(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add ``name``: whether a row's ``value`` is one of the keys; false for null.
+
+        If the keys are too many to broadcast, the values that are not among them are worked out
+        first. These are usually few, so the rows themselves are still not shuffled.
+        """
+        asking, is_listed = rows.withColumn("sought", value), F.col("listed").isNotNull()
+        if self._is_small:
+            listed = F.broadcast(self._keys.withColumn("listed", F.lit(True)))
+            answered, is_key = asking.join(listed, "sought", "left"), is_listed
+        else:
+            strangers = without_match(asking.select("sought").distinct(), self._keys, "sought")
+            listed = materialize(strangers).withColumn("listed", F.lit(True))
+            answered = lookup(asking, listed, ["sought"])
+            is_key = ~is_listed & F.col("sought").isNotNull()
+        return answered.withColumn(name, is_key).drop("sought", "listed")

@@ -1,7 +1,7 @@
-"""Row numbers and running totals over groups that are too large for one task.
+"""Row numbers and previous rows in groups that are too large for one task.
 
 A plain window sorts each group in a single task. These operators work on slices of a group and
-then add what lies in the slices before.
+then carry over what the slices before them hold.
 """
 
 from collections.abc import Sequence
@@ -37,23 +37,21 @@ def with_position(rows: DataFrame, order: Sequence[Column], within: str | None =
     )
 
 
-def with_total_before(
-    rows: DataFrame, group: str, index: str, value: str, name: str, block_size: int = 65_536
+def with_previous(
+    rows: DataFrame, value: Column, *, group: str, order: Sequence[str], slice_by: Column
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the group's rows with a lower ``index``.
+    """Add ``previous``: the ``value`` of the row before in its group, or null for the first.
 
-    ``index`` is a whole number from 0 that is unique in its group, which bounds each block.
+    ``slice_by`` must never fall along the order, as the hour of a time does not. Neither it, nor
+    the group, nor the value may be null.
     """
-    blocked = rows.withColumn("block", F.expr(f"{index} div {block_size}"))
-
-    def sum_before(column: str, partition: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(order)
-        return F.zeroifnull(F.sum(column).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-
+    sliced = rows.withColumns({"slice": slice_by, "own": value})
+    by_slice = Window.partitionBy(group).orderBy("slice")
     carried = (
-        blocked.groupBy(group, "block")
-        .agg(F.sum(value).alias("total"))
-        .select(group, "block", sum_before("total", [group], "block").alias("carried"))
+        sliced.groupBy(group, "slice")
+        .agg(F.max_by("own", F.struct(*order)).alias("last"))
+        .select(group, "slice", F.lag("last").over(by_slice).alias("carried"))
     )
-    total = F.col("carried") + sum_before(value, [group, "block"], index)
-    return blocked.join(carried, [group, "block"]).select(*rows.columns, total.alias(name))
+    in_slice = Window.partitionBy(group, "slice").orderBy(*order)
+    previous = F.coalesce(F.lag("own").over(in_slice), "carried")
+    return sliced.join(carried, [group, "slice"]).select(*rows.columns, previous.alias("previous"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions import raw_text
+from wardlens.operators.lookup import without_match
 from wardlens.schema import (
     DETAIL,
     HOSPITALS,
@@ -51,35 +52,37 @@ def _cells(
     )
 
 
-def _by_type(rule: Callable[[str], str]) -> str:
-    """SQL that applies to each cell the rule for its ``sql_type``."""
-    types = {field.type for fields in _DESTINATIONS.values() for field in fields} - {"string"}
-    branches = " ".join(f"WHEN '{sql_type}' THEN {rule(sql_type)}" for sql_type in sorted(types))
-    return f"CASE sql_type {branches} END"
+def _problem(sql_type: str) -> str:
+    """SQL for why a column of the type refuses a cell; null if it takes it."""
+    return f"""CASE WHEN {raw_text.all_convert([Field("raw_value", sql_type)])} THEN NULL
+                    WHEN {raw_text.is_number("raw_value", sql_type)} THEN 'out_of_range'
+                    ELSE 'malformed' END"""
 
 
 def check_value_types(raw_hospitals: DataFrame, raw_readmissions: DataFrame) -> DataFrame:
     """The values that number, date and boolean columns refuse, as malformed or out of range.
 
-    A fraction in a whole-number column is malformed.
+    A fraction in a whole-number column is malformed. Only rows with a fault are taken apart.
     """
-    is_refused = _by_type(lambda sql_type: f"{raw_text.converted('raw_value', sql_type)} IS NULL")
-    is_number = _by_type(lambda sql_type: raw_text.is_number("raw_value", sql_type))
+    faulty = (
+        raw.where(f"NOT {raw_text.all_convert(_DESTINATIONS[source])}")
+        for source, raw in ((RAW_HOSPITALS, raw_hospitals), (RAW_READMISSIONS, raw_readmissions))
+    )
+    by_type = " ".join(f"WHEN '{kind}' THEN {_problem(kind)}" for kind in raw_text.SPELLINGS)
     return (
-        _cells(raw_hospitals, raw_readmissions, lambda field: field.type != "string")
-        .where(f"NOT {raw_text.is_missing('raw_value')} AND {is_refused}")
-        .selectExpr(*_CELL, f"if({is_number}, 'out_of_range', 'malformed') AS problem", "raw_value")
+        _cells(*faulty, lambda field: field.type != "string")
+        .selectExpr(*_CELL, f"CASE sql_type {by_type} END AS problem", "raw_value")
+        .where("problem IS NOT NULL")
         .distinct()
     )
 
 
 def check_text_lengths(raw_hospitals: DataFrame, raw_readmissions: DataFrame) -> DataFrame:
     """The texts that have more code points than their column allows."""
-    length = f"length({raw_text.cleaned('raw_value')})"
     return (
         _cells(raw_hospitals, raw_readmissions, lambda field: field.max_length is not None)
-        .selectExpr(*_CELL, f"{length} AS actual_length", "max_length")
-        .where("actual_length > max_length")
+        .where(raw_text.is_too_long("raw_value", "max_length"))
+        .selectExpr(*_CELL, "length(trim(raw_value)) AS actual_length", "max_length")
         .distinct()
     )
 
@@ -100,15 +103,16 @@ def check_duplicate_keys(raw_hospitals: DataFrame, raw_readmissions: DataFrame)
     """The warehouse keys that two or more different records of one snapshot hold."""
 
     def duplicates(source: Table, raw: DataFrame, table: Table) -> DataFrame:
-        key = [f for f in table.fields if f.name in table.key]
+        key = table.key_fields
         return (
-            raw.selectExpr(
+            raw.where(" AND ".join(raw_text.is_present(field.name) for field in key))
+            .where(raw_text.all_convert(key))
+            .selectExpr(
                 f"'{source.name}' AS source_table",
                 "snapshot_at",
                 "record_id",
-                *(f"{raw_text.converted(f.name, f.type)} AS {f.name}" for f in key),
+                *(f"{raw_text.typed(field.name, field.type)} AS {field.name}" for field in key),
             )
-            .dropna()
             .groupBy("source_table", "snapshot_at", *table.key)
             .agg(
                 F.count_distinct("record_id").alias("records"),
@@ -129,7 +133,7 @@ def check_orphan_facts(
     """The facilities with raw readmission rows but no hospital row, and whether one has arrived."""
     facility = f"{raw_text.cleaned('facility_id')} AS facility_id"
     arrived = raw_hospitals.selectExpr(facility, "true AS hospital_arrived").distinct()
-    return (
+    senders = (
         raw_readmissions.selectExpr(facility, "record_id", "snapshot_at")
         .dropna()
         .groupBy("facility_id")
@@ -138,10 +142,9 @@ def check_orphan_facts(
             F.min("snapshot_at").alias("first_snapshot_at"),
             F.max("snapshot_at").alias("last_snapshot_at"),
         )
-        # An anti join would be pushed below the aggregate, onto the rows of a hot facility.
-        .join(hospitals.selectExpr("facility_id", "true AS known"), "facility_id", "left")
-        .where(F.col("known").isNull())
-        .drop("known")
+    )
+    return (
+        without_match(senders, hospitals, "facility_id")
         .join(arrived, "facility_id", "left")
         .fillna(False, ["hospital_arrived"])
     )

@@ -33,6 +33,10 @@ class Table:
         """The fields that come from the source, as opposed to being stamped by the load."""
         return [field for field in self.fields if field != LOADED_AT]
 
+    @property
+    def key_fields(self) -> list[Field]:
+        return [field for field in self.fields if field.name in self.key]
+
     @property
     def values(self) -> list[str]:
         """The delivered columns outside the key."""
@@ -42,6 +46,9 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def field(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
 
 LOADED_AT = Field("loaded_at", "timestamp_ntz")
 
@@ -113,16 +120,30 @@ DETAIL = Table(
 # In load order: the facts refer to the hospitals.
 STAR = (HOSPITALS, SUMMARY, DETAIL)
 
+# Each hospital's risk tier, as derived from the star.
+TIERED = Table(
+    "risk_tiers",
+    key=("facility_id",),
+    fields=(
+        Field("facility_id"),
+        Field("facility_name"),
+        Field("state"),
+        Field("conditions_over_expected", "bigint"),
+        Field("conditions_reported", "bigint"),
+        Field("risk_tier"),
+    ),
+)
+
 # Raw rows are all text, behind three columns given on arrival. A row that is delivered twice
 # keeps its record_id.
-ARRIVAL_FIELDS = (
-    Field("record_id", "bigint"),
-    Field("snapshot_at", "timestamp_ntz"),
-    Field("received_at", "timestamp_ntz"),
-)
+_RECORD_ID = Field("record_id", "bigint")
+SNAPSHOT_AT = Field("snapshot_at", "timestamp_ntz")
+ARRIVAL_FIELDS = (_RECORD_ID, SNAPSHOT_AT, Field("received_at", "timestamp_ntz"))
+ARRIVAL = tuple(field.name for field in ARRIVAL_FIELDS)
 
 # Of several raw rows for one key, the greatest in these columns is the newest.
-RECENCY = ("snapshot_at", "record_id")
+RECENCY_FIELDS = (SNAPSHOT_AT, _RECORD_ID)
+RECENCY = tuple(field.name for field in RECENCY_FIELDS)
 
 # A raw hospital row also holds the summary: each group's fields, prefixed with its name.
 WIDE_GROUP_FIELDS = tuple(

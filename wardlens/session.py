@@ -14,10 +14,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A response body is up to 1 MB, so the default batch of 4,096 rows may not fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # Streams accept rows however late, so their state has to live outside the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

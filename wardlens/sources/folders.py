@@ -3,8 +3,12 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wardlens.operators.bounded import small_table
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -24,6 +28,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, path: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a regular expression; none if it is missing."""
     file_system, location = _locate(spark, path)
@@ -33,6 +42,13 @@ def children(spark: SparkSession, path: str, pattern: str) -> list[str]:
     return sorted(name for name in names if re.fullmatch(pattern, name))
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The rows in any number of Parquet folders, or in none."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    return small_table(spark, [], schema if isinstance(schema, str) else schema.toNullable().toDDL())
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 

@@ -7,13 +7,18 @@ from wardlens.sources.folders import exists
 from wardlens.sources.published import current_version, is_published
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    path = f"{data_dir}/{table.name}"
+    return exists(spark, f"{path}.parquet") or is_published(spark, path)
+
+
 def table_path(spark: SparkSession, data_dir: str, table: Table) -> str:
-    """Where a table lies: in ``NAME.parquet``, or published as ``NAME`` by an earlier job."""
+    """Where a table lies: published as ``NAME`` by an earlier job, or else in ``NAME.parquet``."""
     path = f"{data_dir}/{table.name}"
-    if exists(spark, f"{path}.parquet"):
-        return f"{path}.parquet"
     if is_published(spark, path):
         return current_version(spark, path)
+    if exists(spark, f"{path}.parquet"):
+        return f"{path}.parquet"
     raise FileNotFoundError(f"The table {table.name} is missing from {data_dir}.")
 
 

@@ -9,29 +9,34 @@ from wardlens.sources.folders import is_file
 from wardlens.sources.inputs import table_path
 from wardlens.sources.published import current_version, is_published, write_version
 
-# A backlog is worked off in at least this many batches, each of at most this many files.
+# A backlog is worked off in about this many batches, or in more if they would get too large.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_LANDED_FILES_PER_BATCH = 4
+_MAX_ROWS_PER_LANDED_FILE = 100_000
+
 
 def follow_folder(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Stream a folder's Parquet files: those that are there now, and those that land later."""
     backlog = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
-    per_batch = min(math.ceil(backlog / BACKLOG_BATCHES) or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    share = math.ceil(backlog / BACKLOG_BATCHES) or MAX_FILES_PER_BATCH
+    reader = spark.readStream.option("maxFilesPerTrigger", min(share, MAX_FILES_PER_BATCH))
+    return reader.schema(table.ddl).parquet(folder)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, output: str) -> DataFrame:
     """A data folder's table as a stream.
 
     A folder is followed where it lies. A single file would be a single batch, so it is first
-    dealt into several files under ``output``, once; a restart finds them there.
+    cut into several files under ``output``, once; a restart finds them there.
     """
     path = table_path(spark, data_dir, table)
     if is_file(spark, path):
         landing = f"{output}/landing"
         if not is_published(spark, landing):
             rows = spark.read.schema(table.ddl).parquet(path)
-            write_version(rows.repartition(BACKLOG_BATCHES * rows.rdd.getNumPartitions()), landing)
+            per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * _LANDED_FILES_PER_BATCH))
+            write_version(rows, landing, maxRecordsPerFile=min(per_file, _MAX_ROWS_PER_LANDED_FILE))
         path = current_version(spark, landing)
     return follow_folder(spark, path, table)

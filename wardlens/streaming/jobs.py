@@ -5,7 +5,6 @@ Run again with the same ``output``, a job resumes where it stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.ingest.audits import fetch_health
 from wardlens.ingest.pages import landed_records
 from wardlens.model.classifier import TierModel
 from wardlens.model.training import MODEL_FOLDER, train_final
@@ -21,23 +20,23 @@ from wardlens.schema import (
 from wardlens.sources.folders import scratch_folder
 from wardlens.sources.inputs import read_table
 from wardlens.sources.published import is_published
-from wardlens.streaming import flows
+from wardlens.streaming import feeds
 from wardlens.streaming.arrivals import stream_table
+from wardlens.streaming.flow import AppendedRows, RunningTotals
 
 
 def stream_page_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unwrap pages as they land, and append their records to a table exactly once."""
     folder = output or scratch_folder(spark)
     responses = stream_table(spark, data_dir, RESPONSES, folder)
-    return flows.AppendedRows(landed_records(responses), folder).catch_up()
+    return AppendedRows(landed_records(responses), folder).catch_up()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep count of the source's requests and failures per dataset and hour."""
     folder = output or scratch_folder(spark)
     responses = stream_table(spark, data_dir, RESPONSES, folder)
-    health = fetch_health(read_table(spark, data_dir, PULLS), responses)
-    return flows.RunningTotals(health, folder).catch_up()
+    return feeds.FetchHealth(responses, read_table(spark, data_dir, PULLS), folder).catch_up()
 
 
 def stream_hospital_upsert(
@@ -46,14 +45,14 @@ def stream_hospital_upsert(
     """Keep a current hospital table as raw rows arrive, whatever their order."""
     folder = output or scratch_folder(spark)
     raw = stream_table(spark, data_dir, RAW_HOSPITALS, folder)
-    return flows.CurrentHospitals(raw, folder).catch_up()
+    return feeds.CurrentHospitals(raw, folder).catch_up()
 
 
 def stream_risk_tiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every hospital's risk tier current as readmission rows and restatements arrive."""
     folder = output or scratch_folder(spark)
     raw = stream_table(spark, data_dir, RAW_READMISSIONS, folder)
-    return flows.CurrentTiers(raw, read_table(spark, data_dir, HOSPITALS), folder).catch_up()
+    return feeds.CurrentTiers(raw, read_table(spark, data_dir, HOSPITALS), folder).catch_up()
 
 
 def stream_condition_risk(
@@ -62,7 +61,7 @@ def stream_condition_risk(
     """Keep each snapshot's national figures per condition current while its rows arrive."""
     folder = output or scratch_folder(spark)
     raw = stream_table(spark, data_dir, RAW_READMISSIONS, folder)
-    return flows.RunningTotals(flows.condition_risk(raw), folder).catch_up()
+    return RunningTotals(feeds.condition_risk(raw), folder).catch_up()
 
 
 def stream_arrival_quality(
@@ -71,7 +70,7 @@ def stream_arrival_quality(
     """Accept or quarantine readmission rows as they arrive, and report each day's quality."""
     folder = output or scratch_folder(spark)
     raw = stream_table(spark, data_dir, RAW_READMISSIONS, folder)
-    return flows.ArrivalQuality(raw, read_table(spark, data_dir, HOSPITALS), folder).catch_up()
+    return feeds.ArrivalQuality(raw, read_table(spark, data_dir, HOSPITALS), folder).catch_up()
 
 
 def stream_tier_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -81,5 +80,5 @@ def stream_tier_scoring(spark: SparkSession, data_dir: str, output: str | None =
     if not is_published(spark, model_path):
         train_final(read_table(spark, data_dir, DATASET)).save(spark, model_path)
     lines = stream_table(spark, data_dir, EXPORT_LINES, folder)
-    scores = flows.scored_lines(lines, TierModel.load(spark, model_path))
-    return flows.AppendedRows(scores, folder).catch_up()
+    scores = feeds.scored_lines(lines, TierModel.load(spark, model_path))
+    return AppendedRows(scores, folder).catch_up()

@@ -4,22 +4,17 @@ After a stop, Spark runs the last unfinished batch again. Both kinds of table co
 whether or not that batch had already reached them.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.operators.bounded import small_table
 from wardlens.operators.keyed import newest_per_key
-from wardlens.session import shuffle_partitions
-from wardlens.sources.folders import children
+from wardlens.schema import Table
+from wardlens.sources.folders import children, read_folders, size_in_bytes
 from wardlens.sources.published import finished_versions, is_published, write_version
 
-_BUCKET_FOLDER = r"bucket=\d+-of-\d+"
-
-
-def _read_folders(spark: SparkSession, folders: Collection[str], schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
+# Readers of an upsert table never have to open more folders than this.
+MAX_CHANGE_SETS = 64
 
 
 class BatchLog:
@@ -38,52 +33,48 @@ class BatchLog:
         """The given columns of all finished batches."""
         batches = children(self.spark, self.path, r"batch-\d+")
         folders = [v for b in batches for v in finished_versions(self.spark, f"{self.path}/{b}")]
-        return _read_folders(self.spark, folders, schema)
+        return read_folders(self.spark, folders, schema)
 
 
-class BucketedTable:
-    """A table in hash buckets of facilities, of which a micro-batch rewrites only those it touches.
+class UpsertTable:
+    """A table of each key's newest row, into which a batch merges at a cost of its own size.
 
-    Each write is a published version that holds whole buckets; a bucket's rows are those in the
-    newest version that has it. The number of buckets is fixed by the first write and defaults
-    to the session's shuffle partitions.
+    A batch is saved as a set of changes to the table's last whole version, and readers pick the
+    newest row per key. Once the changes outweigh that version, all are merged into the next.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, table: Table, recency: Sequence[str]):
         self.spark = spark
         self.path = path
-        self.schema = schema
-        names = (n for v in finished_versions(spark, path) for n in children(spark, v, _BUCKET_FOLDER))
-        stored = next((int(name.rpartition("-")[2]) for name in names), None)
-        self.buckets = stored or buckets or shuffle_partitions(spark)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("facility_id"), F.lit(self.buckets))
-
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The present rows of some buckets, or of all."""
-        wanted = range(self.buckets) if buckets is None else buckets
-        missing = {f"bucket={bucket}-of-{self.buckets}" for bucket in wanted}
-        folders = []
-        for version in finished_versions(self.spark, self.path):
-            found = missing.intersection(children(self.spark, version, _BUCKET_FOLDER))
-            folders += [f"{version}/{name}" for name in sorted(found)]
-            missing -= found
-            if not missing:
-                break
-        return _read_folders(self.spark, folders, self.schema)
-
-    def replace_buckets(self, rows: DataFrame) -> None:
-        """Make rows the whole content of the buckets that they fall into, in one step."""
-        bucketed = rows.withColumn("bucket", F.format_string(f"%d-of-{self.buckets}", self._bucket()))
-        # Rebalancing gives a bucket few files, yet splits an oversized one over several tasks.
-        write_version(bucketed.hint("rebalance", "bucket"), self.path, partition_by=["bucket"])
-
-    def keep_newest(self, rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> list[int]:
-        """Merge rows in, keeping each key's newest row. Returns the buckets that they touched."""
-        touched = [row[0] for row in rows.select(self._bucket()).distinct().collect()]
-        if touched:
-            stored = self.read(touched)
-            both = stored.unionByName(rows.selectExpr(*stored.columns))
-            self.replace_buckets(newest_per_key(both, key, recency))
-        return touched
+        self.table = table
+        self.recency = recency
+
+    def read(self) -> DataFrame:
+        folders = self._folders()
+        rows = read_folders(self.spark, folders, self.table.ddl)
+        return self.newest(rows) if len(folders) > 1 else rows
+
+    def read_unmerged(self) -> DataFrame:
+        """The stored rows, superseded ones included, to be filtered by key before ``newest``."""
+        return read_folders(self.spark, self._folders(), self.table.ddl)
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows, self.table.key, self.recency)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Merge rows in, in one step. A row that is older than the stored one changes nothing."""
+        incoming, folders = rows.selectExpr(*self.table.columns), self._folders()
+        if folders and not self._is_due_for_rewrite(*folders):
+            write_version(self.newest(incoming), f"{folders[0]}-changes")
+        else:
+            stored = read_folders(self.spark, folders, self.table.ddl)
+            write_version(self.newest(incoming.union(stored)), self.path)
+
+    def _is_due_for_rewrite(self, whole: str, *changes: str) -> bool:
+        changed_bytes = sum(size_in_bytes(self.spark, folder) for folder in changes)
+        return len(changes) >= MAX_CHANGE_SETS or changed_bytes >= size_in_bytes(self.spark, whole)
+
+    def _folders(self) -> list[str]:
+        """The last whole version, followed by the changes to it."""
+        whole = next(finished_versions(self.spark, self.path), None)
+        return [whole, *finished_versions(self.spark, f"{whole}-changes")] if whole else []

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.tiers import STANDARD_RULE, TierRule
-from wardlens.operators.keyed import newest_per_key
 from wardlens.operators.lookup import lookup
 from wardlens.schema import DETAIL, HOSPITALS, RATIO, Table
 from wardlens.sources.folders import materialize
@@ -20,9 +19,8 @@ TRACKED = ("hospital_ownership", "hospital_type", "emergency_services", "hospita
 
 def _per_snapshot(raw: DataFrame, table: Table, *values: str) -> DataFrame:
     """Each key's values in each snapshot: those of its last valid record there."""
-    key = (*table.key, "snapshot_at")
-    rows = valid_rows(raw, table).selectExpr(*key, *values, "record_id")
-    return newest_per_key(rows, key, ["record_id"]).drop("record_id")
+    last = (F.max_by(value, "record_id").alias(value) for value in values)
+    return valid_rows(raw, table).groupBy(*table.key, "snapshot_at").agg(*last)
 
 
 def _calendar(raw: DataFrame) -> DataFrame:

@@ -10,19 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.analyses.tiering import hospital_tiers
 from wardlens.quality.profiles import column_fill
-from wardlens.schema import DETAIL, HOSPITALS, RAW_HOSPITALS, RAW_READMISSIONS, STAR, SUMMARY
+from wardlens.schema import (
+    DETAIL,
+    HOSPITALS,
+    RAW_HOSPITALS,
+    RAW_READMISSIONS,
+    STAR,
+    SUMMARY,
+    TIERED,
+    Table,
+)
 from wardlens.session import run_together
 from wardlens.sources.database import Database
 from wardlens.sources.folders import runs_in_one_process, scratch_folder
 from wardlens.sources.inputs import read_table, read_tables
 from wardlens.sources.published import publish
 from wardlens.warehouse import history, loading
-from wardlens.warehouse.loading import load_table
-from wardlens.warehouse.screening import summary_candidates
+from wardlens.warehouse.loading import sift, write_sifted
+from wardlens.warehouse.screening import known_facilities, summary_candidates
 from wardlens.warehouse.store import Warehouse
 from wardlens.warehouse.submissions import load_submissions
 from wardlens.warehouse.sync import sync_star
-from wardlens.warehouse.tier_table import TIER_TABLE, refresh_tiers
+from wardlens.warehouse.tier_table import refresh_tiers
 
 # The jobs that return hospital rows stamp this time by default, so that their results repeat.
 # Pass ``loaded_at=None`` for the current time.
@@ -33,6 +42,27 @@ def _open(spark: SparkSession, output: str | None) -> Warehouse:
     return Warehouse(spark, output or scratch_folder(spark))
 
 
+def _sift(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Sift the data folder's raw rows for a table. Facts must refer to that folder's hospitals."""
+    raw = read_table(spark, data_dir, RAW_READMISSIONS if table == DETAIL else RAW_HOSPITALS)
+    if table == HOSPITALS:
+        return sift(raw, table)
+    facilities = known_facilities(read_table(spark, data_dir, HOSPITALS))
+    return sift(summary_candidates(raw) if table == SUMMARY else raw, table, facilities)
+
+
+def _upsert(
+    warehouse: Warehouse, data_dir: str, table: Table, loaded_at: str | None = None
+) -> DataFrame:
+    spark = warehouse.spark
+    sifted, _ = run_together(
+        spark,
+        partial(_sift, spark, data_dir, table),
+        partial(warehouse.seed, table, read_table(spark, data_dir, table)),
+    )
+    return write_sifted(warehouse, table, sifted, merge=True, loaded_at=loaded_at)
+
+
 def create_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Create the three tables, move existing rows in, create again, and count what they hold."""
     warehouse = _open(spark, output)
@@ -51,6 +81,13 @@ def load_star(
     return loading.load_star(_open(spark, output), *raw, loaded_at)
 
 
+def quarantine_reasons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load all three tables, and count the refused records by table, snapshot and fault."""
+    warehouse = _open(spark, output)
+    loading.load_star(warehouse, *read_tables(spark, data_dir, RAW_HOSPITALS, RAW_READMISSIONS))
+    return loading.quarantine_reasons(warehouse)
+
+
 def load_dim_hospital(
     spark: SparkSession,
     data_dir: str,
@@ -58,24 +95,22 @@ def load_dim_hospital(
     loaded_at: str | None = FIXED_LOAD_TIME,
 ) -> DataFrame:
     """Replace the hospital table with each facility's newest valid raw row."""
-    raw = read_table(spark, data_dir, RAW_HOSPITALS)
-    return load_table(_open(spark, output), HOSPITALS, raw, loaded_at=loaded_at)
+    sifted = _sift(spark, data_dir, HOSPITALS)
+    return write_sifted(_open(spark, output), HOSPITALS, sifted, loaded_at=loaded_at)
 
 
 def load_measure_summary(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replace the measure summary with the newest valid group columns of the raw hospital rows."""
-    raw, hospitals = read_tables(spark, data_dir, RAW_HOSPITALS, HOSPITALS)
-    return load_table(_open(spark, output), SUMMARY, summary_candidates(raw), hospitals=hospitals)
+    return write_sifted(_open(spark, output), SUMMARY, _sift(spark, data_dir, SUMMARY))
 
 
 def load_readmission_detail(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replace the readmission detail with each key's newest valid raw row."""
-    raw, hospitals = read_tables(spark, data_dir, RAW_READMISSIONS, HOSPITALS)
-    return load_table(_open(spark, output), DETAIL, raw, hospitals=hospitals)
+    return write_sifted(_open(spark, output), DETAIL, _sift(spark, data_dir, DETAIL))
 
 
 def upsert_dim_hospital(
@@ -85,42 +120,34 @@ def upsert_dim_hospital(
     loaded_at: str | None = FIXED_LOAD_TIME,
 ) -> DataFrame:
     """Merge new hospital snapshots into the stored hospital table."""
-    raw, hospitals = read_tables(spark, data_dir, RAW_HOSPITALS, HOSPITALS)
-    warehouse = _open(spark, output)
-    warehouse.seed(HOSPITALS, hospitals)
-    return load_table(warehouse, HOSPITALS, raw, merge=True, loaded_at=loaded_at)
+    return _upsert(_open(spark, output), data_dir, HOSPITALS, loaded_at)
 
 
 def upsert_measure_summary(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the measure counts of new hospital snapshots into the stored summary."""
-    raw, hospitals, summary = read_tables(spark, data_dir, RAW_HOSPITALS, HOSPITALS, SUMMARY)
-    warehouse = _open(spark, output)
-    warehouse.seed(SUMMARY, summary)
-    return load_table(warehouse, SUMMARY, summary_candidates(raw), hospitals=hospitals, merge=True)
+    return _upsert(_open(spark, output), data_dir, SUMMARY)
 
 
 def upsert_readmission_detail(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge restated figures and new periods into the stored readmission detail."""
-    raw, hospitals, detail = read_tables(spark, data_dir, RAW_READMISSIONS, HOSPITALS, DETAIL)
-    warehouse = _open(spark, output)
-    warehouse.seed(DETAIL, detail)
-    return load_table(warehouse, DETAIL, raw, hospitals=hospitals, merge=True)
+    return _upsert(_open(spark, output), data_dir, DETAIL)
 
 
 def refresh_risk_tiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update the stored tier table after new readmission snapshots; list the tiers that changed."""
-    raw, hospitals, detail = read_tables(spark, data_dir, RAW_READMISSIONS, HOSPITALS, DETAIL)
+    hospitals, detail = read_tables(spark, data_dir, HOSPITALS, DETAIL)
     warehouse = _open(spark, output)
-    run_together(
+    sifted, _, _ = run_together(
         spark,
+        partial(_sift, spark, data_dir, DETAIL),
         partial(warehouse.seed, DETAIL, detail),
-        partial(warehouse.seed, TIER_TABLE, hospital_tiers(hospitals, detail)),
+        partial(warehouse.seed, TIERED, hospital_tiers(hospitals, detail)),
     )
-    return refresh_tiers(warehouse, raw, hospitals)
+    return refresh_tiers(warehouse, sifted, hospitals)
 
 
 def strict_batch_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,111 +1,96 @@
-"""Screen raw text rows against a warehouse table: type them, and say why any cannot be loaded.
+"""Screen raw text rows against a warehouse table: which can be loaded, and why the others cannot.
 
-A screened row has the table's typed columns, the columns that trace it to its source, and:
-
-* ``outcome``: accepted, invalid or orphaned;
-* ``reason``: every fault found, or null for an accepted row;
-* ``raw``: the text as it was delivered.
+A screened row is still text. It has the table's columns as delivered, the columns that trace it
+to its source, and an ``outcome``: accepted, invalid or orphaned.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions import raw_text
-from wardlens.operators.columns import with_column_once
-from wardlens.operators.keyed import newest_per_key
-from wardlens.operators.lookup import fits_broadcast, lookup
-from wardlens.schema import ARRIVAL_FIELDS, GROUP_FIELDS, MEASURE_GROUPS, RECENCY, Field, Table
-from wardlens.sources.folders import materialize
+from wardlens.operators.lookup import KeySet
+from wardlens.schema import ARRIVAL, GROUP_FIELDS, MEASURE_GROUPS, Field, Table
 
 ACCEPTED, INVALID, ORPHANED = "accepted", "invalid", "orphaned"
 
-ARRIVAL = tuple(field.name for field in ARRIVAL_FIELDS)
-
 UNKNOWN_FACILITY = "facility_id is not a known hospital"
+FAULT_SEPARATOR = "; "
+
+
+def known_facilities(hospitals: DataFrame) -> KeySet:
+    return KeySet(hospitals, "facility_id")
 
 
-def _faults(field: Field, value: str) -> Iterator[str]:
-    """SQL for each way in which a field's text, typed as ``value``, can misfit: words or null."""
-    name, is_missing = field.name, raw_text.is_missing(field.name)
+def is_valid(table: Table) -> Column:
+    """Whether a raw row has its required values, and all values fit their columns; never null."""
+    fields = table.delivered
+    conditions = [
+        *(raw_text.is_present(field.name) for field in fields if field.required),
+        *(
+            f"{raw_text.is_too_long(field.name, field.max_length)} IS NOT TRUE"
+            for field in fields
+            if field.max_length
+        ),
+        raw_text.all_convert(fields),
+    ]
+    return F.expr(f"({' AND '.join(conditions)}) IS TRUE")
+
+
+def _faults(field: Field) -> Iterator[tuple[str, str]]:
+    """Each way in which a field's text can misfit, as a condition and in words."""
     if field.required:
-        yield f"if({value} IS NULL AND {is_missing}, '{name} is missing', NULL)"
-    if limit := field.max_length:
-        yield f"if(length({value}) > {limit}, '{name} is longer than {limit}', NULL)"
+        yield raw_text.is_missing(field.name), "is missing"
+    if field.max_length:
+        too_long = raw_text.is_too_long(field.name, field.max_length)
+        yield too_long, f"is longer than {field.max_length}"
     if field.type != "string":
-        yield f"if({value} IS NULL AND NOT {is_missing}, '{name} is no valid {field.type}', NULL)"
+        yield f"NOT {raw_text.all_convert([field])}", f"is no valid {field.type}"
 
 
-def screen(raw: DataFrame, table: Table, trace: Sequence[str] = ARRIVAL) -> DataFrame:
-    """Check required values, lengths and types of every raw row. No row is dropped."""
-    typed = {field: f"typed_{field.name}" for field in table.delivered}
-    faults = ", ".join(fault for field, value in typed.items() for fault in _faults(field, value))
-    converted = raw.selectExpr(
-        "*", *(f"{raw_text.converted(f.name, f.type)} AS {value}" for f, value in typed.items())
-    )
-    return with_column_once(converted, "faults", F.expr(f"concat_ws('; ', {faults})")).selectExpr(
-        *trace,
-        *(f"{value} AS {field.name}" for field, value in typed.items()),
-        f"if(faults = '', '{ACCEPTED}', '{INVALID}') AS outcome",
-        "nullif(faults, '') AS reason",
-        f"struct({', '.join(field.name for field in typed)}) AS raw",
+def faults(table: Table) -> Column:
+    """Everything that makes a raw row invalid, in words; null for a valid row."""
+    found = ", ".join(
+        f"if({condition}, '{field.name} {words}', NULL)"
+        for field in table.delivered
+        for condition, words in _faults(field)
     )
+    return F.expr(f"nullif(concat_ws('{FAULT_SEPARATOR}', {found}), '')")
 
 
-def with_known_facility(rows: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Add ``known_facility``: whether the row's ``facility_id`` is in the hospital table.
-
-    If the hospital ids are too many to broadcast, the rows' unknown ids are worked out first.
-    These are usually few, so the rows themselves are still not shuffled.
-    """
-    known = hospitals.select("facility_id")
-    if fits_broadcast(known):
-        listed = F.broadcast(known.withColumn("listed", F.lit(True)))
-        joined, is_known = rows.join(listed, "facility_id", "left"), F.col("listed").isNotNull()
-    else:
-        unknown = rows.select("facility_id").distinct().join(known, "facility_id", "left_anti")
-        joined = lookup(rows, materialize(unknown).withColumn("listed", F.lit(True)), ["facility_id"])
-        is_known = F.col("listed").isNull() & F.col("facility_id").isNotNull()
-    return joined.select(*rows.columns, is_known.alias("known_facility"))
-
-
-def mark_orphans(screened: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Turn the accepted rows of facilities that the hospital table lacks into orphaned ones."""
-    orphaned = (F.col("outcome") == ACCEPTED) & ~F.col("known_facility")
-    return (
-        with_known_facility(screened, hospitals)
-        .withColumns(
-            {
-                "outcome": F.when(orphaned, ORPHANED).otherwise(F.col("outcome")),
-                "reason": F.when(orphaned, UNKNOWN_FACILITY).otherwise(F.col("reason")),
-            }
-        )
-        .drop("known_facility")
-    )
+def typed_columns(fields: Iterable[Field]) -> dict[str, Column]:
+    """The fields' values in a valid raw row, by name."""
+    return {field.name: F.expr(raw_text.typed(field.name, field.type)) for field in fields}
 
 
-def accepted(screened: DataFrame) -> DataFrame:
-    """The typed rows that can be loaded, with their tracing columns."""
-    return screened.where(F.col("outcome") == ACCEPTED).drop("outcome", "reason", "raw")
+def valid_rows(raw: DataFrame, table: Table) -> DataFrame:
+    """The raw rows that fit the table, with its columns typed. ``raw`` may be a stream."""
+    return raw.where(is_valid(table)).withColumns(typed_columns(table.delivered))
 
 
-def valid_rows(raw: DataFrame, table: Table) -> DataFrame:
-    """The raw rows that fit the table's columns, typed, with their arrival columns."""
-    return accepted(screen(raw, table))
+def screen(
+    raw: DataFrame, table: Table, facilities: KeySet | None = None, trace: Sequence[str] = ARRIVAL
+) -> DataFrame:
+    """Give every raw row its outcome. A valid row is orphaned if it is of none of ``facilities``."""
+    kept = [*trace, *(field.name for field in table.delivered)]
+    rows, outcome = raw.selectExpr(*kept), F.when(~is_valid(table), INVALID)
+    if facilities is not None:
+        rows = facilities.flag(rows, F.trim("facility_id"), "is_known")
+        outcome = outcome.when(~F.col("is_known"), ORPHANED)
+    return rows.withColumn("outcome", outcome.otherwise(ACCEPTED)).selectExpr(*kept, "outcome")
 
 
-def rejected(screened: DataFrame, table: Table) -> DataFrame:
-    """The other rows, as a quarantine keeps them: traced, with outcome, reason and raw text."""
-    return screened.where(F.col("outcome") != ACCEPTED).drop(*table.columns)
+def accepted(screened: DataFrame, table: Table) -> DataFrame:
+    """The rows that can be loaded, typed."""
+    rows = screened.where(F.col("outcome") == ACCEPTED).drop("outcome")
+    return rows.withColumns(typed_columns(table.delivered))
 
 
-def newest_accepted(
-    screened: DataFrame, table: Table, recency: Sequence[str] = RECENCY
-) -> DataFrame:
-    """The newest accepted row for each of the table's keys, with the ``recency`` columns."""
-    rows = accepted(screened).selectExpr(*(field.name for field in table.delivered), *recency)
-    return newest_per_key(rows, table.key, recency)
+def rejected(screened: DataFrame, table: Table) -> DataFrame:
+    """The other rows, as a quarantine keeps them: the text as it came, with a ``reason``."""
+    reason = F.when(F.col("outcome") == ORPHANED, UNKNOWN_FACILITY).otherwise(faults(table))
+    return screened.where(F.col("outcome") != ACCEPTED).withColumn("reason", reason)
 
 
 def summary_candidates(raw_hospitals: DataFrame) -> DataFrame:
@@ -116,7 +101,6 @@ def summary_candidates(raw_hospitals: DataFrame) -> DataFrame:
         for group in MEASURE_GROUPS
     )
     unpivoted = f"stack({len(MEASURE_GROUPS)}, {', '.join(groups)})"
-    all_missing = " AND ".join(map(raw_text.is_missing, names))
     return raw_hospitals.selectExpr(
         *ARRIVAL, "facility_id", f"{unpivoted} AS (measure_group, {', '.join(names)})"
-    ).where(f"NOT ({all_missing})")
+    ).where(" OR ".join(map(raw_text.is_present, names)))

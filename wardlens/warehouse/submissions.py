@@ -5,16 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.raw_text import cleaned
 from wardlens.operators.lookup import lookup
-from wardlens.schema import DETAIL, RECENCY, Field, Table
+from wardlens.schema import DETAIL, RECENCY, SNAPSHOT_AT, Table
 from wardlens.session import run_together
 from wardlens.sources.folders import materialize
-from wardlens.warehouse.screening import (
-    ACCEPTED,
-    UNKNOWN_FACILITY,
-    screen,
-    with_known_facility,
-)
+from wardlens.warehouse import screening
 from wardlens.warehouse.store import Warehouse
 
 # A submission is what one facility sent for one snapshot.
@@ -23,47 +19,67 @@ SUBMISSION = ("snapshot_at", "facility_id")
 SUBMITTED_DETAIL = Table(
     "readmission_submissions",
     key=("snapshot_at", *DETAIL.key),
-    fields=(Field("snapshot_at", "timestamp_ntz"), *DETAIL.fields),
+    fields=(SNAPSHOT_AT, *DETAIL.fields),
 )
 
 
-def judge_submissions(records: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Per submission of screened records: its faults, and whether it can be accepted."""
-    is_valid = F.col("outcome") == ACCEPTED
+def judge_submissions(raw: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Per submission: its records and their faults, and whether it can be accepted."""
+    is_valid = F.col("is_valid")
     valid_key = F.when(is_valid, F.col("measure_name")), F.when(is_valid, F.col("start_date"))
-    counts = records.groupBy(*SUBMISSION).agg(
-        F.count("*").alias("records"),
-        F.count_if(~is_valid).alias("invalid_records"),
-        (F.count_if(is_valid) - F.count_distinct(*valid_key)).alias("duplicate_records"),
+    counts = (
+        raw.withColumn("is_valid", screening.is_valid(DETAIL))
+        .withColumns(screening.typed_columns(DETAIL.key_fields))
+        .select(*RECENCY, *DETAIL.key, is_valid)
+        .distinct()
+        .groupBy(*SUBMISSION)
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(~is_valid).alias("invalid_records"),
+            (F.count_if(is_valid) - F.count_distinct(*valid_key)).alias("duplicate_records"),
+        )
     )
+    facilities = screening.known_facilities(hospitals)
     faultless = F.col("invalid_records") + F.col("duplicate_records") == 0
-    return with_known_facility(counts, hospitals).withColumn(
+    return facilities.flag(counts, F.col("facility_id"), "known_facility").withColumn(
         "accepted", F.col("known_facility") & faultless
     )
 
 
-def load_submissions(warehouse: Warehouse, raw: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Judge all submissions, then write the accepted ones and quarantine the others whole.
+def _with_refusal(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add to each raw row why its submission is refused, or null if it is accepted.
 
-    Returns each submission's verdict with the number of its rows in the written table.
+    Refusals are the exception, so looking those up rarely needs a shuffle.
     """
-    # Rows with one record_id are copies, so the distinct rows are the records.
-    records = screen(materialize(raw.select(*RECENCY, *DETAIL.columns).distinct()), DETAIL, RECENCY)
-    verdicts = materialize(judge_submissions(records, hospitals))
-
-    # Refusals are the exception, so looking those up rarely needs a shuffle.
     refusal = (
-        F.when(~F.col("known_facility"), UNKNOWN_FACILITY)
+        F.when(~F.col("known_facility"), screening.UNKNOWN_FACILITY)
         .when(F.col("invalid_records") > 0, "its submission has invalid records")
         .otherwise("its submission repeats a key")
     )
-    refusals = verdicts.where(~F.col("accepted")).select(*SUBMISSION, refusal.alias("refusal"))
-    judged = lookup(records, refusals, SUBMISSION).withColumn(
-        "reason", F.coalesce("reason", "refusal")
+    refusals = verdicts.where(~F.col("accepted")).select(
+        "snapshot_at", F.expr("nvl(facility_id, '') AS sender"), refusal.alias("refusal")
+    )
+    # A cleaned id is never empty, so that can stand for a missing one.
+    sent = raw.selectExpr(*RECENCY, *DETAIL.columns, f"nvl({cleaned('facility_id')}, '') AS sender")
+    return lookup(sent, refusals, ["snapshot_at", "sender"]).drop("sender")
+
+
+def load_submissions(warehouse: Warehouse, raw: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Judge all submissions, then write the accepted ones and quarantine the others whole.
+
+    Returns each submission's verdict with the number of its rows in the written table.
+    """
+    verdicts = materialize(judge_submissions(raw, hospitals))
+    judged = _with_refusal(raw, verdicts)
+    # An accepted submission repeats no key, so rows that are equal in it are copies.
+    kept = (
+        judged.where(F.col("refusal").isNull())
+        .withColumns(screening.typed_columns(DETAIL.fields))
+        .select(*SUBMITTED_DETAIL.columns)
+        .distinct()
     )
-    is_refused = F.col("refusal").isNotNull() | F.col("facility_id").isNull()
-    kept = judged.where(~is_refused).select(*SUBMITTED_DETAIL.columns)
-    refused = judged.where(is_refused).select(*RECENCY, "reason", "raw")
+    reason = F.when(screening.is_valid(DETAIL), F.col("refusal")).otherwise(screening.faults(DETAIL))
+    refused = judged.where(F.col("refusal").isNotNull()).withColumn("reason", reason).drop("refusal")
     stored, _ = run_together(
         warehouse.spark,
         partial(warehouse.replace, SUBMITTED_DETAIL, kept),

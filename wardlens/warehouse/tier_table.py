@@ -4,23 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.analyses.tiering import hospital_tiers
-from wardlens.schema import DETAIL, Field, Table
-from wardlens.warehouse.loading import load_table
+from wardlens.schema import DETAIL, TIERED
+from wardlens.warehouse.loading import write_sifted
 from wardlens.warehouse.store import Warehouse
 
-TIER_TABLE = Table(
-    "risk_tiers",
-    key=("facility_id",),
-    fields=(
-        Field("facility_id"),
-        Field("facility_name"),
-        Field("state"),
-        Field("conditions_over_expected", "bigint"),
-        Field("conditions_reported", "bigint"),
-        Field("risk_tier"),
-    ),
-)
-
 
 def tier_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The hospitals whose tier differs between two tier tables, newly tiered ones included."""
@@ -38,14 +25,12 @@ def tier_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def refresh_tiers(
-    warehouse: Warehouse, raw_readmissions: DataFrame, hospitals: DataFrame
-) -> DataFrame:
-    """Merge new rows into the stored detail, bring the tier table in line, and list the changes.
+def refresh_tiers(warehouse: Warehouse, sifted: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Merge sifted rows into the stored detail, bring the tiers in line, and list the changes.
 
     Tiers are recounted from two columns of the merged detail rather than adjusted by differences,
     so a refresh that is repeated, or that stopped between its two writes, comes out right.
     """
-    old = warehouse.read(TIER_TABLE)
-    detail = load_table(warehouse, DETAIL, raw_readmissions, hospitals=hospitals, merge=True)
-    return tier_changes(old, warehouse.replace(TIER_TABLE, hospital_tiers(hospitals, detail)))
+    old = warehouse.read(TIERED)
+    detail = write_sifted(warehouse, DETAIL, sifted, merge=True)
+    return tier_changes(old, warehouse.replace(TIERED, hospital_tiers(hospitals, detail)))
