@@ -6,16 +6,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import NO_BROADCASTS
+from wardlens.session import settings
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    work = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={work}")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.sql.warehouse.dir", str(work / "catalog"))
         # A zone with daylight saving shows that no result depends on the session's.
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -35,3 +41,10 @@ def sample_dir():
 def tiny_dir():
     """The same tables at a tenth of the size."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark):
+    """Run a test twice: as on small tables, and as if every table were too large to broadcast."""
+    with settings(spark, NO_BROADCASTS if request.param == "shuffled" else {}):
+        yield

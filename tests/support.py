@@ -1,15 +1,38 @@
 """Building small tables and comparing results."""
 
+import io
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from wardlens.operators.lookup import BROADCAST_SETTING
 from wardlens.schema import INPUTS
 
+NO_BROADCASTS = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+
+# Made-up text that file formats are apt to damage.
+AWKWARD_TEXTS = (
+    "007",
+    "  padded ",
+    "a,b",
+    'say "hi"',
+    '"',
+    "two\nlines",
+    "carriage\r\nreturn",
+    "lone\rreturn",
+    "back\\slash\\",
+    "#comment",
+    "\ttab",
+    "caf\u00e9",
+    "cafe\u0301",
+    "\U0001f3e5",
+)
+
 ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),
@@ -49,6 +72,18 @@ def tuples(result):
     return [tuple(row) for row in result.collect()]
 
 
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def file_stamps(folder):
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_sql(folder, sql):
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -7,6 +7,7 @@ is null if the record is good, and its text as ``csv_line``.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlens.analyses.tiering import facility_tiers
 from wardlens.functions import raw_text
@@ -98,19 +99,22 @@ def parse_files(spark: SparkSession, path: str) -> DataFrame:
     ``line_no`` rises within each file. It depends on how Spark deals out the files, so store the
     result before relying on it.
     """
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"', multiLine=True)
-    header = reader.csv(path).schema
-    if absent := [name for name in EXPORT.columns if name not in header.names]:
+    reader = spark.read.options(header=True, escape='"', multiLine=True)
+    headed = reader.csv(path)
+    if absent := [name for name in EXPORT.columns if name not in headed.columns]:
         raise ValueError(f"The export at {path} lacks the columns {', '.join(absent)}.")
-    # With fewer columns to read, Spark would not notice a wrong number of fields.
-    whole = csv_record(F.array(*(f"`{name.replace('`', '``')}`" for name in header.names)))
-    broken = F.col("broken_record")
-    records = reader.csv(
-        path, header.add("broken_record", "string"), columnNameOfCorruptRecord="broken_record"
-    ).select(
+    texts = reader.csv(
+        path,
+        StructType([*headed.schema, StructField("broken_record", StringType())]),
+        columnNameOfCorruptRecord="broken_record",
+        # Of several files, one whose header differs must fail rather than be misread.
+        enforceSchema=len(headed.inputFiles()) == 1,
+    )
+    broken, cells = F.col("broken_record"), F.array(*EXPORT.columns)
+    records = texts.select(
         F.monotonically_increasing_id().alias("line_no"),
-        F.coalesce(broken, whole).alias("csv_line"),
-        F.when(broken.isNull(), F.array(*EXPORT.columns)).alias("cells"),
+        F.coalesce(broken, csv_record(cells)).alias("csv_line"),
+        F.when(broken.isNull(), cells).alias("cells"),
     )
     return _parse_cells(records.where(~F.col("cells").eqNullSafe(F.lit(EXPORT.columns))))
 

@@ -1,7 +1,8 @@
 WITH fields AS (
     SELECT line_no,
            [if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
-            FOR field IN regexp_extract_all(csv_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS texts
+            FOR field IN regexp_extract_all(csv_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
+               AS texts
     FROM modeling_csv
     WHERE regexp_full_match(csv_line || ',', '(("([^"]|"")*"|[^",]*),){11}')
 ), cells AS (
@@ -12,7 +13,8 @@ WITH fields AS (
 )
 -- A header drops out with the lines whose values are unreadable.
 SELECT line_no, c[1] AS facility_id, c[2] AS facility_name, c[3] AS state,
-       c[4] AS hospital_ownership, c[5] AS hospital_type, lower(c[6]) = 'true' AS emergency_services,
+       c[4] AS hospital_ownership, c[5] AS hospital_type,
+       lower(c[6]) = 'true' AS emergency_services,
        try_cast(n[7] AS SMALLINT) AS hospital_overall_rating, n[8] AS total_discharges,
        n[9] AS conditions_reported, n[10] AS conditions_over_expected, c[11] AS risk_tier
 FROM cells

@@ -102,8 +102,10 @@ def facet_kpi_totals(dataset: DataFrame, filters: Filters = OPENING_FILTERS) ->
 
 def facet_values(dataset: DataFrame, filters: Filters = OPENING_FILTERS) -> DataFrame:
     """The sorted, numbered options of the pickers. Only the names depend on the filters."""
-    offered = dataset.withColumn("facility_name", F.when(filters.condition(), F.col("facility_name")))
-    options = offered.unpivot([], ["state", "hospital_ownership", "facility_name"], "facet", "value")
+    offered_name = F.when(filters.condition(), F.col("facility_name"))
+    options = dataset.withColumn("facility_name", offered_name).unpivot(
+        [], ["state", "hospital_ownership", "facility_name"], "facet", "value"
+    )
     return with_position(options.dropna().distinct(), [F.asc("value")], within="facet")
 
 

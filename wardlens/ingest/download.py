@@ -32,16 +32,16 @@ _ATTEMPTS = replace(RESPONSES, fields=(*RESPONSES.fields[1:], Field("is_full", "
 
 def _fetch(stretches: DataFrame, source: web.WebSource, paging: Paging, pages: int) -> DataFrame:
     """A response per attempt at the ``pages`` pages from each stretch's ``first_page``."""
-    page_size = paging.page_size
-    waits = [paging.first_backoff_seconds * 2**failures for failures in range(paging.attempts - 1)]
+    page_size, waits = paging.page_size, paging.waits
     schema = to_arrow_schema(StructType.fromDDL(_ATTEMPTS.ddl))
 
     def fetch(batches):
         for batch in batches:
             for stretch in batch.to_pylist():
+                pull_id, dataset_id = stretch["pull_id"], stretch["dataset_id"]
                 start = stretch["first_page"] * page_size
                 offsets = range(start, start + pages * page_size, page_size)
-                for row in source.read_pages(stretch["pull_id"], stretch["dataset_id"], offsets, waits):
+                for row in source.read_pages(pull_id, dataset_id, offsets, waits):
                     yield pa.RecordBatch.from_pylist([row], schema)
 
     return (

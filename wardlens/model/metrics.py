@@ -1,4 +1,4 @@
-"""How good predictions are. The input has ``risk_tier``, ``predicted_tier`` and a ``rows`` count."""
+"""How good predictions are, from counts of ``rows`` by ``risk_tier`` and ``predicted_tier``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ SCORES = ("precision", "recall", "f1_score")
 
 
 def _per_tier(predictions: DataFrame, *by: str) -> DataFrame:
-    """Per tier that is a label or a prediction: its ``hits``, ``support`` and ``predicted`` rows."""
+    """Per tier, be it label or prediction: its ``hits``, ``support`` and ``predicted`` rows."""
     both_roles = """stack(2, risk_tier, if(risk_tier = predicted_tier, rows, 0L), rows, 0L,
                              predicted_tier, 0L, 0L, rows) AS (tier, hits, support, predicted)"""
     return (

@@ -75,7 +75,7 @@ def _share_no(
     dataset: DataFrame, shares: Mapping[str, Sequence[int]], key: str, seed: int
 ) -> Column:
     """Which of its tier's shares, from 0, a complete row falls into; null for other rows."""
-    draw = F.struct(F.xxhash64(F.lit(seed), key).alias("hash"), F.col(key).cast("string").alias("key"))
+    draw = F.expr(f"struct(xxhash64({seed}, {key}) AS hash, string({key}) AS key)")
     first_ranks = {
         tier: [taken + 1 for taken in accumulate(sizes) if taken < sum(sizes)]
         for tier, sizes in shares.items()
@@ -99,7 +99,7 @@ def with_split(
 
 
 def with_fold(dataset: DataFrame, folds: int, key: str = "line_no", seed: int = SEED) -> DataFrame:
-    """Add ``fold``, from 1, or null for an incomplete row. A tier's folds differ by a row at most."""
+    """Add ``fold``, from 1, or null for an incomplete row. Each tier is dealt out evenly."""
     shares = {
         tier: [size // folds + (fold < size % folds) for fold in range(folds)]
         for tier, size in tier_sizes(dataset).items()

@@ -14,10 +14,12 @@ WITH guesses AS (
 )
 SELECT *
 FROM (
-    SELECT tier AS report_row, p AS "precision", r AS recall, f AS f1_score, n AS support FROM scores
+    SELECT tier AS report_row, p AS "precision", r AS recall, f AS f1_score, n AS support
+    FROM scores
     UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), sum(n) FROM scores
     UNION ALL SELECT 'weighted avg', sum(p * n) / sum(n), sum(r * n) / sum(n), sum(f * n) / sum(n),
                      sum(n) FROM scores
-    UNION ALL SELECT 'accuracy', a, a, a, a FROM (SELECT avg((actual = guess)::INT) AS a FROM guesses)
+    UNION ALL SELECT 'accuracy', a, a, a, a
+    FROM (SELECT avg((actual = guess)::INT) AS a FROM guesses)
 )
 WHERE support IS NOT NULL

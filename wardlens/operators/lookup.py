@@ -31,21 +31,23 @@ def fits_broadcast(table: DataFrame) -> bool:
 def salted_left_join(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join by shuffle, splitting the rows of each hot key over all tasks.
 
-    A sketch finds the hot keys, null among them, and only their rows of ``table`` are copied.
-    The salt is a row's input partition: that also splits identical rows, and a rerun task sends
-    each row where it went before.
+    A sketch finds the hot keys, null among them, and their rows of ``table`` go to every task.
+    A hot row goes to the task with its input partition's number: that also splits identical
+    rows, and a rerun sends each row where it went before.
     """
-    salts = shuffle_partitions(rows.sparkSession)
-    fingerprint = F.xxhash64(*key)
-    hot = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = fingerprint.isin(hot)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("salt", own_salt)
-        .join(table.withColumn("salt", every_salt), [*key, "salt"], "left")
-        .drop("salt")
-    )
+    tasks = shuffle_partitions(rows.sparkSession)
+    fingerprint = f"xxhash64({', '.join(key)})"
+    hot = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+    is_hot = F.expr(f"{fingerprint} IN ({', '.join(map(str, hot))})" if hot else "false")
+    usual_task = F.expr(f"int(pmod({fingerprint}, {tasks}))")
+    own_task = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(usual_task)
+    serving = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(usual_task))
+
+    def sent(side: DataFrame, task: Column) -> DataFrame:
+        return side.withColumn("task", task).repartitionById(tasks, "task")
+
+    joined = sent(rows, own_task).join(sent(table, F.explode(serving)), [*key, "task"], "left")
+    return joined.drop("task")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -46,7 +46,8 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType |
     """The rows in any number of Parquet folders, or in none."""
     if paths:
         return spark.read.schema(schema).parquet(*paths)
-    return small_table(spark, [], schema if isinstance(schema, str) else schema.toNullable().toDDL())
+    ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+    return small_table(spark, [], ddl)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -54,7 +54,8 @@ class AppendedRows(Flow):
 
     def result(self) -> DataFrame:
         path = f"{self.folder}/rows"
-        return read_folders(self.spark, [path] if exists(self.spark, path) else [], self.rows.schema)
+        written = [path] if exists(self.spark, path) else []
+        return read_folders(self.spark, written, self.rows.schema)
 
     def _writer(self) -> DataStreamWriter:
         return self.rows.writeStream.format("parquet").option("path", f"{self.folder}/rows")

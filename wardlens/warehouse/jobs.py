@@ -172,6 +172,12 @@ def database_star_sync(
     return sync_star(Database(spark, url), tables, output or scratch_folder(spark))
 
 
+def import_database_star(spark: SparkSession, data_dir: str, url: str) -> DataFrame:
+    """Copy the star from the database at a JDBC ``url`` into the data folder, and count it."""
+    database, warehouse = Database(spark, url), Warehouse(spark, data_dir)
+    return column_fill({t.name: warehouse.replace(t, database.read(t)) for t in STAR})
+
+
 def hospital_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals added, removed or changed between consecutive snapshots."""
     return history.hospital_snapshot_diff(read_table(spark, data_dir, RAW_HOSPITALS))

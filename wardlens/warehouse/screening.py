@@ -72,7 +72,7 @@ def valid_rows(raw: DataFrame, table: Table) -> DataFrame:
 def screen(
     raw: DataFrame, table: Table, facilities: KeySet | None = None, trace: Sequence[str] = ARRIVAL
 ) -> DataFrame:
-    """Give every raw row its outcome. A valid row is orphaned if it is of none of ``facilities``."""
+    """Give every raw row its outcome. A valid row outside ``facilities`` is orphaned."""
     kept = [*trace, *(field.name for field in table.delivered)]
     rows, outcome = raw.selectExpr(*kept), F.when(~is_valid(table), INVALID)
     if facilities is not None:

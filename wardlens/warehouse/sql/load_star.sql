@@ -12,7 +12,8 @@ WITH candidates AS (
            [valid.facility_id, valid.measure_name, valid.start_date::VARCHAR]
     FROM raw_readmissions LEFT JOIN valid_readmissions valid USING (record_id)
     UNION ALL
-    SELECT unnest(['dim_hospital', 'fact_measure_summary', 'fact_readmission_detail']), 0, NULL, NULL
+    SELECT unnest(['dim_hospital', 'fact_measure_summary', 'fact_readmission_detail']),
+           0, NULL, NULL
 ), judged AS (
     SELECT *, CASE WHEN facility_id IS NULL THEN 'invalid'
                    WHEN facility_id IN (SELECT facility_id FROM valid_hospitals) THEN 'kept'

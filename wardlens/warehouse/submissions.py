@@ -78,8 +78,10 @@ def load_submissions(warehouse: Warehouse, raw: DataFrame, hospitals: DataFrame)
         .select(*SUBMITTED_DETAIL.columns)
         .distinct()
     )
-    reason = F.when(screening.is_valid(DETAIL), F.col("refusal")).otherwise(screening.faults(DETAIL))
-    refused = judged.where(F.col("refusal").isNotNull()).withColumn("reason", reason).drop("refusal")
+    own_faults = F.when(~screening.is_valid(DETAIL), screening.faults(DETAIL))
+    refused = judged.where(F.col("refusal").isNotNull()).select(
+        *RECENCY, *DETAIL.columns, F.coalesce(own_faults, "refusal").alias("reason")
+    )
     stored, _ = run_together(
         warehouse.spark,
         partial(warehouse.replace, SUBMITTED_DETAIL, kept),
