@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 from tests.support import NO_BROADCASTS
 from wardlens.session import settings
 
+# Tests run many tiny queries, on which the optimizing compiler never pays off.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={work}")
+        .config("spark.driver.extraJavaOptions", f"{QUICK_JIT} -Dderby.system.home={work}")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(work / "catalog"))
         # A zone with daylight saving shows that no result depends on the session's.

@@ -3,14 +3,18 @@
 import io
 import json
 import urllib.error
+from functools import partial
 from urllib.parse import parse_qs
 
 from tests.rows import pull
 from tests.support import file_stamps, frame, tuples
+from wardlens.analyses.jobs import facility_scorecard
+from wardlens.ingest import jobs
 from wardlens.ingest.download import download
 from wardlens.ingest.paging import Paging, completed_pages, completed_pulls, pull_outcomes
 from wardlens.schema import PULLS
 from wardlens.sources.web import WebSource, http_get
+from wardlens.warehouse.jobs import load_star
 
 FULL, SHORT = (200, "[{}, {}]"), (200, '{"results": [{}]}')
 
@@ -84,3 +88,26 @@ def test_pulls_are_downloaded_in_waves_and_never_twice(spark, tmp_path):
     written = file_stamps(tmp_path)
     assert download(*arguments).count() == log.count()
     assert file_stamps(tmp_path) == written
+
+
+def test_a_download_feeds_the_warehouse_through_one_folder(spark, tmp_path, monkeypatch):
+    named = {"facility_id": "007", "facility_name": "Alder"}
+    ratio = named | {"measure_name": "HEART", "start_date": "07/01/2021"}
+    served = {
+        "h-1": [named | {"safety_count_worse": 1}, named | {"safety_count_worse": 2}],
+        "r-1": [ratio | {"excess_readmission_ratio": 1.25}],
+    }
+
+    def transport(url, _timeout):
+        return 200, json.dumps(served[url.split("?")[0]])
+
+    monkeypatch.setattr(jobs, "WebSource", partial(WebSource, transport=transport, pause_seconds=0))
+    folder = str(tmp_path)
+    datasets = ["hospitals=h-1", "readmissions=r-1"]
+    outcomes = jobs.download_snapshots(spark, folder, "{dataset_id}", datasets)
+    assert len({row["snapshot_name"].partition("_")[2] for row in outcomes.collect()}) == 1
+
+    jobs.unpack_raw_tables(spark, folder, folder)
+    load_star(spark, folder, folder)
+    scorecard = facility_scorecard(spark, folder)
+    assert tuples(scorecard.select("worse_safety", "worst_ratio")) == [(2, 1.25)]

@@ -62,7 +62,7 @@ def test_positions_run_on_across_slices(spark):
     plain = F.row_number().over(Window.partitionBy("kind").orderBy(*order))
     with settings(spark, KEEP_PARTITIONS):
         numbered = dicts(with_position(rows, order, within="kind"))
-    assert_same_rows(numbered, dicts(rows.withColumn("position", plain)))
+    assert numbered == dicts(rows.withColumn("position", plain).orderBy("kind", "position"))
 
 
 def test_the_previous_row_is_found_across_slices_and_gaps(spark):

@@ -1,6 +1,7 @@
 """Run any job from the command line: ``wardlens JOB DATA_DIR [--output FOLDER] ...``.
 
-A job's options are the keyword parameters of its function.
+A job's options are the further parameters of its function. Those that may be None are None
+unless they are given.
 """
 
 import argparse
@@ -18,12 +19,12 @@ _OPTION_TYPES = {int: {"type": int}, Sequence[str]: {"nargs": "*"}}
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="the folder with the input tables")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        is_required = parameter.default is parameter.empty
+        default = None if parameter.annotation == str | None else parameter.default
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            required=is_required,
-            default=parameter.default,
-            help=None if is_required else "default: %(default)s",
+            required=default is parameter.empty,
+            default=default,
+            help=None if default in (parameter.empty, None, ()) else "default: %(default)s",
             **_OPTION_TYPES.get(parameter.annotation, {}),
         )
     command.add_argument("--save", metavar="FOLDER", help="publish the whole result as Parquet")

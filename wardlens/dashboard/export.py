@@ -5,7 +5,7 @@ files or from a table of lines: each record gets a ``line_no``, typed columns, a
 is null if the record is good, and its text as ``csv_line``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -62,12 +62,11 @@ def _value(field: Field) -> str:
     return field.name if field.type == "string" else raw_text.typed(field.name, field.type)
 
 
-def _parse_cells(records: DataFrame) -> DataFrame:
-    """Parse records from their ``cells``, which are null where a record could not be split."""
-    null_cells = ", ".join(f"'{cell}'" for cell in NULL_CELLS)
-    texts = (
-        f"if(cells[{index}] IN ({null_cells}), NULL, cells[{index}]) AS {name}"
-        for index, name in enumerate(EXPORT.columns)
+def _parse_cells(records: DataFrame, cells: Column) -> DataFrame:
+    """Parse records from their cells, which are null where a record could not be split."""
+    values = F.transform(cells, lambda cell: F.when(~cell.isin(*NULL_CELLS), cell))
+    texts = with_column_once(records, "cells", values).selectExpr(
+        "*", *(f"cells[{index}] AS {name}" for index, name in enumerate(EXPORT.columns))
     )
     unreadable = " ".join(
         rf"WHEN {f.name} NOT RLIKE r'\A(?:{_SPELLINGS[f.type]})\z' THEN '{f.name} is unreadable'"
@@ -75,7 +74,7 @@ def _parse_cells(records: DataFrame) -> DataFrame:
         if f.type != "string"
     )
     malformed = "WHEN cells IS NULL THEN 'the quoting or the number of fields is wrong'"
-    return records.selectExpr("line_no", "csv_line", "cells", *texts).selectExpr(
+    return texts.selectExpr(
         "line_no",
         *(f"{_value(field)} AS {field.name}" for field in EXPORT.fields),
         f"CASE {malformed} {unreadable} END AS problem",
@@ -89,8 +88,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     This works row by row, so ``lines`` may be a stream.
     """
     line = F.col("csv_line")
-    records = lines.where(~line.isin("", HEADER))
-    return _parse_cells(with_column_once(records, "cells", csv_cells(line, len(EXPORT.fields))))
+    return _parse_cells(lines.where(~line.isin("", HEADER)), csv_cells(line, len(EXPORT.fields)))
 
 
 def parse_files(spark: SparkSession, path: str) -> DataFrame:
@@ -116,7 +114,8 @@ def parse_files(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(broken, csv_record(cells)).alias("csv_line"),
         F.when(broken.isNull(), cells).alias("cells"),
     )
-    return _parse_cells(records.where(~F.col("cells").eqNullSafe(F.lit(EXPORT.columns))))
+    is_header = F.col("cells").eqNullSafe(F.lit(EXPORT.columns))
+    return _parse_cells(records.where(~is_header), F.col("cells"))
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:

@@ -6,20 +6,23 @@ published before the next is planned: a lost task repeats only its own requests,
 the last wave, and reading the log never asks the source again.
 """
 
+from collections.abc import Mapping
 from dataclasses import replace
+from datetime import UTC, datetime
 from itertools import count
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlens.ingest.paging import STANDARD_PAGING, Paging, is_placeholder
-from wardlens.schema import RESPONSES, Field
+from wardlens.operators.bounded import small_table
+from wardlens.schema import PULLS, RESPONSES, Field
 from wardlens.sources import web
-from wardlens.sources.folders import materialize
+from wardlens.sources.folders import SMALL_ROW_GROUPS, materialize
 from wardlens.sources.published import current_version, is_published, write_version
 
 # Tasks get this small module along with their work, so executors need not have the package.
@@ -30,6 +33,17 @@ PAGES_PER_STRETCH = 200
 _ATTEMPTS = replace(RESPONSES, fields=(*RESPONSES.fields[1:], Field("is_full", "boolean")))
 
 
+def new_pulls(spark: SparkSession, dataset_ids: Mapping[str, str]) -> DataFrame:
+    """A pull for each dataset name and id, all stamped with the present time in UTC."""
+    now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+    rows = [
+        {"dataset_name": name, "dataset_id": dataset_id, "started_at": now}
+        for name, dataset_id in dataset_ids.items()
+    ]
+    pull_id = F.shiftrightunsigned(F.xxhash64("dataset_name", "started_at"), 1)
+    return small_table(spark, rows, PULLS.ddl).withColumn("pull_id", pull_id)
+
+
 def _fetch(stretches: DataFrame, source: web.WebSource, paging: Paging, pages: int) -> DataFrame:
     """A response per attempt at the ``pages`` pages from each stretch's ``first_page``."""
     page_size, waits = paging.page_size, paging.waits
@@ -71,7 +85,8 @@ def download(
         if not is_published(spark, wave):
             starts = F.lit(list(range(first_page, first_page + pages, pages_per_stretch)))
             stretches = open_pulls.withColumn("first_page", F.explode(starts))
-            write_version(_fetch(stretches, source, paging, pages_per_stretch), wave)
+            fetched = _fetch(stretches, source, paging, pages_per_stretch)
+            write_version(fetched, wave, **SMALL_ROW_GROUPS)
         waves.append(current_version(spark, wave))
 
         # A pull stays open if every page that it was given came back full.

@@ -1,24 +1,36 @@
 """Ingestion as jobs over the pulls and logged responses of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.ingest import audits, pages, paging, records
-from wardlens.ingest.download import download
+from wardlens.ingest import audits, pages, paging, raw_tables, records
+from wardlens.ingest.download import download, new_pulls
 from wardlens.ingest.snapshots import SnapshotStore
-from wardlens.schema import PULLS
-from wardlens.sources.folders import materialize, scratch_folder
+from wardlens.schema import PULLS, RESPONSES
+from wardlens.sources.folders import SMALL_ROW_GROUPS, materialize, scratch_folder
 from wardlens.sources.inputs import read_download_log, read_table
+from wardlens.sources.published import write_version
 from wardlens.sources.web import WebSource
 
 
 def download_snapshots(
-    spark: SparkSession, data_dir: str, output: str, url: str, connections: int = 1
+    spark: SparkSession, data_dir: str, url: str, datasets: Sequence[str] = (), connections: int = 1
 ) -> DataFrame:
-    """Fetch the pulls from a web source at ``url`` and save them as JSON and CSV snapshots."""
+    """Download datasets from a web source into the data folder, and save them as snapshots.
+
+    ``url`` has ``{dataset_id}`` where the id belongs, and ``datasets`` are written NAME=ID.
+    Without any, the folder's own pulls are fetched, going on from where they stopped.
+    """
+    if datasets:
+        dataset_ids = dict(dataset.split("=", 1) for dataset in datasets)
+        write_version(new_pulls(spark, dataset_ids), f"{data_dir}/{PULLS.name}")
     pulls = read_table(spark, data_dir, PULLS)
-    responses = download(pulls, WebSource(url, connections), f"{output}/responses")
-    return SnapshotStore(spark, f"{output}/snapshots").ingest(pulls, responses)
+    fingerprint = pulls.selectExpr("hex(bit_xor(xxhash64(*)))").first()[0]
+    log = download(pulls, WebSource(url, connections), f"{data_dir}/downloads/{fingerprint}")
+    write_version(log, f"{data_dir}/{RESPONSES.name}", **SMALL_ROW_GROUPS)
+    return SnapshotStore(spark, f"{data_dir}/snapshots").ingest(pulls, log)
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,13 +68,13 @@ def resume_ingest(
     pulls, responses = read_download_log(spark, data_dir)
     completed = materialize(paging.completed_pages(pulls, responses))
     in_time = F.col("started_at") < F.lit(stop_at).cast("timestamp_ntz")
-    SnapshotStore(spark, folder).save(completed.where(in_time), responses)
+    SnapshotStore(spark, folder, run_no=1).save(completed.where(in_time), responses)
 
     waiting = completed.where(~in_time & (F.col("records") > 0))
     next_page = waiting.orderBy("started_at", "pull_id", "page_no").limit(1)
     SnapshotStore(spark, folder, formats=["json"]).write_files(next_page, responses)
 
-    restarted = SnapshotStore(spark, folder)
+    restarted = SnapshotStore(spark, folder, run_no=2)
     restarted.save(completed, responses)
     return audits.record_counts(restarted)
 
@@ -87,6 +99,13 @@ def widen_records(spark: SparkSession, data_dir: str, dataset_name: str | None =
     return records.widen_records(paging.completed_pages(pulls, responses), responses)
 
 
+def unpack_raw_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn the downloaded pages into the two raw tables that the loads and checks read."""
+    pulls, responses = read_download_log(spark, data_dir)
+    completed = paging.completed_pages(pulls, responses)
+    return raw_tables.publish_raw_tables(completed, responses, output or scratch_folder(spark))
+
+
 def unwrap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell usable pages from broken bodies, and count each page's records and keys."""
     _, responses = read_download_log(spark, data_dir)

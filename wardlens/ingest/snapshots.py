@@ -81,7 +81,10 @@ def _dealt_into_files(pages: DataFrame, pages_per_file: int) -> DataFrame:
 
 
 class SnapshotStore:
-    """The snapshots in one output folder. Every run on a folder must use the same formats."""
+    """The snapshots in one output folder. Every run on a folder must use the same formats.
+
+    ``run_no`` is recorded with each new snapshot. By default it counts the runs that saved any.
+    """
 
     def __init__(
         self,
@@ -89,11 +92,13 @@ class SnapshotStore:
         folder: str,
         formats: Sequence[str] = FORMATS,
         pages_per_file: int = PAGES_PER_FILE,
+        run_no: int | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.formats = formats
         self.pages_per_file = pages_per_file
+        self.run_no = run_no
 
     def ingest(
         self, pulls: DataFrame, responses: DataFrame, paging: Paging = STANDARD_PAGING
@@ -177,7 +182,7 @@ class SnapshotStore:
                 snapshot_name().alias("snapshot_name"),
                 "records",
                 F.size("keys").alias("width"),
-                F.lit(len(self._finished_batches()) + 1).alias("finished_in_run"),
+                F.lit(self.run_no or len(self._finished_batches()) + 1).alias("finished_in_run"),
             )
         )
         if not entries.isEmpty():

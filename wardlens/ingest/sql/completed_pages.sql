@@ -1,7 +1,7 @@
 -- uses: response_pages
 -- Read each pull page by page, as a client would, and keep the pulls that reach a short page.
 WITH RECURSIVE answers AS (
-    SELECT pull_id, page_offset, records
+    SELECT pull_id, page_offset, fetched_at, records
     FROM response_pages
     WHERE http_status < 400 AND attempt BETWEEN 1 AND 4 AND shape NOT IN ('no_body', 'invalid')
     QUALIFY row_number() OVER (PARTITION BY pull_id, page_offset ORDER BY attempt, response_id) = 1

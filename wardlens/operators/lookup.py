@@ -57,7 +57,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     return salted_left_join(rows, table, key)
 
 
-def without_match(groups: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def _without_match(groups: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows of an aggregate whose key the table lacks.
 
     Spark would push an anti join below the aggregate, where a hot key still has all its rows.
@@ -84,7 +84,7 @@ class KeySet:
             listed = F.broadcast(self._keys.withColumn("listed", F.lit(True)))
             answered, is_key = asking.join(listed, "sought", "left"), is_listed
         else:
-            strangers = without_match(asking.select("sought").distinct(), self._keys, "sought")
+            strangers = _without_match(asking.select("sought").distinct(), self._keys, "sought")
             listed = materialize(strangers).withColumn("listed", F.lit(True))
             answered = lookup(asking, listed, ["sought"])
             is_key = ~is_listed & F.col("sought").isNotNull()

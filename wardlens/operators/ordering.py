@@ -9,18 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.sources.folders import materialize
+from wardlens.sources.folders import materialize_in_order
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], within: str | None = None) -> DataFrame:
-    """Add ``position``: each row's place, from 1, in an order that has no ties.
+    """Sort rows in an order that has no ties, and add each one's ``position``, from 1.
 
     ``within`` restarts the count for each value of a column. It must have a handful of non-null
     values, as one count per value and sorted slice is broadcast.
     """
     group = F.col(within) if within else F.lit("")
     # Range bounds come from a sample, so the slices are stored before they are counted.
-    sliced = materialize(
+    sliced = materialize_in_order(
         rows.withColumn("group", group)
         .orderBy("group", *order)
         .withColumns({"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions import raw_text
-from wardlens.operators.lookup import without_match
+from wardlens.operators.lookup import KeySet
 from wardlens.schema import (
     DETAIL,
     HOSPITALS,
@@ -133,18 +133,17 @@ def check_orphan_facts(
     """The facilities with raw readmission rows but no hospital row, and whether one has arrived."""
     facility = f"{raw_text.cleaned('facility_id')} AS facility_id"
     arrived = raw_hospitals.selectExpr(facility, "true AS hospital_arrived").distinct()
-    senders = (
-        raw_readmissions.selectExpr(facility, "record_id", "snapshot_at")
-        .dropna()
+    rows = raw_readmissions.selectExpr(facility, "record_id", "snapshot_at").dropna()
+    return (
+        KeySet(hospitals, "facility_id")
+        .flag(rows, F.col("facility_id"), "is_known")
+        .where("NOT is_known")
         .groupBy("facility_id")
         .agg(
             F.count_distinct("record_id").alias("records"),
             F.min("snapshot_at").alias("first_snapshot_at"),
             F.max("snapshot_at").alias("last_snapshot_at"),
         )
-    )
-    return (
-        without_match(senders, hospitals, "facility_id")
         .join(arrived, "facility_id", "left")
         .fillna(False, ["hospital_arrived"])
     )

@@ -3,7 +3,7 @@
 Loading, quality checks and database DDL are all derived from these declarations.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,10 @@ class Table:
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def only(self, *columns: str) -> "Table":
+        """The table narrowed to those of the columns that it has."""
+        return replace(self, fields=tuple(field for field in self.fields if field.name in columns))
+
 
 LOADED_AT = Field("loaded_at", "timestamp_ntz")
 

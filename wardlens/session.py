@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Settings = Mapping[str, str | int | bool]
+
 # No result depends on these; they keep large runs fast and within memory.
 RECOMMENDED_SETTINGS = {
     # Split the hot partitions of a join even where that costs a further shuffle.
@@ -17,18 +19,21 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def unless_configured(spark: SparkSession, values: Settings) -> Settings:
+    """The settings among ``values`` that neither the cluster nor the session has made itself."""
+    return {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
+
+
 def build_session(name: str = "wardlens") -> SparkSession:
-    """A session with the recommended settings, except those that the cluster sets itself."""
+    """A session with the recommended settings, except those that the cluster makes itself."""
     spark = SparkSession.builder.appName(name).getOrCreate()
-    cluster = spark.sparkContext.getConf()
-    for setting, value in RECOMMENDED_SETTINGS.items():
-        if not cluster.contains(setting):
-            spark.conf.set(setting, value)
+    for setting, value in unless_configured(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(setting, value)
     return spark
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+def settings(spark: SparkSession, values: Settings) -> Iterator[None]:
     """Change session settings for the length of a block."""
     before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():

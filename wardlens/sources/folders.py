@@ -12,9 +12,14 @@ from wardlens.operators.bounded import small_table
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# Readers unpack thousands of rows of a row group at once, which page bodies would not survive.
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
+
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -82,3 +87,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_in_order(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a checkpoint, which keeps the partitions and their order."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_scratch_root(spark))
+    return rows.checkpoint()

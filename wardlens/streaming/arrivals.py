@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.schema import Table
-from wardlens.sources.folders import is_file
+from wardlens.sources.folders import SMALL_ROW_GROUPS, is_file
 from wardlens.sources.inputs import table_path
 from wardlens.sources.published import current_version, is_published, write_version
 
@@ -13,7 +13,8 @@ from wardlens.sources.published import current_version, is_published, write_vers
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-_LANDED_FILES_PER_BATCH = 4
+# A single file is cut into at least this many, so that each batch has several tasks.
+_LANDED_FILES = 4 * BACKLOG_BATCHES
 _MAX_ROWS_PER_LANDED_FILE = 100_000
 
 
@@ -36,7 +37,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, output: str)
         landing = f"{output}/landing"
         if not is_published(spark, landing):
             rows = spark.read.schema(table.ddl).parquet(path)
-            per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * _LANDED_FILES_PER_BATCH))
-            write_version(rows, landing, maxRecordsPerFile=min(per_file, _MAX_ROWS_PER_LANDED_FILE))
+            per_file = min(math.ceil(rows.count() / _LANDED_FILES), _MAX_ROWS_PER_LANDED_FILE)
+            write_version(rows, landing, maxRecordsPerFile=per_file, **SMALL_ROW_GROUPS)
         path = current_version(spark, landing)
     return follow_folder(spark, path, table)

@@ -9,6 +9,7 @@ from wardlens.ingest.pages import landed_records
 from wardlens.model.classifier import TierModel
 from wardlens.model.training import MODEL_FOLDER, train_final
 from wardlens.schema import (
+    ARRIVAL,
     DATASET,
     EXPORT_LINES,
     HOSPITALS,
@@ -44,7 +45,7 @@ def stream_hospital_upsert(
 ) -> DataFrame:
     """Keep a current hospital table as raw rows arrive, whatever their order."""
     folder = output or scratch_folder(spark)
-    raw = stream_table(spark, data_dir, RAW_HOSPITALS, folder)
+    raw = stream_table(spark, data_dir, RAW_HOSPITALS.only(*ARRIVAL, *HOSPITALS.columns), folder)
     return feeds.CurrentHospitals(raw, folder).catch_up()
 
 

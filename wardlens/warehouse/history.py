@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.tiers import STANDARD_RULE, TierRule
 from wardlens.operators.lookup import lookup
+from wardlens.operators.ordering import with_position
 from wardlens.schema import DETAIL, HOSPITALS, RATIO, Table
 from wardlens.sources.folders import materialize
 from wardlens.warehouse.screening import valid_rows
@@ -24,53 +25,37 @@ def _per_snapshot(raw: DataFrame, table: Table, *values: str) -> DataFrame:
 
 
 def _calendar(raw: DataFrame) -> DataFrame:
-    """A row per snapshot, with the stamps of the snapshots before and after it."""
-    in_time = Window.orderBy("snapshot_at")
-    return (
-        raw.select("snapshot_at")
-        .distinct()
-        .withColumn("snapshot_before", F.lag("snapshot_at").over(in_time))
-        .withColumn("snapshot_after", F.lead("snapshot_at").over(in_time))
-    )
+    """A stored row per snapshot: its ``position`` in time, from 1, and the next one's stamp."""
+    numbered = with_position(raw.select("snapshot_at").distinct(), [F.asc("snapshot_at")])
+    following = numbered.selectExpr("position - 1 AS position", "snapshot_at AS next_snapshot_at")
+    return materialize(numbered.join(following, "position", "left"))
 
 
 def hospital_snapshot_diff(raw_hospitals: DataFrame) -> DataFrame:
     """The hospitals added, removed or changed in each snapshot, with the changed columns."""
     compared = sorted(HOSPITALS.values)
     by_snapshot = Window.partitionBy("facility_id").orderBy("snapshot_at")
-    sightings = (
-        _per_snapshot(raw_hospitals, HOSPITALS, *compared)
-        .select("facility_id", "snapshot_at", F.struct(*compared).alias("new"))
-        .withColumns(
-            {
-                "old": F.lag("new").over(by_snapshot),
-                "seen_before": F.lag("snapshot_at").over(by_snapshot),
-                "seen_after": F.lead("snapshot_at").over(by_snapshot),
-            }
-        )
+    dated = lookup(raw_hospitals, _calendar(raw_hospitals), ["snapshot_at"])
+    values, position = F.struct(*compared), F.col("position")
+    sightings = _per_snapshot(dated, HOSPITALS, *compared, "position", "next_snapshot_at").select(
+        "*",
+        F.lag(values).over(by_snapshot).alias("old"),
+        F.lag(position, default=0).over(by_snapshot).alias("last_seen"),
+        F.lead(position).over(by_snapshot).alias("next_seen"),
     )
-    differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in compared)
-    stayed = F.col("seen_before") == F.col("snapshot_before")
-    changed_columns = F.when(stayed, F.expr(f"nullif(concat_ws(',', {differing}), '')"))
-
+    differing = ", ".join(f"if(old.{name} <=> {name}, NULL, '{name}')" for name in compared)
     # A sighting tells of its own snapshot, and of a removal if the next snapshot lacks the row.
-    arrival = F.struct(
-        "snapshot_at",
-        F.when(~F.col("seen_before").eqNullSafe(F.col("snapshot_before")), "added")
-        .when(F.col("changed_columns").isNotNull(), "changed")
-        .alias("change"),
-        "changed_columns",
-    )
-    departure = F.struct(
-        F.col("snapshot_after").alias("snapshot_at"),
-        F.when(~F.col("seen_after").eqNullSafe(F.col("snapshot_after")), "removed").alias("change"),
-        F.lit(None).cast("string").alias("changed_columns"),
-    )
+    events = """stack(3,
+        snapshot_at, 'added', NULL, last_seen < position - 1,
+        snapshot_at, 'changed', differences,
+            position > 1 AND last_seen = position - 1 AND differences != '',
+        next_snapshot_at, 'removed', NULL,
+            next_snapshot_at IS NOT NULL AND NOT next_seen <=> position + 1
+    ) AS (snapshot_at, change, changed_columns, happened)"""
     return (
-        lookup(sightings, materialize(_calendar(raw_hospitals)), ["snapshot_at"])
-        .withColumn("changed_columns", changed_columns)
-        .select("facility_id", F.inline(F.array(arrival, departure)))
-        .where(F.col("change").isNotNull())
+        sightings.withColumn("differences", F.expr(f"concat_ws(',', {differing})"))
+        .selectExpr("facility_id", events)
+        .where("happened")
         .select("snapshot_at", "facility_id", "change", "changed_columns")
     )
 

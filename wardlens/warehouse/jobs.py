@@ -3,8 +3,8 @@
 An upsert into a location that lacks the table starts from a copy of the data folder's.
 """
 
-import uuid
 from functools import partial
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +34,7 @@ from wardlens.warehouse.sync import sync_star
 from wardlens.warehouse.tier_table import refresh_tiers
 
 # The jobs that return hospital rows stamp this time by default, so that their results repeat.
-# Pass ``loaded_at=None`` for the current time.
+# ``loaded_at=None``, which is also what the command line passes, stamps the current time.
 FIXED_LOAD_TIME = "2027-01-01 00:00:00"
 
 
@@ -161,15 +161,14 @@ def database_star_sync(
 ) -> DataFrame:
     """Write the warehouse's tables into a relational database and verify them by reading back.
 
-    Without a JDBC ``url`` this is a trial against an in-memory Derby database. Only its own
-    process sees that one, so on a cluster the ``url`` is required.
+    Without a JDBC ``url``, an embedded Derby database is kept in ``output``. Only one process can
+    open that, so on a cluster the ``url`` is required.
     """
-    if url is None:
-        if not runs_in_one_process(spark):
-            raise ValueError("Give the JDBC url of a database that the executors can reach.")
-        url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    tables = {table: read_table(spark, data_dir, table) for table in STAR}
-    return sync_star(Database(spark, url), tables, output or scratch_folder(spark))
+    if url is None and not runs_in_one_process(spark):
+        raise ValueError("Give the JDBC url of a database that the executors can reach.")
+    folder = output or scratch_folder(spark)
+    database = Database(spark, url or f"jdbc:derby:{urlparse(folder).path}/database;create=true")
+    return sync_star(database, {t: read_table(spark, data_dir, t) for t in STAR}, folder)
 
 
 def import_database_star(spark: SparkSession, data_dir: str, url: str) -> DataFrame:
