@@ -17,10 +17,13 @@ QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[8]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"{QUICK_JIT} -Dderby.system.home={work}")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.cache.maxEntries", "500")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(work / "catalog"))
         # A zone with daylight saving shows that no result depends on the session's.

@@ -168,7 +168,7 @@ def test_the_what_if_raises_ratings_below_five(spark, sample_dir, rows, final):
 
 
 def test_cross_validation_fits_each_fold_without_it(spark, sample_dir, rows):
-    dealt = [row for row in dicts(with_fold(frame(spark, DATASET, rows.values()), 4)) if row["fold"]]
+    dealt = dicts(with_fold(frame(spark, DATASET, rows.values()), 4).where("fold IS NOT NULL"))
     for tier in {row["risk_tier"] for row in dealt}:
         sizes = Counter(row["fold"] for row in dealt if row["risk_tier"] == tier)
         assert max(sizes.values()) - min(sizes[fold] for fold in range(1, 5)) <= 1

@@ -1,5 +1,7 @@
 """The skew-proof operators give what their plain forms would, and do spread a hot key."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import NO_BROADCASTS, assert_same_rows, dicts, plan_of, tuples
 from wardlens.functions.numbers import percent_label, rounded_quotient
 from wardlens.operators.bounded import collect_bounded
-from wardlens.operators.keyed import merge, newest_per_key
+from wardlens.operators.keyed import merge, newest_per_key, thin_out_copies
 from wardlens.operators.lookup import BROADCAST_SETTING, KeySet, lookup
 from wardlens.operators.ordering import with_position, with_previous
 from wardlens.session import run_together, settings
@@ -80,6 +82,12 @@ def test_the_newest_row_is_taken_whole_with_its_nulls(spark):
     assert sorted(tuples(newest)) == [("a", 2, 1, None), ("b", 1, 1, "only")]
 
 
+def test_thinning_leaves_a_copy_per_batch_and_every_other_row(spark):
+    rows = spark.range(9_000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS record_id")
+    kept = Counter(record_id for (record_id,) in tuples(thin_out_copies(rows, "record_id")))
+    assert kept == {0: 3} | {record_id: 1 for record_id in range(9_000) if record_id % 3}
+
+
 def test_merge_replaces_only_rows_that_differ(spark):
     stored = spark.sql("VALUES (1, NULL, 'then'), (2, 'x', 'then'), (3, 'x', 'then')")
     incoming = spark.sql("VALUES (1, NULL, 'now'), (2, NULL, 'now'), (4, 'x', 'now')")

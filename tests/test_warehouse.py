@@ -128,6 +128,18 @@ def test_an_upsert_stamps_only_what_it_changes_and_a_repeat_changes_nothing(spar
     assert upsert(JULY) == [(*row[:3], "unchanged") for row in first]
 
 
+def test_facts_of_a_hospital_that_was_just_merged_in_are_no_orphans(spark, tmp_path):
+    delivery = {
+        RAW_HOSPITALS: [raw_hospital("new")],
+        RAW_READMISSIONS: [raw_readmission("new", "HEART", "1.2")],
+    }
+    folder, output = data_folder(tmp_path, delivery), f"{tmp_path}/warehouse"
+    Warehouse(spark, output).create()
+    jobs.upsert_dim_hospital(spark, folder, output)
+    merged = jobs.upsert_readmission_detail(spark, folder, output)
+    assert tuples(merged.select("facility_id", "action")) == [("new", "inserted")]
+
+
 def test_a_tier_refresh_reports_a_change_once(spark, tmp_path):
     raw = [raw_readmission("01", measure, "1.2") for measure in ("HEART", "LUNG")]
     folder = data_folder(tmp_path, {HOSPITALS: [hospital("01")], DETAIL: [], RAW_READMISSIONS: raw})

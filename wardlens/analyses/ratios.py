@@ -16,7 +16,7 @@ from wardlens.functions.numbers import (
 )
 from wardlens.functions.tiers import STANDARD_RULE, TierRule
 from wardlens.schema import DETAIL, RATIO
-from wardlens.session import shuffle_partitions
+from wardlens.session import task_count
 
 PERIOD = ("measure_name", "start_date")
 
@@ -115,7 +115,7 @@ def condition_peer_ranks(detail: DataFrame) -> DataFrame:
     from a histogram of ratios, which the four decimal places keep short, and are joined back.
     A bar of the histogram is copied once for each salt among its rows, which splits tall bars.
     """
-    salts = shuffle_partitions(detail.sparkSession)
+    salts = task_count(detail.sparkSession)
     # Wrapping the state lets the rows without one join like those of any other.
     rows = with_ratio(detail).select(
         *DETAIL.key,

@@ -30,7 +30,7 @@ from wardlens.ingest.paging import (
 )
 from wardlens.operators.bounded import small_table
 from wardlens.operators.lookup import KeySet
-from wardlens.session import settings, shuffle_partitions
+from wardlens.session import settings, task_count
 from wardlens.sources.folders import children, materialize, read_folders
 from wardlens.sources.published import current_version, is_published, write_version
 
@@ -72,7 +72,7 @@ def _dealt_into_files(pages: DataFrame, pages_per_file: int) -> DataFrame:
     A task writes one file per snapshot and names it by its own number, so a snapshot's files
     sort in source order.
     """
-    tasks = shuffle_partitions(pages.sparkSession)
+    tasks = task_count(pages.sparkSession)
     per_file = f"greatest({pages_per_file}, ceil(pull_pages / {tasks}))"
     first_task = f"pmod(hash(pull_id), {tasks} - (pull_pages - 1) div {per_file})"
     task = F.expr(f"int({first_task} + page_no div {per_file})")

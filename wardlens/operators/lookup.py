@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.session import shuffle_partitions
+from wardlens.session import task_count
 from wardlens.sources.folders import materialize
 
 # The session setting for the largest table, in measured bytes, that a lookup may broadcast.
@@ -35,7 +35,7 @@ def salted_left_join(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> D
     A hot row goes to the task with its input partition's number: that also splits identical
     rows, and a rerun sends each row where it went before.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks = task_count(rows.sparkSession)
     fingerprint = f"xxhash64({', '.join(key)})"
     hot = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = F.expr(f"{fingerprint} IN ({', '.join(map(str, hot))})" if hot else "false")

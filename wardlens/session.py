@@ -1,5 +1,6 @@
 """Spark session settings, and running independent Spark jobs side by side."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Settings = Mapping[str, str | int | bool]
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these; they keep large runs fast and within memory.
 RECOMMENDED_SETTINGS = {
     # Split the hot partitions of a join even where that costs a further shuffle.
@@ -48,9 +51,19 @@ def settings(spark: SparkSession, values: Settings) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many ways the cluster is set to split a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many ways to split work whose partitions Spark cannot merge at run time.
+
+    That is the session's shuffle partitions, but in a single process no more than its cores.
+    """
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if runs_in_one_process(spark):
+        return min(partitions, spark.sparkContext.defaultParallelism)
+    return partitions
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -55,10 +55,6 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType |
     return small_table(spark, [], ddl)
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()

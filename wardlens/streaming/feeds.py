@@ -13,6 +13,7 @@ from wardlens.functions.numbers import mean_ratio
 from wardlens.functions.tiers import HIGH, STANDARD_RULE
 from wardlens.ingest.audits import fetch_health
 from wardlens.model.classifier import TierModel, probability_of
+from wardlens.operators.keyed import thin_out_copies
 from wardlens.operators.lookup import fits_broadcast
 from wardlens.schema import DETAIL, HOSPITALS, RATIO, RECENCY, RECENCY_FIELDS, TIERED, Field
 from wardlens.session import run_together
@@ -141,9 +142,9 @@ class ArrivalQuality(BatchFlow):
 
 def condition_risk(raw_readmissions: DataFrame) -> DataFrame:
     """Records, records over and mean ratio per snapshot and condition; redeliveries count once."""
+    rows = with_ratio(screening.valid_rows(raw_readmissions, DETAIL))
     return (
-        with_ratio(screening.valid_rows(raw_readmissions, DETAIL))
-        .select("record_id", "snapshot_at", "measure_name", RATIO)
+        thin_out_copies(rows.select(*RECENCY, "measure_name", RATIO), "record_id")
         .dropDuplicates(["record_id"])
         .groupBy("snapshot_at", "measure_name")
         .agg(

@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlens.session import settings, unless_configured
+from wardlens.session import SHUFFLE_PARTITIONS, settings, task_count, unless_configured
 from wardlens.sources.folders import exists, read_folders
 from wardlens.sources.published import finished_versions, write_version
 
@@ -65,7 +65,9 @@ class RunningTotals(Flow):
     """Publish a streaming aggregate after each batch. Spark's state store holds the totals."""
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        with settings(self.spark, unless_configured(self.spark, _STATE_ON_DISK)):
+        # A stream takes its kind and number of state stores from the session when it first starts.
+        stores = unless_configured(self.spark, _STATE_ON_DISK)
+        with settings(self.spark, {**stores, SHUFFLE_PARTITIONS: task_count(self.spark)}):
             return super().start(**trigger)
 
     def result(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """Warehouse loads as jobs. ``output`` is the warehouse location; it defaults to scratch space.
 
-An upsert into a location that lacks the table starts from a copy of the data folder's.
+Where the warehouse lacks a table that a load builds on, the data folder's table stands in for it.
 """
 
 from functools import partial
@@ -20,9 +20,9 @@ from wardlens.schema import (
     TIERED,
     Table,
 )
-from wardlens.session import run_together
+from wardlens.session import run_together, runs_in_one_process
 from wardlens.sources.database import Database
-from wardlens.sources.folders import runs_in_one_process, scratch_folder
+from wardlens.sources.folders import scratch_folder
 from wardlens.sources.inputs import read_table, read_tables
 from wardlens.sources.published import publish
 from wardlens.warehouse import history, loading
@@ -42,23 +42,34 @@ def _open(spark: SparkSession, output: str | None) -> Warehouse:
     return Warehouse(spark, output or scratch_folder(spark))
 
 
-def _sift(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Sift the data folder's raw rows for a table. Facts must refer to that folder's hospitals."""
-    raw = read_table(spark, data_dir, RAW_READMISSIONS if table == DETAIL else RAW_HOSPITALS)
+def _current(warehouse: Warehouse, data_dir: str, table: Table) -> DataFrame:
+    folder = warehouse.location if warehouse.has(table) else data_dir
+    return read_table(warehouse.spark, folder, table)
+
+
+def _sift(warehouse: Warehouse, data_dir: str, table: Table) -> DataFrame:
+    """Sift the data folder's raw rows for a table. Facts must refer to the current hospitals."""
+    source = RAW_READMISSIONS if table == DETAIL else RAW_HOSPITALS
+    raw = read_table(warehouse.spark, data_dir, source)
     if table == HOSPITALS:
         return sift(raw, table)
-    facilities = known_facilities(read_table(spark, data_dir, HOSPITALS))
+    facilities = known_facilities(_current(warehouse, data_dir, HOSPITALS))
     return sift(summary_candidates(raw) if table == SUMMARY else raw, table, facilities)
 
 
+def _replace(
+    warehouse: Warehouse, data_dir: str, table: Table, loaded_at: str | None = None
+) -> DataFrame:
+    return write_sifted(warehouse, table, _sift(warehouse, data_dir, table), loaded_at=loaded_at)
+
+
 def _upsert(
     warehouse: Warehouse, data_dir: str, table: Table, loaded_at: str | None = None
 ) -> DataFrame:
-    spark = warehouse.spark
     sifted, _ = run_together(
-        spark,
-        partial(_sift, spark, data_dir, table),
-        partial(warehouse.seed, table, read_table(spark, data_dir, table)),
+        warehouse.spark,
+        partial(_sift, warehouse, data_dir, table),
+        partial(warehouse.seed, table, _current(warehouse, data_dir, table)),
     )
     return write_sifted(warehouse, table, sifted, merge=True, loaded_at=loaded_at)
 
@@ -95,22 +106,21 @@ def load_dim_hospital(
     loaded_at: str | None = FIXED_LOAD_TIME,
 ) -> DataFrame:
     """Replace the hospital table with each facility's newest valid raw row."""
-    sifted = _sift(spark, data_dir, HOSPITALS)
-    return write_sifted(_open(spark, output), HOSPITALS, sifted, loaded_at=loaded_at)
+    return _replace(_open(spark, output), data_dir, HOSPITALS, loaded_at)
 
 
 def load_measure_summary(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replace the measure summary with the newest valid group columns of the raw hospital rows."""
-    return write_sifted(_open(spark, output), SUMMARY, _sift(spark, data_dir, SUMMARY))
+    return _replace(_open(spark, output), data_dir, SUMMARY)
 
 
 def load_readmission_detail(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replace the readmission detail with each key's newest valid raw row."""
-    return write_sifted(_open(spark, output), DETAIL, _sift(spark, data_dir, DETAIL))
+    return _replace(_open(spark, output), data_dir, DETAIL)
 
 
 def upsert_dim_hospital(
@@ -139,11 +149,11 @@ def upsert_readmission_detail(
 
 def refresh_risk_tiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update the stored tier table after new readmission snapshots; list the tiers that changed."""
-    hospitals, detail = read_tables(spark, data_dir, HOSPITALS, DETAIL)
     warehouse = _open(spark, output)
+    hospitals, detail = (_current(warehouse, data_dir, table) for table in (HOSPITALS, DETAIL))
     sifted, _, _ = run_together(
         spark,
-        partial(_sift, spark, data_dir, DETAIL),
+        partial(_sift, warehouse, data_dir, DETAIL),
         partial(warehouse.seed, DETAIL, detail),
         partial(warehouse.seed, TIERED, hospital_tiers(hospitals, detail)),
     )
@@ -152,8 +162,8 @@ def refresh_risk_tiers(spark: SparkSession, data_dir: str, output: str | None =
 
 def strict_batch_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load each facility's submission all or nothing, and report every verdict."""
-    raw, hospitals = read_tables(spark, data_dir, RAW_READMISSIONS, HOSPITALS)
-    return load_submissions(_open(spark, output), raw, hospitals)
+    warehouse, raw = _open(spark, output), read_table(spark, data_dir, RAW_READMISSIONS)
+    return load_submissions(warehouse, raw, _current(warehouse, data_dir, HOSPITALS))
 
 
 def database_star_sync(
