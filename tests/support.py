@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from wardlens.operators.lookup import BROADCAST_SETTING
-from wardlens.schema import INPUTS
 
 NO_BROADCASTS = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -87,10 +86,9 @@ def file_stamps(folder):
 def run_sql(folder, sql):
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for table in INPUTS:
-            path = Path(folder) / f"{table.name}.parquet"
-            if path.exists():
-                database.sql(f"CREATE VIEW {table.name} AS FROM read_parquet('{path}')")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return pa.table(database.sql(sql))
 
 
