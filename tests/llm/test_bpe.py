@@ -20,8 +20,8 @@ from wardlens.llm.merge_tree import GONE, MergeRules, merge_in_step, merge_word
 from wardlens.llm.tokens import LibraryEncoder, tokenizer_file
 
 VOCABULARIES = pytest.mark.parametrize("name", [queries.WORD_VOCABULARY, queries.BYTE_VOCABULARY])
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\u00a0", "'s", "é", "\u0301", "Σ", "<|endoftext|>"])
-TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=6)).map("".join), max_size=6)
+PARTS = st.sampled_from([" ", "  ", "\n", "\u00a0", "'s", "é", "\u0301", "Σ", "<|endoftext|>"])
+TEXTS = st.lists(st.lists(PARTS | st.text(max_size=6)).map("".join), max_size=6)
 PAIRS = st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5)), unique=True)
 
 
@@ -104,5 +104,6 @@ def test_the_report_has_the_librarys_digests(spark, tiny_dir, tiny_texts):
     found = by_id(queries.bpe_round_trip(spark, tiny_dir))
     for doc_id, text in tiny_texts.items():
         ids, decoded = library_round_trip(queries.WORD_VOCABULARY, text)
-        digests = [hashlib.sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), decoded)]
+        spelled = " ".join(map(str, ids)), decoded
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in spelled]
         assert tuple(found[doc_id]) == (doc_id, len(ids), *digests)

@@ -25,11 +25,12 @@ def expected_sequences(ids_by_doc, max_length):
     return [(number, *piece) for number, piece in enumerate(pieces)]
 
 
-def test_odd_and_very_long_texts_over_many_partitions(spark, byte_vocabulary, byte_ids, either_join):
+def test_odd_and_very_long_texts_in_many_tasks(spark, byte_vocabulary, byte_ids, either_join):
     source = random.Random(0)
     texts = numbered([*ODD_TEXTS, *(prose(source, n) for n in [*range(40), 100_000])])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        sequences = pack_documents(documents(spark, texts), byte_vocabulary, end_id=1, max_length=32)
+        docs = documents(spark, texts)
+        sequences = pack_documents(docs, byte_vocabulary, end_id=1, max_length=32)
     expected = expected_sequences({n: [*byte_ids(text), 1] for n, text in texts.items()}, 32)
     assert sorted(map(tuple, sequences.collect())) == expected
 

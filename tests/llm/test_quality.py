@@ -60,10 +60,10 @@ def test_calibration_recovers_the_true_probabilities():
 
 
 def test_counts_of_odd_and_very_long_texts(spark, rules_model):
-    distinct = [f"w{n}" for n in range(50)]
-    at_the_limits = [distinct[:49], distinct, distinct[:39] + distinct[:13], distinct[:14] + distinct[:41]]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *map(" ".join, at_the_limits), prose(random.Random(0), 200_000)]
-    texts = numbered(texts)
+    words = [f"w{n}" for n in range(50)]
+    at_the_limits = [words[:49], words, words[:39] + words[:13], words[:14] + words[:41]]
+    long = prose(random.Random(0), 200_000)
+    texts = numbered([*ODD_TEXTS, *ODD_TEXTS, *map(" ".join, at_the_limits), long])
     for doc_id, row in by_id(judge_quality(documents(spark, texts, 2), rules_model)).items():
         assert word_counts(texts[doc_id]).items() <= row.asDict().items()
         assert row.kept == (not row.base_failed and row.probability >= 0.5)
@@ -89,8 +89,8 @@ def test_the_classifier_is_right_on_held_out_texts(spark, sample_dir, quality_la
     for doc_id, row in scored.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert row.predicted == (row.score >= 0.3)
-    hits = [scored[n].predicted == label for n, label in quality_labels.items() if scored[n].held_out]
-    assert np.mean(hits) >= 0.95
+    held_out = [n for n in quality_labels if scored[n].held_out]
+    assert np.mean([scored[n].predicted == quality_labels[n] for n in held_out]) >= 0.95
 
 
 def test_held_out_labels_and_partitioning_do_not_reach_the_model(
@@ -122,10 +122,13 @@ def test_models_fit_on_no_labels_or_a_few(spark, marks):
     assert 1 in by_id(keep_by_classifier(docs, fit_subword_classifier(docs, labels)))
 
 
-def test_filters_keep_repeated_rows_and_clashing_columns(spark, rules_model, classifier, tiny_texts):
+def test_filters_keep_repeated_rows_and_clashing_columns(
+    spark, rules_model, classifier, tiny_texts
+):
     good = next(text for text in tiny_texts.values() if len(text) > 1000 and " the " in text)
-    garbled = good.replace(" ", "$$$ ")
-    docs = with_clashing_columns(documents(spark, [(1, good), (1, good), (None, good), (2, garbled)]))
+    # The last text is garbled on purpose.
+    rows = [(1, good), (1, good), (None, good), (2, good.replace(" ", "$$$ "))]
+    docs = with_clashing_columns(documents(spark, rows))
     for keep, model in [(keep_by_rules, rules_model), (keep_by_classifier, classifier)]:
         kept = keep(docs, model)
         assert kept.columns == docs.columns

@@ -40,7 +40,7 @@ def test_fingerprints_of_odd_and_very_long_texts(spark):
 def test_pairs_on_both_sides_of_the_distance(spark, max_distance):
     source = random.Random(max_distance)
     firsts = [0, 2**64 - 1, *(source.getrandbits(64) for _ in range(700))]
-    seconds = [flipped(source, first, max_distance + (n % 5 == 0)) for n, first in enumerate(firsts)]
+    seconds = [flipped(source, one, max_distance + (n % 5 == 0)) for n, one in enumerate(firsts)]
     assert_groups_match(spark, firsts + seconds, max_distance)
 
 
@@ -70,7 +70,7 @@ def test_missing_and_repeated_ids_and_clashing_columns(spark):
     assert sorted(groups, key=str) == sorted(expected, key=str)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {doc_id: row.fingerprint for doc_id, row in by_id(kept).items()} == {3: "mine", 7: "mine"}
+    assert {n: row.fingerprint for n, row in by_id(kept).items()} == {3: "mine", 7: "mine"}
 
 
 def test_an_empty_table(spark):

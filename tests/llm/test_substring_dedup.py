@@ -74,7 +74,7 @@ def test_the_spaces_around_a_cut_stay_tidy(spark):
 
 
 def test_missing_and_repeated_ids_and_clashing_columns(spark):
-    rows = [(None, "p q r"), (1, "a b c"), (1, "a b c"), (1, None), (2, "p q r a b c"), (3, "a b c")]
+    rows = [(None, "p q r"), *[(1, "a b c")] * 2, (1, None), (2, "p q r a b c"), (3, "a b c")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_repeated_passages(docs, 3)
     assert kept.columns == docs.columns
