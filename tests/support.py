@@ -10,9 +10,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from wardlens.operators.lookup import BROADCAST_SETTING
+from wardlens.options import BROADCAST_BYTES
 
-NO_BROADCASTS = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+NO_BROADCASTS = {BROADCAST_BYTES.name: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 # Made-up text that file formats are apt to damage.
 AWKWARD_TEXTS = (

@@ -1,17 +1,16 @@
 """The skew-proof operators give what their plain forms would, and do spread a hot key."""
 
-from collections import Counter
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCASTS, assert_same_rows, dicts, plan_of, tuples
 from wardlens.functions.numbers import percent_label, rounded_quotient
-from wardlens.operators.bounded import collect_bounded
-from wardlens.operators.keyed import merge, newest_per_key, thin_out_copies
-from wardlens.operators.lookup import BROADCAST_SETTING, KeySet, lookup
+from wardlens.operators.bounded import collect_bounded, translate
+from wardlens.operators.keyed import merge, newest_per_key
+from wardlens.operators.lookup import KeySet, lookup
 from wardlens.operators.ordering import with_position, with_previous
+from wardlens.options import BROADCAST_BYTES, Option
 from wardlens.session import run_together, settings
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -36,9 +35,9 @@ def test_lookup_is_a_left_join(skewed, keyed):
 
 
 def test_lookup_broadcasts_only_below_the_limit(spark, skewed, keyed):
-    with settings(spark, NO_BROADCASTS | {BROADCAST_SETTING: 100_000}):
+    with settings(spark, NO_BROADCASTS | {BROADCAST_BYTES.name: 100_000}):
         assert "BroadcastHashJoin" in plan_of(lookup(skewed, keyed, ["key"]))
-    with settings(spark, NO_BROADCASTS | {BROADCAST_SETTING: 1_000}):
+    with settings(spark, NO_BROADCASTS | {BROADCAST_BYTES.name: 1_000}):
         assert "Broadcast" not in plan_of(lookup(skewed, keyed, ["key"]))
 
 
@@ -82,10 +81,11 @@ def test_the_newest_row_is_taken_whole_with_its_nulls(spark):
     assert sorted(tuples(newest)) == [("a", 2, 1, None), ("b", 1, 1, "only")]
 
 
-def test_thinning_leaves_a_copy_per_batch_and_every_other_row(spark):
-    rows = spark.range(9_000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS record_id")
-    kept = Counter(record_id for (record_id,) in tuples(thin_out_copies(rows, "record_id")))
-    assert kept == {0: 3} | {record_id: 1 for record_id in range(9_000) if record_id % 3}
+def test_a_long_mapping_is_translated_exactly(spark):
+    mapping = {f"é{number}": number for number in range(500)}
+    keys = spark.range(-1, 502).selectExpr("concat('é', nullif(id, 501)) AS key")
+    found = tuples(keys.select("key", translate(F.col("key"), mapping, "int")))
+    assert dict(found) == mapping | dict.fromkeys(["é-1", "é500", None])
 
 
 def test_merge_replaces_only_rows_that_differ(spark):
@@ -101,9 +101,12 @@ def test_merge_replaces_only_rows_that_differ(spark):
 
 
 def test_a_bounded_collect_fails_rather_than_truncates(spark):
-    assert len(collect_bounded(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="more than 3 things"):
-        collect_bounded(spark.range(4), 3, "things")
+    limit = Option("spark.wardlens.maxThings", 3)
+    assert len(collect_bounded(spark.range(3), limit, "things")) == 3
+    with pytest.raises(ValueError, match="more than 3 things. Raise spark.wardlens.maxThings"):
+        collect_bounded(spark.range(4), limit, "things")
+    with settings(spark, {limit.name: 4}):
+        assert len(collect_bounded(spark.range(4), limit, "things")) == 4
 
 
 def test_quotients_are_rounded_once_with_halves_away_from_zero(spark):

@@ -2,10 +2,16 @@
 
 import csv
 import json
+import re
+from datetime import datetime
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import JANUARY, pull, response
-from tests.support import AWKWARD_TEXTS, dicts, file_stamps, frame, tuples
-from wardlens.ingest.audits import json_profile, record_counts
+from tests.support import AWKWARD_TEXTS, dicts, file_stamps, frame, plan_of, tuples, write_table
+from wardlens.ingest import jobs
+from wardlens.ingest.audits import csv_profile, fetch_health, json_profile, record_counts
 from wardlens.ingest.paging import Paging, completed_pages
 from wardlens.ingest.snapshots import SnapshotStore
 from wardlens.schema import PULLS, RESPONSES
@@ -41,7 +47,7 @@ def test_both_formats_keep_awkward_keys_and_values(spark, tmp_path):
     assert [json_records(path) for path in files(tmp_path, "json", 1)] == [page]
     assert [csv_rows(path) for path in files(tmp_path, "csv", 1)] == [[header, *rows]]
     assert [list(map(cell, row["cells"])) for row in dicts(store.read_csv())] == rows
-    assert list(map(cell, store.read_csv_headers().first()["header"])) == header
+    assert [row.column_name for row in csv_profile(store).sort("position").collect()] == header
     types = dict(tuples(json_profile(store).select("field", "json_type")))
     assert [types[key] for key in typed] == ["number", "number", "boolean", "null", "object"]
 
@@ -53,10 +59,11 @@ def test_a_long_pull_is_cut_into_ordered_files_that_each_have_the_header(spark,
     store.ingest(frame(spark, PULLS, [pull(1)]), frame(spark, RESPONSES, pages), Paging(2))
 
     parts = [csv_rows(path) for path in files(tmp_path, "csv", 1)]
-    assert len(parts) == 7
+    assert len(parts) == 11
     assert all(part[0] == ["late", "n"] for part in parts)
     assert [row[1] for part in parts for row in part[1:]] == [record["n"] for record in records]
     assert [r for path in files(tmp_path, "json", 1) for r in json_records(path)] == records
+    assert [json.loads(row.record) for row in store.read_json().sort("place").collect()] == records
 
 
 def test_only_saved_pulls_leave_files_even_if_they_share_a_name(spark, tmp_path):
@@ -83,9 +90,9 @@ def test_a_restart_redoes_only_what_was_unfinished(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     store.ingest(pulls.where("pull_id = 1"), responses)
     finished = file_stamps(tmp_path)
-    store.write_files(completed_pages(pulls.where("pull_id = 2"), responses), responses)
-
-    outcomes = sorted(tuples(store.ingest(pulls, responses)))
+    with store.staged(completed_pages(pulls.where("pull_id = 2"), responses), responses):
+        assert store.read_json().count() == store.read_csv().count() == 1
+        outcomes = sorted(tuples(store.ingest(pulls, responses)))
     assert [row[2:4] for row in outcomes] == [("saved", 1), ("saved", 2)]
     counts = record_counts(store).drop("snapshot_name")
     assert sorted(tuples(counts)) == [(1, 1, 1, 1), (2, 2, 2, 2)]
@@ -94,3 +101,47 @@ def test_a_restart_redoes_only_what_was_unfinished(spark, tmp_path):
 
     assert sorted(tuples(store.ingest(pulls, responses))) == outcomes
     assert file_stamps(tmp_path) == after_restart
+
+
+def test_a_rehearsed_restart_leaves_one_copy_and_can_be_repeated(spark, tmp_path):
+    write_table(tmp_path, PULLS, [pull(1), pull(2, started_at=datetime(2026, 12, 1))])
+    write_table(tmp_path, RESPONSES, [response(n, 0, [{"a": "x"}] * n) for n in (1, 2)])
+    output, written = tmp_path / "output", []
+    for _ in range(2):
+        counts = jobs.resume_ingest(spark, str(tmp_path), str(output)).drop("snapshot_name")
+        assert sorted(tuples(counts)) == [(1, 1, 1, 1), (2, 2, 2, 2)]
+        written.append(file_stamps(output))
+    assert written[0] == written[1]
+    assert len(list(output.rglob("snapshot=*/part-*"))) == 4
+
+
+def test_each_format_is_added_to_a_folder_that_lacks_it(spark, tmp_path):
+    write_table(tmp_path, PULLS, [pull(1)])
+    write_table(tmp_path, RESPONSES, [response(1, 0, [{"a": "a"}, {"a": "xy"}])])
+    arguments, output = (spark, str(tmp_path), f"{tmp_path}/output"), tmp_path / "output"
+    jobs.json_snapshot(*arguments)
+    assert jobs.ingest_snapshots(*arguments).first()["status"] == "saved"
+    assert [len(files(output, file_format, 1)) for file_format in ("json", "csv")] == [1, 1]
+    assert tuples(jobs.csv_snapshot(*arguments)) == [(1, "a", 1, 2, 2, 3)]
+
+
+def test_stamps_survive_a_daylight_saving_gap_of_the_sessions_zone(spark, tmp_path):
+    skipped = datetime(2026, 3, 8, 2, 30, 5, 999)
+    pulls = frame(spark, PULLS, [pull(1, started_at=skipped)])
+    responses = frame(spark, RESPONSES, [response(1, 0, [{}], fetched_at=skipped)])
+    store = SnapshotStore(spark, str(tmp_path))
+    assert store.ingest(pulls, responses).first()["snapshot_name"] == "hospitals_20260308_023005"
+    assert store.read_json().first()["started_at"] == skipped.replace(microsecond=0)
+    assert fetch_health(pulls, responses).first()["hour_start"] == datetime(2026, 3, 8, 2)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_bodies_are_filtered_in_the_scan_and_shuffled_once(spark, tmp_path):
+    log = frame(spark, RESPONSES, [response(n, 0, [{}]) for n in range(4)])
+    log.repartition(4).write.parquet(f"{tmp_path}/log")
+    responses = spark.read.parquet(f"{tmp_path}/log")
+    pages = completed_pages(frame(spark, PULLS, [pull(1)]), responses)
+    pages = pages.withColumn("formats", F.lit(["json", "csv"]))
+    plan = plan_of(SnapshotStore(spark, str(tmp_path)).file_texts(pages, responses, Paging(), 0))
+    assert len(re.findall(r"Exchange\nInput .*\bbody#", plan)) == 1
+    assert re.search(r"PushedFilters: .*LessThan\(http_status,400\)", plan)

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 
 from tests.support import tuples
 from wardlens.schema import HOSPITALS
-from wardlens.session import settings
-from wardlens.sources.folders import SCRATCH_SETTING, materialize, scratch_folder
+from wardlens.session import run_together, settings
+from wardlens.sources.appended import append, read_appended
+from wardlens.sources.folders import SCRATCH_SETTING, materialize, scratch_folder, scratch_scope
 from wardlens.sources.inputs import read_table
 from wardlens.sources.published import is_published, publish, read_published
 
@@ -26,6 +27,23 @@ def test_a_failed_write_leaves_the_old_table_and_the_next_one_replaces_it(spark,
     assert tuples(read_published(spark, path)) == [(7,)]
 
 
+def test_a_failed_addition_leaves_no_trace(spark, tmp_path):
+    append(spark.range(2), str(tmp_path))
+    with pytest.raises(PySparkException, match="stop"):
+        append(spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) id"), str(tmp_path))
+    append(spark.range(7, 8), str(tmp_path))
+    assert sorted(tuples(read_appended(spark, str(tmp_path), "id long"))) == [(0,), (1,), (7,)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["00000001", "00000002"]
+
+
+def test_a_scope_frees_only_the_scratch_space_that_was_made_inside_it(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        [inside] = run_together(spark, lambda: materialize(spark.range(1)))
+    files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (outside, inside)]
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="dim_hospital is missing"):
         read_table(spark, str(tmp_path), HOSPITALS)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.by_hand import Optimum, is_complete
+from tests.rows import pull, response
 from tests.support import (
     arrow_table,
     assert_same_table,
@@ -17,6 +18,7 @@ from tests.support import (
     write_table,
 )
 from wardlens.crosscheck import sql_for
+from wardlens.options import BATCH_BYTES
 from wardlens.schema import (
     DATASET,
     EXPORT_LINES,
@@ -28,8 +30,12 @@ from wardlens.schema import (
     Field,
     Table,
 )
+from wardlens.session import settings
+from wardlens.sources.published import write_version
+from wardlens.sources.upserted import BucketedUpsertTable, UpsertTable
 from wardlens.streaming import jobs
-from wardlens.streaming.sinks import UpsertTable
+
+NOTES = Table("notes", ("key",), (Field("key", "int"), Field("age", "int"), Field("note")))
 
 FEEDS = {
     jobs.stream_page_records: RESPONSES,
@@ -83,11 +89,10 @@ def test_lines_are_scored_once_by_a_model_that_is_trained_once(spark, tiny_dir,
 
 
 def test_small_batches_do_not_rewrite_an_upsert_table(spark, tmp_path):
-    shape = Table("notes", ("key",), (Field("key", "int"), Field("age", "int"), Field("note")))
-    table = UpsertTable(spark, str(tmp_path), shape, ["age"])
+    table = UpsertTable(spark, str(tmp_path), NOTES, ["age"])
 
     def upsert(keys, age, note):
-        table.upsert(frame(spark, shape, ({"key": key, "age": age, "note": note} for key in keys)))
+        table.upsert(frame(spark, NOTES, ({"key": key, "age": age, "note": note} for key in keys)))
         return len(list(tmp_path.glob("v????????")))
 
     assert upsert(range(3_000), 1, "first") == 1
@@ -96,3 +101,45 @@ def test_small_batches_do_not_rewrite_an_upsert_table(spark, tmp_path):
     assert upsert([1], 2, "newer") == 2
     counts = dict(tuples(table.read().groupBy("note").count()))
     assert counts == {"newer": 2, "first": 2_998, "late": 6_000}
+
+
+def test_reading_one_key_opens_only_its_bucket(spark, tmp_path):
+    table = BucketedUpsertTable(spark, str(tmp_path), NOTES, ["age"])
+    table.upsert(frame(spark, NOTES, ({"key": key, "age": 1} for key in range(300))))
+    table.upsert(frame(spark, NOTES, [{"key": 7, "age": 2}]))
+    [own] = [folder.name for folder in tmp_path.glob("*-changes/*/bucket=*")]
+    others = [file for file in tmp_path.glob("v*/bucket=*/*.parquet") if file.parent.name != own]
+    assert len(others) == 15
+    for file in others:
+        file.write_text("made unreadable on purpose")
+    assert tuples(table.read_matching(spark.sql("SELECT 7 AS key"))) == [(7, 2, None)]
+
+
+def test_a_rewritten_table_gives_its_new_rows_and_a_moved_one_is_refused(spark, tmp_path):
+    def requests():
+        return jobs.stream_fetch_health(spark, str(tmp_path), f"{tmp_path}/out").first().requests
+
+    first, second = response(1, 0, []), response(1, 500, [])
+    write_table(tmp_path, PULLS, [pull(1)])
+    write_table(tmp_path, RESPONSES, [first])
+    assert requests() == 1
+    write_table(tmp_path, RESPONSES, [second, first, first])
+    assert requests() == 3
+    write_version(frame(spark, RESPONSES, [first, second] * 2), f"{tmp_path}/{RESPONSES.name}")
+    assert requests() == 4
+    landed = file_stamps(tmp_path / "out" / "landing")
+    assert requests() == 4
+    assert file_stamps(tmp_path / "out" / "landing") == landed
+
+    frame(spark, RESPONSES, [first]).write.parquet(f"{tmp_path}/moved/{RESPONSES.name}.parquet")
+    with pytest.raises(ValueError, match="is now stored elsewhere"):
+        jobs.stream_fetch_health(spark, f"{tmp_path}/moved", f"{tmp_path}/out")
+
+
+def test_the_batch_size_is_a_setting(spark, tmp_path):
+    log = frame(spark, RESPONSES, [response(1, 0, [{}])] * 2).repartition(2)
+    log.write.parquet(f"{tmp_path}/{RESPONSES.name}.parquet")
+    for limit, batches in ((1, 2), (2**20, 1)):
+        with settings(spark, {BATCH_BYTES.name: limit}):
+            jobs.stream_page_records(spark, str(tmp_path), f"{tmp_path}/{limit}")
+        assert len(list(tmp_path.glob(f"{limit}/checkpoint/commits/[0-9]"))) == batches

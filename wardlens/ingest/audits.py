@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.json_text import allow_repeated_keys, is_json, json_type, variant_kind
 from wardlens.ingest.pages import FIRST_ERROR_STATUS, has_good_status
-from wardlens.ingest.paging import STANDARD_PAGING, Paging, completed_pulls
+from wardlens.ingest.paging import STANDARD_PAGING, Paging, completed_pulls, failed_pulls
 from wardlens.ingest.snapshots import SnapshotStore
+from wardlens.operators.keyed import first_per_key
+from wardlens.operators.lookup import matching
 from wardlens.operators.ordering import with_previous
+from wardlens.sources.folders import materialize
 
 
 def json_profile(store: SnapshotStore) -> DataFrame:
@@ -25,26 +28,31 @@ def json_profile(store: SnapshotStore) -> DataFrame:
 
 
 def csv_profile(store: SnapshotStore) -> DataFrame:
-    """From the CSV files: per pull and column, its place, rows, filled cells and their length."""
-    headers, rows = store.read_csv_headers(), store.read_csv()
-    names = headers.select("pull_id", F.posexplode("header").alias("index", "name"))
+    """From the CSV files: per pull and column, its place, rows, filled cells and their length.
+
+    The files are read once, headers included. Each file's header is then taken off the counts.
+    """
+    name, files = F.max("name"), F.count_distinct("file_no")
+    as_text = F.transform("cells", lambda cell: F.coalesce(cell, F.lit("")))
     return (
-        rows.select("pull_id", F.posexplode("cells").alias("index", "cell"))
-        .groupBy("pull_id", "index")
+        store.read_csv(skip_header=False)
+        .select("pull_id", "place.file_no", (as_text == F.col("header")).alias("names"), "cells")
+        .select("pull_id", "file_no", "names", F.posexplode(as_text).alias("index", "cell"))
+        .groupBy("pull_id", "index", "file_no", F.when(F.col("names"), F.col("cell")).alias("name"))
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("cell") != "").alias("filled_cells"),
-            F.zeroifnull(F.sum(F.length("cell"))).alias("characters"),
+            F.count("*").alias("rows"),
+            F.count_if(F.col("cell") != "").alias("filled"),
+            F.sum(F.length("cell")).alias("characters"),
         )
-        .join(names, ["pull_id", "index"])
-        .select(
-            "pull_id",
-            F.coalesce("name", F.lit("")).alias("column_name"),
+        .groupBy("pull_id", "index")
+        .agg(
+            name.alias("column_name"),
             (F.col("index") + 1).alias("position"),
-            "row_count",
-            "filled_cells",
-            "characters",
+            (F.sum("rows") - files).alias("row_count"),
+            (F.sum("filled") - F.when(name != "", files).otherwise(0)).alias("filled_cells"),
+            (F.sum("characters") - files * F.length(name)).alias("characters"),
         )
+        .drop("index")
     )
 
 
@@ -54,13 +62,46 @@ def record_counts(store: SnapshotStore) -> DataFrame:
     in_csv = store.read_csv().groupBy("pull_id").agg(F.count("*").alias("csv_records"))
     return (
         store.ledger()
-        .select("pull_id", "snapshot_name", "finished_in_run")
+        .groupBy("pull_id", "snapshot_name")
+        .agg(F.max("finished_in_run").alias("finished_in_run"))
         .join(in_json, "pull_id", "left")
         .join(in_csv, "pull_id", "left")
         .fillna(0, ["json_records", "csv_records"])
     )
 
 
+def _succeeded() -> Column:
+    """Whether a response ends the attempts at its page."""
+    return F.when(has_good_status(), is_json(F.col("body"))).otherwise(False)
+
+
+def pull_failure_causes(
+    pulls: DataFrame, responses: DataFrame, paging: Paging = STANDARD_PAGING
+) -> DataFrame:
+    """Per failed pull: where it gave up, the records that it lost, and the response that says why.
+
+    That is the first answer with valid JSON, which was then no page, or else the last attempt.
+    """
+    failed = materialize(failed_pulls(pulls, responses, paging))
+    page, told = ["pull_id", "page_offset"], ["response_id", "attempt", "http_status", "body"]
+    succeeded, attempt = F.col("succeeded"), F.col("attempt")
+    cause = (
+        F.when(succeeded, "bad_shape")
+        .when(F.col("http_status").isNull(), "timeout")
+        .when(has_good_status(), "bad_body")
+        .otherwise("http_error")
+    )
+    precedence = F.struct(~succeeded, F.when(succeeded, attempt).otherwise(-attempt))
+    at_the_end = (
+        matching(responses.where(paging.counts_attempt()), failed.select(*page), page)
+        .withColumn("succeeded", _succeeded())
+        .select("pull_id", cause.alias("cause"), precedence.alias("precedence"), *told)
+    )
+    deciding = first_per_key(at_the_end, ["pull_id"], ["precedence", "response_id"])
+    explained = failed.join(deciding.drop("precedence"), "pull_id", "left")
+    return explained.fillna("no_response", ["cause"])
+
+
 def fetch_retry_audit(
     pulls: DataFrame, responses: DataFrame, paging: Paging = STANDARD_PAGING
 ) -> DataFrame:
@@ -69,7 +110,6 @@ def fetch_retry_audit(
     An attempt that was logged twice counts once, and attempts after a success not at all.
     """
     allow_repeated_keys(pulls.sparkSession)
-    succeeded = F.when(has_good_status(), is_json(F.col("body"))).otherwise(False)
     first_success = F.min(F.when(F.col("succeeded"), F.col("attempt")))
     failed = F.collect_list(F.when(~F.col("succeeded"), F.col("attempt")))
     failures = F.filter(failed, lambda attempt: first_success.isNull() | (attempt < first_success))
@@ -80,7 +120,7 @@ def fetch_retry_audit(
     )
     totals = (
         responses.where(paging.counts_attempt())
-        .select("pull_id", "page_offset", "attempt", "response_id", succeeded.alias("succeeded"))
+        .select("pull_id", "page_offset", "attempt", "response_id", _succeeded().alias("succeeded"))
         .groupBy("pull_id", "page_offset", "attempt")
         .agg(F.min_by("succeeded", "response_id").alias("succeeded"))
         .groupBy("pull_id", "page_offset")
@@ -97,8 +137,9 @@ def fetch_retry_audit(
 
 
 def _hour_start(moment: str) -> Column:
-    # date_trunc would pass through the session's time zone and its daylight-saving gaps.
-    return F.date_format(moment, "yyyy-MM-dd HH:00:00").cast("timestamp_ntz")
+    # date_trunc and date_format pass through the session's time zone and its daylight-saving gaps.
+    up_to_the_hour = F.substring_index(F.col(moment).cast("string"), ":", 1)
+    return F.concat(up_to_the_hour, F.lit(":00:00")).cast("timestamp_ntz")
 
 
 def fetch_health(pulls: DataFrame, responses: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ingestion as jobs over the pulls and logged responses of a data folder."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from wardlens.ingest import audits, pages, paging, raw_tables, records
 from wardlens.ingest.download import download, new_pulls
 from wardlens.ingest.snapshots import SnapshotStore
 from wardlens.schema import PULLS, RESPONSES
+from wardlens.sources.appended import append
 from wardlens.sources.folders import SMALL_ROW_GROUPS, materialize, scratch_folder
-from wardlens.sources.inputs import read_download_log, read_table
-from wardlens.sources.published import write_version
+from wardlens.sources.inputs import added_path, has_table, read_download_log, read_table
 from wardlens.sources.web import WebSource
 
 
@@ -21,16 +22,21 @@ def download_snapshots(
     """Download datasets from a web source into the data folder, and save them as snapshots.
 
     ``url`` has ``{dataset_id}`` where the id belongs, and ``datasets`` are written NAME=ID.
-    Without any, the folder's own pulls are fetched, going on from where they stopped.
+    Their pulls and responses are added to the folder's. Every pull that has no response yet is
+    fetched, so a stopped download is taken up by running this again without datasets.
     """
     if datasets:
         dataset_ids = dict(dataset.split("=", 1) for dataset in datasets)
-        write_version(new_pulls(spark, dataset_ids), f"{data_dir}/{PULLS.name}")
-    pulls = read_table(spark, data_dir, PULLS)
-    fingerprint = pulls.selectExpr("hex(bit_xor(xxhash64(*)))").first()[0]
-    log = download(pulls, WebSource(url, connections), f"{data_dir}/downloads/{fingerprint}")
-    write_version(log, f"{data_dir}/{RESPONSES.name}", **SMALL_ROW_GROUPS)
-    return SnapshotStore(spark, f"{data_dir}/snapshots").ingest(pulls, log)
+        append(new_pulls(spark, dataset_ids), added_path(data_dir, PULLS))
+    pending = read_table(spark, data_dir, PULLS).where(~paging.is_placeholder())
+    if has_table(spark, data_dir, RESPONSES):
+        answered = read_table(spark, data_dir, RESPONSES).select("pull_id").distinct()
+        pending = materialize(pending.join(answered, "pull_id", "left_anti"))
+    fingerprint = pending.selectExpr("hex(bit_xor(xxhash64(*)))").first()[0]
+    if fingerprint or not has_table(spark, data_dir, RESPONSES):
+        log = download(pending, WebSource(url, connections), f"{data_dir}/downloads/{fingerprint}")
+        append(log, added_path(data_dir, RESPONSES), **SMALL_ROW_GROUPS)
+    return ingest_snapshots(spark, data_dir, f"{data_dir}/snapshots")
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,20 +68,22 @@ def resume_ingest(
     """Rehearse a restart: stop an ingest part-way, run it again, and recount every snapshot.
 
     The first run finishes the pulls started before ``stop_at`` and breaks off in the next
-    snapshot, after its JSON file. The second learns what is left from the folder alone.
+    snapshot, after its JSON file. The second learns what is left from the folder alone. On a
+    folder that has snapshots already, only the second is run.
     """
     folder = output or scratch_folder(spark)
     pulls, responses = read_download_log(spark, data_dir)
-    completed = materialize(paging.completed_pages(pulls, responses))
     in_time = F.col("started_at") < F.lit(stop_at).cast("timestamp_ntz")
-    SnapshotStore(spark, folder, run_no=1).save(completed.where(in_time), responses)
-
-    waiting = completed.where(~in_time & (F.col("records") > 0))
-    next_page = waiting.orderBy("started_at", "pull_id", "page_no").limit(1)
-    SnapshotStore(spark, folder, formats=["json"]).write_files(next_page, responses)
-
     restarted = SnapshotStore(spark, folder, run_no=2)
-    restarted.save(completed, responses)
+    with ExitStack() as left_behind:
+        if not restarted.batches():
+            completed = materialize(paging.completed_pages(pulls, responses))
+            SnapshotStore(spark, folder, run_no=1).save(completed.where(in_time), responses)
+            waiting = completed.where(~in_time & (F.col("records") > 0))
+            next_page = waiting.orderBy("started_at", "pull_id", "page_no").limit(1)
+            broken_off = SnapshotStore(spark, folder, formats=["json"])
+            left_behind.enter_context(broken_off.staged(next_page, responses))
+        restarted.ingest(pulls, responses)
     return audits.record_counts(restarted)
 
 
@@ -100,10 +108,9 @@ def widen_records(spark: SparkSession, data_dir: str, dataset_name: str | None =
 
 
 def unpack_raw_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn the downloaded pages into the two raw tables that the loads and checks read."""
+    """Add newly downloaded records to the raw tables that the loads, checks and streams read."""
     pulls, responses = read_download_log(spark, data_dir)
-    completed = paging.completed_pages(pulls, responses)
-    return raw_tables.publish_raw_tables(completed, responses, output or scratch_folder(spark))
+    return raw_tables.append_raw_tables(pulls, responses, output or scratch_folder(spark))
 
 
 def unwrap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +124,11 @@ def fetch_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.fetch_retry_audit(*read_download_log(spark, data_dir))
 
 
+def pull_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each failed pull failed: where it gave up, the last error, and the records it lost."""
+    return audits.pull_failure_causes(*read_download_log(spark, data_dir))
+
+
 def snapshot_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that appear or vanish from one snapshot of a dataset to the next."""
     return audits.snapshot_schema_drift(paging.completed_pages(*read_download_log(spark, data_dir)))

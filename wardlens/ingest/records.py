@@ -9,14 +9,12 @@ from wardlens.functions.json_text import JSON_TEXT, text_struct
 from wardlens.ingest.pages import explode_records, records_as
 from wardlens.ingest.paging import completed_pulls, with_bodies
 from wardlens.operators.bounded import collect_bounded
+from wardlens.options import MAX_COLUMNS
 
-# Records with more different keys than this are not a table.
-MAX_COLUMNS = 10_000
 
-
-def numbered_records(pages: DataFrame, responses: DataFrame, records: Column) -> DataFrame:
+def numbered_records(filled_pages: DataFrame, records: Column) -> DataFrame:
     """A row per ``record``, with its ``record_no`` from 1 within its pull, in source order."""
-    return explode_records(with_bodies(pages, responses), records).withColumn(
+    return explode_records(filled_pages, records).withColumn(
         "record_no", F.col("records_before") + F.col("position")
     )
 
@@ -25,7 +23,7 @@ def paged_records(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Every record of the given pages as JSON text, with its number and its facility."""
     texts, fields = records_as(JSON_TEXT), records_as(text_struct(["facility_id"]))
     both = F.arrays_zip(texts.alias("text"), fields.alias("fields"))
-    return numbered_records(pages, responses, both).selectExpr(
+    return numbered_records(with_bodies(pages, responses), both).selectExpr(
         "pull_id", "record_no", "page_offset", "record.fields.facility_id", "record.text AS record"
     )
 
@@ -50,5 +48,5 @@ def widen_records(pages: DataFrame, responses: DataFrame) -> DataFrame:
     every_key = completed_pulls(pages).select(F.explode("keys")).distinct()
     keys = sorted(row[0] for row in collect_bounded(every_key, MAX_COLUMNS, "different keys"))
     identity = ("pull_id", "record_no")
-    rows = numbered_records(pages, responses, records_as(text_struct(keys)))
+    rows = numbered_records(with_bodies(pages, responses), records_as(text_struct(keys)))
     return rows.select(*identity, "record.*").toDF(*identity, *_column_names(keys, identity))

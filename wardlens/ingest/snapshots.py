@@ -4,14 +4,15 @@ An output folder holds numbered batches::
 
     batch-00000001/format=json/snapshot=NAME.PULL_ID/   a record per line
     batch-00000001/format=csv/snapshot=NAME.PULL_ID/    each file starts with the header
-    batch-00000001/ledger/                              a row per snapshot; written last
+    batch-00000001/ledger/                              a row per snapshot and format
 
-A snapshot exists once a ledger lists it. What a stopped run left without a ledger is never read,
-and the next run writes those snapshots afresh in a batch of its own.
+A batch is written in a hidden staging folder and then renamed as a whole. So every snapshot in a
+batch is finished and is there once, and a restart writes afresh what a stopped run had staged.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,18 @@ from wardlens.ingest.paging import (
     completed_pulls,
     pull_outcomes,
     snapshot_name,
-    with_bodies,
 )
 from wardlens.operators.bounded import small_table
-from wardlens.operators.lookup import KeySet
-from wardlens.session import settings, task_count
-from wardlens.sources.folders import children, materialize, read_folders
-from wardlens.sources.published import current_version, is_published, write_version
+from wardlens.operators.lookup import KeySet, lookup
+from wardlens.session import run_together, settings, task_count
+from wardlens.sources.folders import (
+    children,
+    exists,
+    materialize,
+    read_folders,
+    rename,
+    staging_folder,
+)
 
 FORMATS = ("json", "csv")
 
@@ -41,7 +47,19 @@ PAGES_PER_FILE = 128
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-_LEDGER = "pull_id bigint, snapshot_name string, records bigint, width int, finished_in_run int"
+_PLAIN_FILES = {
+    # A file that Spark cut in two would lack its header in the second half.
+    "maxRecordsPerFile": 0,
+    # On a local disk, Hadoop would otherwise put a checksum file beside each one.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
+# A snapshot's folder: its dataset, the digits of its run stamp, and its pull.
+_FOLDER = r"(?s)\A(.*)_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.(-?\d+)\z"
+
+_LEDGER = """pull_id bigint, format string, snapshot_name string, records bigint,
+             header array<string>, finished_in_run int"""
 
 
 def _json_text() -> Column:
@@ -66,22 +84,8 @@ def _csv_text() -> Column:
 _TEXTS = {"json": _json_text, "csv": _csv_text}
 
 
-def _dealt_into_files(pages: DataFrame, pages_per_file: int) -> DataFrame:
-    """Send each file's pages to one task, and a pull's files to consecutive tasks.
-
-    A task writes one file per snapshot and names it by its own number, so a snapshot's files
-    sort in source order.
-    """
-    tasks = task_count(pages.sparkSession)
-    per_file = f"greatest({pages_per_file}, ceil(pull_pages / {tasks}))"
-    first_task = f"pmod(hash(pull_id), {tasks} - (pull_pages - 1) div {per_file})"
-    task = F.expr(f"int({first_task} + page_no div {per_file})")
-    opens_file = F.expr(f"page_no % {per_file} = 0")
-    return pages.withColumn("opens_file", opens_file).repartitionById(tasks, task)
-
-
 class SnapshotStore:
-    """The snapshots in one output folder. Every run on a folder must use the same formats.
+    """The snapshots in one output folder. A run adds those of its ``formats`` that are missing.
 
     ``run_no`` is recorded with each new snapshot. By default it counts the runs that saved any.
     """
@@ -96,7 +100,7 @@ class SnapshotStore:
     ):
         self.spark = spark
         self.folder = folder
-        self.formats = formats
+        self.formats = list(formats)
         self.pages_per_file = pages_per_file
         self.run_no = run_no
 
@@ -104,109 +108,145 @@ class SnapshotStore:
         self, pulls: DataFrame, responses: DataFrame, paging: Paging = STANDARD_PAGING
     ) -> DataFrame:
         """Snapshot the pulls that the folder lacks, and return the outcome of every pull."""
-        finished = self.ledger()
-        pending = self._unfinished(responses)
-        pages = materialize(completed_pages(pulls, pending, paging))
-        self._add_batch(pages, pending)
+        finished = self._missing_formats().where(F.size("formats") == 0)
+        if self.batches():
+            responses = KeySet(finished, "pull_id").others(responses, "pull_id")
+        pages = materialize(completed_pages(pulls, responses, paging))
+        self.save(pages, responses, paging)
         completed = completed_pulls(pages).unionByName(finished, allowMissingColumns=True)
         return pull_outcomes(pulls, completed)
 
-    def save(self, pages: DataFrame, responses: DataFrame) -> None:
-        """Snapshot the pulls of stored ``completed_pages`` that the folder lacks."""
-        self._add_batch(self._unfinished(pages), responses)
-
-    def write_files(self, pages: DataFrame, responses: DataFrame) -> str:
-        """Fill a new batch in one Spark job and return its folder. Nothing is recorded yet."""
-        started = self._batches()
-        batch = f"{self.folder}/batch-{int(started[-1][-8:]) + 1 if started else 1:08d}"
-        named = with_bodies(pages, responses).withColumns(
-            {
-                "snapshot": F.concat_ws(".", snapshot_name(), "pull_id"),
-                "header": F.map_from_arrays("pull_keys", "pull_keys"),
-            }
+    def save(
+        self, pages: DataFrame, responses: DataFrame, paging: Paging = STANDARD_PAGING
+    ) -> None:
+        """Write the snapshots of stored ``completed_pages`` that the folder lacks."""
+        earlier = self.batches()
+        with self.staged(pages, responses, paging) as batch:
+            if batch:
+                number = int(earlier[-1][-8:]) + 1 if earlier else 1
+                rename(self.spark, batch, f"{self.folder}/batch-{number:08d}")
+
+    @contextmanager
+    def staged(
+        self, pages: DataFrame, responses: DataFrame, paging: Paging = STANDARD_PAGING
+    ) -> Iterator[str | None]:
+        """Write a batch that no reader sees. Gives its folder, or None if nothing is missing."""
+        earlier, formats = self.batches(), F.lit(self.formats)
+        if earlier:
+            pages = lookup(pages, self._missing_formats().drop("records"), ["pull_id"])
+            formats = F.coalesce("formats", formats)
+        pages = pages.withColumn("formats", formats).where("records > 0 AND size(formats) > 0")
+        last_page = pages.agg(F.max("page_no")).first()[0]
+        if last_page is None:
+            yield None
+            return
+        ledger = pages.where(F.col("page_no") == 0).select(
+            "pull_id",
+            F.explode("formats").alias("format"),
+            snapshot_name().alias("snapshot_name"),
+            F.col("pull_records").alias("records"),
+            F.col("pull_keys").alias("header"),
+            F.lit(self.run_no or len(earlier) + 1).alias("finished_in_run"),
         )
-        texts = F.array(*(F.struct(F.lit(name), _TEXTS[name]()) for name in self.formats))
-        (
-            _dealt_into_files(named, self.pages_per_file)
-            .select("snapshot", "page_no", F.inline(texts).alias("format", "text"))
+        files = self.file_texts(pages, responses, paging, last_page).write.options(**_PLAIN_FILES)
+        with staging_folder(self.spark, self.folder) as staging:
+            batch = f"{staging}/batch"
+            run_together(
+                self.spark,
+                partial(files.partitionBy("format", "snapshot").text, batch),
+                partial(ledger.write.parquet, f"{staging}/ledger"),
+            )
+            rename(self.spark, f"{staging}/ledger", f"{batch}/ledger")
+            yield batch
+
+    def file_texts(
+        self, pages: DataFrame, responses: DataFrame, paging: Paging, last_page: int
+    ) -> DataFrame:
+        """Each page's text in each of its ``formats``, in the task and the order of its file.
+
+        A response tells by itself which task is its file's, so one shuffle of the bodies both
+        joins them and lays them out. A task writes one file per snapshot and names it by its own
+        number. A pull's files go to consecutive tasks, so they sort in source order.
+        """
+        starts, per_file = task_count(self.spark), self.pages_per_file
+        task = F.expr(f"int(pmod(hash(pull_id), {starts}) + page_no div {per_file})")
+        tasks = starts + last_page // per_file
+
+        def dealt(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("task", task).repartitionById(tasks, "task")
+
+        bodies = responses.where(paging.may_be_page()).withColumn("page_no", paging.page_no())
+        bodies = dealt(bodies).select("task", "response_id", "body")
+        filled = bodies.join(dealt(pages).hint("shuffle_hash"), ["task", "response_id"])
+        texts = (
+            F.struct(F.lit(name), F.when(F.array_contains("formats", name), _TEXTS[name]()))
+            for name in self.formats
+        )
+        return (
+            filled.withColumn("snapshot", F.concat_ws(".", snapshot_name(), "pull_id"))
+            .withColumn("header", F.map_from_arrays("pull_keys", "pull_keys"))
+            .withColumn("opens_file", F.col("page_no") % per_file == 0)
+            .select("snapshot", "page_no", F.inline(F.array(*texts)).alias("format", "text"))
+            .dropna(subset="text")
             .sortWithinPartitions("format", "snapshot", "page_no")
             .drop("page_no")
-            .write.partitionBy("format", "snapshot")
-            # A file that Spark cut in two would lack its header in the second half.
-            .option("maxRecordsPerFile", 0)
-            .text(batch)
         )
-        return batch
+
+    def batches(self) -> list[str]:
+        """The finished batches. Where a rename is a copy, the ledger is the last to arrive."""
+        names = children(self.spark, self.folder, r"batch-\d{8}")
+        folders = (f"{self.folder}/{name}" for name in names)
+        return [folder for folder in folders if exists(self.spark, f"{folder}/ledger")]
 
     def ledger(self) -> DataFrame:
-        """A row per finished snapshot: pull, name, records, columns, and the run that wrote it."""
-        paths = [current_version(self.spark, f"{b}/ledger") for b in self._finished_batches()]
-        return read_folders(self.spark, paths, _LEDGER)
+        """A row per snapshot and format: pull, name, records, keys, and the run that wrote it."""
+        return read_folders(self.spark, [f"{batch}/ledger" for batch in self.batches()], _LEDGER)
 
-    def read_json(self) -> DataFrame:
-        """``pull_id`` and ``record`` for every line of the finished JSON snapshots."""
-        lines = self._read("json", self.spark.read.format("text"), ["value"])
-        return lines.select("pull_id", F.col("value").alias("record"))
+    def read_json(self, dataset_name: str | None = None) -> DataFrame:
+        """Each JSON ``record``, with its ``pull_id``, ``started_at`` and ``place`` in order."""
+        lines = self._read("json", self.spark.read.format("text"), ["value"], dataset_name)
+        return lines.withColumnRenamed("value", "record")
 
-    def read_csv(self) -> DataFrame:
-        """``pull_id`` and ``cells`` for every data row of the finished CSV snapshots.
+    def read_csv(self, dataset_name: str | None = None, *, skip_header: bool = True) -> DataFrame:
+        """The same for the CSV snapshots: each row's ``cells``, and the ``header`` that names them.
 
-        Rows are padded with nulls to the width of the widest snapshot. Empty cells are null.
+        Empty cells are null.
         """
-        return self._read_cells(skip_header=True)
-
-    def read_csv_headers(self) -> DataFrame:
-        """``pull_id`` and ``header``: the row with which a CSV snapshot's files begin."""
-        return (
-            self._read_cells(skip_header=False)
-            .withColumn("row_no", F.monotonically_increasing_id())
-            .groupBy("pull_id")
-            .agg(F.min_by("cells", "row_no").alias("cells"))
-            .join(self.ledger(), "pull_id")
-            .select("pull_id", F.slice("cells", 1, "width").alias("header"))
-        )
-
-    def _unfinished(self, rows: DataFrame) -> DataFrame:
-        """The rows of the pulls that have no finished snapshot."""
-        if not self._finished_batches():
-            return rows
-        flagged = KeySet(self.ledger(), "pull_id").flag(rows, F.col("pull_id"), "is_finished")
-        return flagged.where("NOT is_finished").drop("is_finished")
-
-    def _add_batch(self, pages: DataFrame, responses: DataFrame) -> None:
-        entries = (
-            completed_pulls(pages)
-            .where(F.col("records") > 0)
-            .select(
-                "pull_id",
-                snapshot_name().alias("snapshot_name"),
-                "records",
-                F.size("keys").alias("width"),
-                F.lit(self.run_no or len(self._finished_batches()) + 1).alias("finished_in_run"),
-            )
-        )
-        if not entries.isEmpty():
-            write_version(entries, f"{self.write_files(pages, responses)}/ledger")
-
-    def _read_cells(self, *, skip_header: bool) -> DataFrame:
-        width = self.ledger().agg(F.max("width")).first()[0] or 1
+        headers = self.ledger().where("format = 'csv'").select("pull_id", "header")
+        width = headers.agg(F.max(F.size("header"))).first()[0] or 1
         cells = [f"cell_{index}" for index in range(width)]
         options = {**LOSSLESS_CSV, "header": skip_header, "maxColumns": width + 1}
-        rows = self._read("csv", self.spark.read.format("csv").options(**options), cells)
-        return rows.selectExpr("pull_id", f"array({', '.join(cells)}) AS cells")
+        reader = self.spark.read.format("csv").options(**options)
+        rows = lookup(self._read("csv", reader, cells, dataset_name), headers, ["pull_id"])
+        return rows.withColumn("cells", F.slice(F.array(*cells), 1, F.size("header"))).drop(*cells)
+
+    def _missing_formats(self) -> DataFrame:
+        """Per pull that has some snapshot: its records, and this run's formats that it lacks."""
+        missing = F.array_except(F.lit(self.formats), F.collect_set("format")).alias("formats")
+        return self.ledger().groupBy("pull_id").agg(F.max("records").alias("records"), missing)
+
+    def _read(
+        self, file_format: str, reader: DataFrameReader, columns: list[str], dataset: str | None
+    ) -> DataFrame:
+        def named(parts: str) -> Column:
+            return F.regexp_replace("snapshot", _FOLDER, parts)
 
-    def _read(self, file_format: str, reader: DataFrameReader, columns: list[str]) -> DataFrame:
         schema = ", ".join(f"{name} string" for name in (*columns, "snapshot"))
-        paths = [f"{batch}/format={file_format}" for batch in self._finished_batches()]
+        paths = (f"{batch}/format={file_format}" for batch in self.batches())
+        split = ("_metadata.file_name", "_metadata.file_block_start")
         # By default each snapshot's folder is listed by a task of its own.
         with settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
-            batches = [reader.load(path, schema=schema) for path in paths]
-        rows = reduce(DataFrame.unionByName, batches, small_table(self.spark, [], schema))
-        return rows.withColumn("pull_id", F.substring_index("snapshot", ".", -1).cast("bigint"))
-
-    def _batches(self) -> list[str]:
-        names = children(self.spark, self.folder, r"batch-\d{8}")
-        return [f"{self.folder}/{name}" for name in names]
-
-    def _finished_batches(self) -> list[str]:
-        return [batch for batch in self._batches() if is_published(self.spark, f"{batch}/ledger")]
+            batches = [reader.load(p, schema=schema) for p in paths if exists(self.spark, p)]
+        none = small_table(self.spark, [], f"{schema}, file string, split_start bigint")
+        rows = reduce(DataFrame.union, (batch.select("*", *split) for batch in batches), none)
+        if dataset is not None:
+            rows = rows.where(named("$1") == dataset)
+        pull_id = F.substring_index("snapshot", ".", -1).cast("bigint").alias("pull_id")
+        file_no = F.split_part("file", F.lit("-"), F.lit(2)).cast("int").alias("file_no")
+        serial = F.monotonically_increasing_id().alias("serial")
+        return rows.select(
+            pull_id,
+            named("$2-$3-$4 $5:$6:$7").cast("timestamp_ntz").alias("started_at"),
+            F.struct(pull_id, file_no, "split_start", serial).alias("place"),
+            *columns,
+        )

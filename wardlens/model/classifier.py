@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.bounded import collect_bounded, small_table, translate
+from wardlens.options import MAX_COEFFICIENTS
 from wardlens.sources.published import publish, read_published
 
 INTERCEPT = "intercept"
 
-MAX_COEFFICIENTS = 1_000_000
-
 _COEFFICIENTS = "risk_tier string, term string, coefficient double"
 
 
@@ -29,6 +28,7 @@ class TierModel:
 
     tiers: list[str]
     coefficients: dict[str, list[float]]
+    training_rows: int = 0
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities`` by tier, the ``predicted_tier`` and its ``probability``.
@@ -84,19 +84,22 @@ class TierModel:
 
     def save(self, spark: SparkSession, path: str) -> DataFrame:
         """Publish the model, and return its table as read back."""
-        return publish(self.table(spark), path)
+        size = F.lit(self.training_rows).cast("bigint")
+        saved = publish(self.table(spark).withColumn("training_rows", size), path)
+        return saved.drop("training_rows")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TierModel":
-        saved = read_published(spark, path, _COEFFICIENTS)
+        saved = read_published(spark, path, f"{_COEFFICIENTS}, training_rows bigint")
         rows = sorted(collect_bounded(saved, MAX_COEFFICIENTS, "coefficients"))
         coefficients: dict[str, list[float]] = {}
-        for _, term, value in rows:
-            coefficients.setdefault(term, []).append(value)
-        return cls(sorted({tier for tier, _, _ in rows}), coefficients)
+        for row in rows:
+            coefficients.setdefault(row.term, []).append(row.coefficient)
+        tiers = sorted({row.risk_tier for row in rows})
+        return cls(tiers, coefficients, rows[0].training_rows if rows else 0)
 
 
-def probability_of(tier: str) -> Column:
+def probability_of(tier: str | Column) -> Column:
     """For a scored row: the tier's probability, 0 if it was never trained on, null if unscored."""
     probabilities = F.col("probabilities")
     return F.when(probabilities.isNotNull(), F.zeroifnull(probabilities[tier]))

@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.bounded import collect_bounded, translate
+from wardlens.options import MAX_CATEGORIES
 
 LABEL = "risk_tier"
 RATING = "hospital_overall_rating"
 
-# A model's coefficients must fit in memory; far more categories than this mean a wrong column.
-MAX_INDICATORS = 100_000
-
 
 @dataclass(frozen=True)
 class Features:
@@ -61,7 +59,7 @@ def indicator(column: str) -> Column:
 def learn_indicators(rows: DataFrame, features: Features = ALL_FEATURES) -> list[str]:
     """The indicators that the rows set: feature by feature, each in code point order."""
     found = rows.select(F.posexplode(F.array(*map(indicator, features.categorical))))
-    learned = collect_bounded(found.dropna().distinct(), MAX_INDICATORS, "categories")
+    learned = collect_bounded(found.dropna().distinct(), MAX_CATEGORIES, "categories")
     return [name for _, name in sorted(learned)]
 
 

@@ -20,6 +20,7 @@ from wardlens.model.features import (
 )
 from wardlens.model.splits import tier_sizes
 from wardlens.operators.bounded import translate
+from wardlens.options import ROTATE_INDICATORS
 from wardlens.session import run_together
 from wardlens.sources.folders import materialize
 
@@ -28,17 +29,14 @@ MAX_ITERATIONS = 1_000
 # Probabilities then lie within about 1e-6 of those at the exact optimum.
 TOLERANCE = 1e-7
 
-# Rotated vectors are dense, which stops paying off beyond this length.
-MAX_ROTATED_INDICATORS = 256
-
 _ROUNDING_NOISE = 1e-12
 
 
 def tally(dataset: DataFrame, *also_by: str) -> DataFrame:
     """Store the complete rows as distinct feature-and-label patterns with their number of ``rows``.
 
-    Fitting and evaluating on these gives the same results as on the rows. Every feature has few
-    values, so the solver's many passes stay small however large the dataset grows.
+    Fitting and evaluating on these gives the same results as on the rows. The solver's many passes
+    then read a narrow stored table, which stops growing once the patterns repeat.
     """
     patterns = dataset.where(is_complete()).groupBy(*ALL_FEATURES.columns, LABEL, *also_by)
     return materialize(patterns.agg(F.count("*").alias("rows")))
@@ -59,8 +57,8 @@ def _encoded(examples: DataFrame, indicators: list[str]) -> tuple[DataFrame, np.
     """
     encoder = CountVectorizerModel.from_vocabulary(indicators, "categories", "indicators")
     one_hot = encoder.transform(examples)
-    features = {name.partition("=")[0] for name in indicators}
-    if not len(features) < len(indicators) <= MAX_ROTATED_INDICATORS:
+    are_constant = len({name.partition("=")[0] for name in indicators}) == len(indicators)
+    if are_constant or not ROTATE_INDICATORS.of(examples.sparkSession):
         return one_hot.withColumnRenamed("indicators", "encoded"), None
     axes = PCA(k=len(indicators), inputCol="indicators", outputCol="rotated").fit(one_hot)
     varying = np.flatnonzero(axes.explainedVariance.toArray() > _ROUNDING_NOISE).tolist()
@@ -80,8 +78,9 @@ def fit(tallies: DataFrame, features: Features = ALL_FEATURES, c: float = 1.0) -
         partial(learn_indicators, tallies, features),
     )
     tiers, terms = list(sizes), [INTERCEPT, *features.numeric, *indicators]
+    rows = sum(sizes.values())
     if len(tiers) < 2:
-        return TierModel(tiers, {term: [0.0] * len(tiers) for term in sorted(terms)})
+        return TierModel(tiers, {term: [0.0] * len(tiers) for term in sorted(terms)}, rows)
 
     tier = F.col(LABEL)
     examples = tallies.select(
@@ -96,7 +95,7 @@ def fit(tallies: DataFrame, features: Features = ALL_FEATURES, c: float = 1.0) -
         family="multinomial",
         weightCol="weight",
         # MLlib averages the loss over the total weight, which balancing leaves at the row count.
-        regParam=1 / (c * sum(sizes.values())),
+        regParam=1 / (c * rows),
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
@@ -106,4 +105,4 @@ def fit(tallies: DataFrame, features: Features = ALL_FEATURES, c: float = 1.0) -
     of_numbers, of_encoded = np.split(fitted.coefficientMatrix.toArray().T, [len(features.numeric)])
     of_indicators = of_encoded if axes is None else axes @ of_encoded
     by_term = np.vstack([intercepts - intercepts.mean(), of_numbers, of_indicators])
-    return TierModel(tiers, dict(sorted(zip(terms, by_term.tolist(), strict=True))))
+    return TierModel(tiers, dict(sorted(zip(terms, by_term.tolist(), strict=True))), rows)

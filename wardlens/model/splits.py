@@ -6,7 +6,8 @@ with them, so the dataset is neither sorted nor shuffled.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -15,13 +16,17 @@ from pyspark.sql import functions as F
 
 from wardlens.model.features import LABEL, is_complete
 from wardlens.operators.bounded import collect_bounded, translate
+from wardlens.options import MAX_TIERS
 
 TRAIN, TEST = "train", "test"
 SEED = 42
 TEST_SHARE = Fraction(1, 4)
 
-# There should be three tiers; beyond this many the column is not a class label.
-MAX_TIERS = 1_000
+# Draws fall into buckets by this many leading bits. Only the buckets with a cut are sorted.
+_BUCKET_BITS = 12
+
+# From each tier's size to the sizes of its shares.
+Sharing = Callable[[Mapping[str, int]], Mapping[str, Sequence[int]]]
 
 
 def tier_sizes(rows: DataFrame, size: Column | None = None) -> dict[str, int]:
@@ -44,45 +49,40 @@ def training_quotas(sizes: Mapping[str, int], test_share: Fraction = TEST_SHARE)
     return quotas
 
 
-def _draws_at(draws: DataFrame, ranks: Mapping[str, list[int]], largest_tier: int) -> dict:
-    """The draws that stand at the given ranks of their tiers, by tier and rank.
+def _cuts(draws: DataFrame, share_out: Sharing) -> dict[str, list[dict]]:
+    """For each tier, the first draw of every share but the first.
 
-    Draws fall into about the square root of ``largest_tier`` buckets by their leading bits.
-    Bucket counts tell which buckets hold the ranks, and only those are sorted.
+    One pass counts the draws by bucket, which tells each cut's bucket and its place in there.
     """
-    bits = largest_tier.bit_length() // 2 + 1
-    bucketed = draws.withColumn("bucket", F.shiftright("draw.hash", 64 - bits))
-    wanted = translate(F.col(LABEL), ranks, "array<bigint>")
-    through = F.sum("count").over(Window.partitionBy(LABEL).orderBy("bucket"))
-    before = F.col("before")
-    holders = (
-        bucketed.groupBy(LABEL, "bucket")
-        .count()
-        .withColumn("before", through - F.col("count"))
-        .where(F.exists(wanted, lambda rank: (rank - before).between(1, F.col("count"))))
-    )
+    draws = draws.withColumn("bucket", F.shiftright("draw.hash", 64 - _BUCKET_BITS))
+    counted = draws.groupBy(LABEL, "bucket").count().groupBy(LABEL)
+    in_order = counted.agg(F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("all"))
+    tiers = collect_bounded(in_order.select(LABEL, "all.bucket", "all.count"), MAX_TIERS, "tiers")
+    shares = share_out({tier: sum(counts) for tier, _, counts in sorted(tiers)})
+
+    places = {tier: [] for tier in shares}
+    for tier, buckets, counts in tiers:
+        before = [0, *accumulate(counts)]
+        for taken in accumulate(shares[tier]):
+            if taken < before[-1]:
+                holder = bisect_left(before, taken + 1) - 1
+                places[tier].append([buckets[holder], taken + 1 - before[holder]])
+    wanted = translate(F.col(LABEL), places, "array<array<bigint>>")
     in_bucket = F.row_number().over(Window.partitionBy(LABEL, "bucket").orderBy("draw"))
-    # Each wanted rank has one holder and one row, which bounds the broadcast and the collect.
+    # Each wanted place holds one row, which bounds the collect.
     found = (
-        bucketed.join(F.broadcast(holders), [LABEL, "bucket"])
-        .withColumn("rank", before + in_bucket)
-        .where(F.array_contains(wanted, F.col("rank")))
+        draws.where(F.exists(wanted, lambda place: place[0] == F.col("bucket")))
+        .withColumn("place", F.array("bucket", in_bucket))
+        .where(F.array_contains(wanted, F.col("place")))
     )
-    return {(row[LABEL], row["rank"]): row["draw"].asDict() for row in found.collect()}
+    by_place = {(row[LABEL], *row.place): row.draw.asDict() for row in found.collect()}
+    return {tier: [by_place[tier, *place] for place in own] for tier, own in places.items()}
 
 
-def _share_no(
-    dataset: DataFrame, shares: Mapping[str, Sequence[int]], key: str, seed: int
-) -> Column:
+def _share_no(dataset: DataFrame, share_out: Sharing, key: str, seed: int) -> Column:
     """Which of its tier's shares, from 0, a complete row falls into; null for other rows."""
     draw = F.expr(f"struct(xxhash64({seed}, {key}) AS hash, string({key}) AS key)")
-    first_ranks = {
-        tier: [taken + 1 for taken in accumulate(sizes) if taken < sum(sizes)]
-        for tier, sizes in shares.items()
-    }
-    draws = dataset.where(is_complete()).select(LABEL, draw.alias("draw"))
-    found = _draws_at(draws, first_ranks, max(map(sum, shares.values()), default=0))
-    cuts = {tier: [found[tier, rank] for rank in ranks] for tier, ranks in first_ranks.items()}
+    cuts = _cuts(dataset.where(is_complete()).select(LABEL, draw.alias("draw")), share_out)
     own_cuts = translate(F.col(LABEL), cuts, "array<struct<hash: bigint, key: string>>")
     return F.when(is_complete(), F.size(F.filter(own_cuts, lambda cut: cut <= draw)))
 
@@ -91,17 +91,26 @@ def with_split(
     dataset: DataFrame, key: str = "line_no", test_share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``: train or test, or null for an incomplete row. ``key`` must be unique."""
-    sizes = tier_sizes(dataset)
-    quotas = training_quotas(sizes, test_share)
-    shares = {tier: (quotas[tier], size - quotas[tier]) for tier, size in sizes.items()}
-    side = F.get(F.lit([TRAIN, TEST]), _share_no(dataset, shares, key, seed))
+
+    def share_out(sizes: Mapping[str, int]) -> dict[str, tuple[int, int]]:
+        quotas = training_quotas(sizes, test_share)
+        return {tier: (quotas[tier], size - quotas[tier]) for tier, size in sizes.items()}
+
+    side = F.get(F.lit([TRAIN, TEST]), _share_no(dataset, share_out, key, seed))
     return dataset.withColumn("split", side)
 
 
 def with_fold(dataset: DataFrame, folds: int, key: str = "line_no", seed: int = SEED) -> DataFrame:
-    """Add ``fold``, from 1, or null for an incomplete row. Each tier is dealt out evenly."""
-    shares = {
-        tier: [size // folds + (fold < size % folds) for fold in range(folds)]
-        for tier, size in tier_sizes(dataset).items()
-    }
-    return dataset.withColumn("fold", _share_no(dataset, shares, key, seed) + 1)
+    """Add ``fold``, from 1, or null for an incomplete row.
+
+    The deal goes on from one tier to the next, so each tier and the whole are spread evenly.
+    """
+
+    def share_out(sizes: Mapping[str, int]) -> dict[str, list[int]]:
+        dealt = accumulate(sizes.values(), initial=0)
+        return {
+            tier: [len(range((fold - before) % folds, size, folds)) for fold in range(folds)]
+            for (tier, size), before in zip(sizes.items(), dealt)
+        }
+
+    return dataset.withColumn("fold", _share_no(dataset, share_out, key, seed) + 1)

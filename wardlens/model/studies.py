@@ -14,6 +14,7 @@ from wardlens.model.features import ALL_FEATURES, LABEL, RATING, Features, is_co
 from wardlens.model.fitting import fit, tally
 from wardlens.model.metrics import class_report, overall_scores
 from wardlens.model.splits import TEST, TRAIN, with_fold, with_split
+from wardlens.operators.bounded import small_table
 from wardlens.session import run_together
 
 TOP_RATING = 5
@@ -43,7 +44,10 @@ def _predictions(model: TierModel, tallies: DataFrame) -> DataFrame:
 def cross_validate(
     dataset: DataFrame, grid: Sequence[Decimal] = PENALTY_GRID, folds: int = 4
 ) -> DataFrame:
-    """For each C and fold, the scores on that fold of a model fitted on the others."""
+    """For each C and fold, the scores on that fold of a model fitted on the others.
+
+    A fold is empty only if there are fewer complete rows than folds. Its scores are then null.
+    """
     tallies = tally(with_fold(dataset, folds), "fold")
 
     def trial(c: Decimal, fold: int) -> DataFrame:
@@ -52,9 +56,15 @@ def cross_validate(
         setting = {"c": F.lit(c).cast("decimal(3,2)"), "fold": F.lit(fold)}
         return _predictions(model, tallies.where(is_held_out)).withColumns(setting)
 
-    trials = (partial(trial, *setting) for setting in product(grid, range(1, folds + 1)))
+    every_setting = list(product(grid, range(1, folds + 1)))
+    trials = (partial(trial, *setting) for setting in every_setting)
     predictions = reduce(DataFrame.union, run_together(dataset.sparkSession, *trials))
-    return overall_scores(predictions, "c", "fold")
+    listed = [{"c": str(c), "fold": fold} for c, fold in every_setting]
+    return (
+        small_table(dataset.sparkSession, listed, "c decimal(3,2), fold int")
+        .join(overall_scores(predictions, "c", "fold"), ["c", "fold"], "left")
+        .fillna(0, ["test_rows"])
+    )
 
 
 def leakage_ablation(dataset: DataFrame) -> DataFrame:

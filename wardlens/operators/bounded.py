@@ -1,18 +1,24 @@
 """Move small facts, such as column names or class counts, between Spark and Python."""
 
 import json
+import zlib
 from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.options import Option
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect rows that ought to be few. Beyond the limit this fails; it never truncates."""
+_ENTRIES_PER_MAP = 16
+
+
+def collect_bounded(rows: DataFrame, option: Option, what: str) -> list[Row]:
+    """Collect rows that ought to be few. Beyond the option's limit this fails, not truncates."""
+    limit = option.of(rows.sparkSession)
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
-        raise ValueError(f"Found more than {limit:,} {what}.")
+        raise ValueError(f"Found more than {limit:,} {what}. Raise {option.name} to allow that.")
     return collected
 
 
@@ -25,6 +31,13 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 
 
 def translate(key: Column, mapping: Mapping[str, Any], value_type: str) -> Column:
-    """A key's value in a small mapping; null if it has none."""
-    constant = F.from_json(F.lit(json.dumps(mapping)), f"map<string, {value_type}>")
-    return F.try_element_at(constant, key)
+    """A key's value in a mapping that fits in memory; null if it has none.
+
+    Spark searches a map from its start, so the mapping is dealt into short ones by checksum.
+    """
+    parts = [{} for _ in range(len(mapping) // _ENTRIES_PER_MAP + 1)]
+    for name, value in mapping.items():
+        parts[zlib.crc32(name.encode()) % len(parts)][name] = value
+    constant = F.from_json(F.lit(json.dumps(parts)), f"array<map<string, {value_type}>>")
+    place = (F.crc32(key) % len(parts)).cast("int") if len(parts) > 1 else 0
+    return F.try_element_at(F.get(constant, place), key)

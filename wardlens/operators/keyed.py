@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,21 +27,6 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _pick(rows, key, order, F.min_by)
 
 
-def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per numeric key in each Arrow batch, without a shuffle.
-
-    On a stream, ``dropDuplicates`` has no partial step and sends every copy of a row to one task.
-    After this, that task gets one copy per batch of some thousand rows.
-    """
-
-    def thinned(batches):
-        for batch in batches:
-            _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
-
-    return rows.mapInArrow(thinned, rows.schema)
-
-
 def merge(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], compare: Sequence[str]
 ) -> DataFrame:

@@ -5,27 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.options import BROADCAST_BYTES
 from wardlens.session import task_count
 from wardlens.sources.folders import materialize
 
-# The session setting for the largest table, in measured bytes, that a lookup may broadcast.
-BROADCAST_SETTING = "spark.wardlens.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
-
 # A key is hot from this share of the rows, so there are at most 1,000 hot keys.
 HOT_SHARE = 0.001
 
 _BYTES_PER_VALUE = 16
+# Arrays and structs take up to this many times the bytes of their JSON text.
+_NESTED_OVERHEAD = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of plain columns against the broadcast limit. This scans it once."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """Measure a table against the broadcast limit. This scans it once."""
     row_bytes = F.lit(_BYTES_PER_VALUE * len(table.columns))
     for column, sql_type in table.dtypes:
-        if sql_type == "string":
+        if sql_type in ("string", "binary"):
             row_bytes += F.zeroifnull(F.octet_length(column))
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+        elif "<" in sql_type:
+            row_bytes += _NESTED_OVERHEAD * F.zeroifnull(F.octet_length(F.to_json(column)))
+    total = table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return total <= BROADCAST_BYTES.of(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """One side of a join without hot keys: broadcast if it measures small, otherwise shuffled."""
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def salted_left_join(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -51,13 +57,19 @@ def salted_left_join(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> D
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left-join a stored table that has one row per key: broadcast if it is small, else salted."""
+    """Left-join a stored table that has few rows per key: broadcast if it is small, else salted."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), "left")
     return salted_left_join(rows, table, key)
 
 
-def _without_match(groups: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def matching(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``lookup`` as an inner join."""
+    found = lookup(rows, table.withColumn("is_listed", F.lit(True)), key)
+    return found.where("is_listed").drop("is_listed")
+
+
+def without_match(groups: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows of an aggregate whose key the table lacks.
 
     Spark would push an anti join below the aggregate, where a hot key still has all its rows.
@@ -84,8 +96,12 @@ class KeySet:
             listed = F.broadcast(self._keys.withColumn("listed", F.lit(True)))
             answered, is_key = asking.join(listed, "sought", "left"), is_listed
         else:
-            strangers = _without_match(asking.select("sought").distinct(), self._keys, "sought")
+            strangers = without_match(asking.select("sought").distinct(), self._keys, "sought")
             listed = materialize(strangers).withColumn("listed", F.lit(True))
             answered = lookup(asking, listed, ["sought"])
             is_key = ~is_listed & F.col("sought").isNotNull()
         return answered.withColumn(name, is_key).drop("sought", "listed")
+
+    def others(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` is none of the keys."""
+        return self.flag(rows, F.col(column), "is_key").where("NOT is_key").drop("is_key")

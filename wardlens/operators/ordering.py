@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.sources.folders import materialize_in_order
+from wardlens.operators.lookup import lookup
+from wardlens.sources.folders import materialize, materialize_in_order
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], within: str | None = None) -> DataFrame:
     """Sort rows in an order that has no ties, and add each one's ``position``, from 1.
 
-    ``within`` restarts the count for each value of a column. It must have a handful of non-null
-    values, as one count per value and sorted slice is broadcast.
+    ``within`` restarts the count for each value of a column. That column must not be null.
     """
     group = F.col(within) if within else F.lit("")
     # Range bounds come from a sample, so the slices are stored before they are counted.
@@ -32,9 +32,12 @@ def with_position(rows: DataFrame, order: Sequence[Column], within: str | None =
         .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
         .select("group", "slice", (rows_before + 1 - F.col("first")).alias("shift"))
     )
-    return sliced.join(F.broadcast(shifts), ["group", "slice"]).select(
-        *rows.columns, (F.col("serial") + F.col("shift")).alias("position")
-    )
+    if within:
+        shifted = lookup(sliced, materialize(shifts), ["group", "slice"])
+    else:
+        # There is one shift per partition.
+        shifted = sliced.join(F.broadcast(shifts), ["group", "slice"])
+    return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias("position"))
 
 
 def with_previous(

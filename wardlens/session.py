@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,12 +14,14 @@ Settings = Mapping[str, str | int | bool]
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A response body is up to 1 MB, so the default batch of 4,096 rows may not fit in memory.
+SMALL_READ_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
+
 # No result depends on these; they keep large runs fast and within memory.
 RECOMMENDED_SETTINGS = {
     # Split the hot partitions of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A response body is up to 1 MB, so the default batch of 4,096 rows may not fit in memory.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    **SMALL_READ_BATCHES,
 }
 
 
@@ -27,11 +30,16 @@ def unless_configured(spark: SparkSession, values: Settings) -> Settings:
     return {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
 
 
+def set_defaults(spark: SparkSession, values: Settings) -> None:
+    """Make the settings that have not been made. They stay, since results are computed later."""
+    for name, value in unless_configured(spark, values).items():
+        spark.conf.set(name, value)
+
+
 def build_session(name: str = "wardlens") -> SparkSession:
     """A session with the recommended settings, except those that the cluster makes itself."""
     spark = SparkSession.builder.appName(name).getOrCreate()
-    for setting, value in unless_configured(spark, RECOMMENDED_SETTINGS).items():
-        spark.conf.set(setting, value)
+    set_defaults(spark, RECOMMENDED_SETTINGS)
     return spark
 
 
@@ -72,5 +80,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]

@@ -3,7 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +19,8 @@ SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, _HADOOP_PATH)(path)
@@ -44,6 +48,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def change_stamp(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """What differs once a file or folder has been rewritten or added to: path, time and size."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getPath().toString(), status.getModificationTime(), size_in_bytes(spark, path)
+
+
 def children(spark: SparkSession, path: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a regular expression; none if it is missing."""
     file_system, location = _locate(spark, path)
@@ -53,14 +64,49 @@ def children(spark: SparkSession, path: str, pattern: str) -> list[str]:
     return sorted(name for name in names if re.fullmatch(pattern, name))
 
 
-def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
-    """The rows in any number of Parquet folders, or in none."""
+def read_folders(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str, *, nested: bool = False
+) -> DataFrame:
+    """The rows in any number of Parquet folders, or in none; if ``nested``, in subfolders too."""
     if paths:
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=nested)
     ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
     return small_table(spark, [], ddl)
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    (file_system, source), (_, destination) = _locate(spark, path), _locate(spark, target)
+    if file_system.exists(destination) or not file_system.rename(source, destination):
+        raise OSError(f"Could not put {path} in place as {target}.")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path in ``parent`` that readers skip, to be written and then renamed.
+
+    Whatever is still there when the block ends is removed.
+    """
+    path = f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
+def remembered(spark: SparkSession, path: str, text: str) -> str:
+    """The text in a small file. If there is no such file yet, it is made with the given text."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        with staging_folder(spark, path.rpartition("/")[0]) as staged:
+            with closing(file_system.create(_locate(spark, staged)[1])) as sink:
+                sink.write(text.encode())
+            rename(spark, staged, path)
+    with closing(file_system.open(location)) as source:
+        return source.readAllBytes().decode()
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
@@ -73,21 +119,33 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the cluster's shared scratch space; it goes when Spark exits."""
+    """Make a folder in the cluster's shared scratch space; it goes with its scope or with Spark."""
     path = f"{_scratch_root(spark).rstrip('/')}/wardlens-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if scope := _open_scope.get():
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block makes when it ends. No later read may need them."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
+def materialize(rows: DataFrame, by: Sequence[str] = (), **options: str | int) -> DataFrame:
     """Compute rows once into shared scratch space and read them from there.
 
-    Unlike a cache this outlives any executor, and it tells the planner their real size.
+    Unlike a cache this outlives any executor, and it tells the planner their real size. The
+    columns ``by``, which must have few values, get a folder per value.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).partitionBy(*by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

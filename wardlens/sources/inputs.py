@@ -1,30 +1,46 @@
 """Read a job's input tables from a data folder, with their declared schemas."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.schema import PULLS, RESPONSES, Table
-from wardlens.sources.folders import exists
-from wardlens.sources.published import current_version, is_published
+from wardlens.session import SMALL_READ_BATCHES, set_defaults
+from wardlens.sources.folders import exists, read_folders
+from wardlens.sources.published import finished_versions
 
 
-def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
-    path = f"{data_dir}/{table.name}"
-    return exists(spark, f"{path}.parquet") or is_published(spark, path)
+def added_path(data_dir: str, table: Table) -> str:
+    """Where downloads append to a table."""
+    return f"{data_dir}/{table.name}/added"
 
 
-def table_path(spark: SparkSession, data_dir: str, table: Table) -> str:
-    """Where a table lies: published as ``NAME`` by an earlier job, or else in ``NAME.parquet``."""
+def _places(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
     path = f"{data_dir}/{table.name}"
-    if is_published(spark, path):
-        return current_version(spark, path)
-    if exists(spark, f"{path}.parquet"):
-        return f"{path}.parquet"
-    raise FileNotFoundError(f"The table {table.name} is missing from {data_dir}.")
+    places = next(finished_versions(spark, path), f"{path}.parquet"), added_path(data_dir, table)
+    return [place for place in places if exists(spark, place)]
+
+
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    return bool(_places(spark, data_dir, table))
+
+
+def table_paths(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
+    """Where a table lies: published as ``NAME`` or else in ``NAME.parquet``, and appended to."""
+    places = _places(spark, data_dir, table)
+    if not places:
+        raise FileNotFoundError(f"The table {table.name} is missing from {data_dir}.")
+    if table.name == RESPONSES.name:
+        set_defaults(spark, SMALL_READ_BATCHES)
+    return places
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    rows = spark.read.schema(table.ddl).parquet(table_path(spark, data_dir, table))
-    return rows.selectExpr(*table.columns)
+    parts = (
+        read_folders(spark, [path], table.ddl, nested=path == added_path(data_dir, table))
+        for path in table_paths(spark, data_dir, table)
+    )
+    return reduce(DataFrame.unionByName, parts).selectExpr(*table.columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

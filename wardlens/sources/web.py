@@ -1,6 +1,7 @@
 """Ask a web source for consecutive pages, patiently and politely. This code runs in tasks."""
 
 import json
+import logging
 import time
 import urllib.error
 import urllib.parse
@@ -23,7 +24,8 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
             answer = refusal
         with answer:
             return answer.status, answer.read().decode("utf-8-sig", errors="replace")
-    except (OSError, HTTPException):
+    except (OSError, HTTPException) as error:
+        logging.getLogger(__name__).warning("The source gave no answer: %r", error)
         return None, None
 
 
@@ -51,7 +53,8 @@ class WebSource:
 
     :param url: a dataset's address, with ``{dataset_id}`` or ``{pull_id}`` where they belong.
     :param connections: how many tasks may talk to the source at once.
-    :param pause_seconds: how long a connection rests after each page.
+    :param pause_seconds: the least mean time between pages, over all connections together. Each
+        connection rests for that times their number.
     """
 
     url: str
@@ -89,6 +92,6 @@ class WebSource:
                 if records is not None or wait is None:
                     break
                 self.sleep(wait)
-            self.sleep(self.pause_seconds)
+            self.sleep(self.pause_seconds * self.connections)
             if not is_full:
                 return

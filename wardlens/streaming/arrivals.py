@@ -1,43 +1,72 @@
-"""Stored tables as streams of files."""
+"""Stored tables as streams of files.
 
+A stream needs one folder to which files are only ever added. A table that is such a folder is
+followed where it lies. Any other, such as a single file or a table that gets replaced, has its new
+rows copied into a landing folder whenever the stream starts.
+"""
+
+import hashlib
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.options import BATCH_BYTES
 from wardlens.schema import Table
-from wardlens.sources.folders import SMALL_ROW_GROUPS, is_file
-from wardlens.sources.inputs import table_path
-from wardlens.sources.published import current_version, is_published, write_version
+from wardlens.sources.appended import additions, append, read_appended
+from wardlens.sources.folders import (
+    SMALL_ROW_GROUPS,
+    change_stamp,
+    is_file,
+    materialize,
+    qualified,
+    remembered,
+    scratch_scope,
+    size_in_bytes,
+)
+from wardlens.sources.inputs import added_path, read_table, table_paths
 
-# A backlog is worked off in about this many batches, or in more if they would get too large.
-BACKLOG_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
+# A landing is cut into at least this many files, and a batch takes at most this share of it, so
+# that a stop loses only part of the work.
+_LANDED_FILES = 12
+_BATCH_SHARE = 0.42
 
-# A single file is cut into at least this many, so that each batch has several tasks.
-_LANDED_FILES = 4 * BACKLOG_BATCHES
-_MAX_ROWS_PER_LANDED_FILE = 100_000
 
+def _land(spark: SparkSession, data_dir: str, table: Table, landing: str) -> str:
+    """Copy the rows that have not landed yet, and return the folder of the latest copy.
 
-def follow_folder(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Stream a folder's Parquet files: those that are there now, and those that land later."""
-    backlog = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
-    share = math.ceil(backlog / BACKLOG_BATCHES) or MAX_FILES_PER_BATCH
-    reader = spark.readStream.option("maxFilesPerTrigger", min(share, MAX_FILES_PER_BATCH))
-    return reader.schema(table.ddl).parquet(folder)
+    Each copy is labelled with the state of its source, so an unchanged source is not read again.
+    A row counts as often as it is there, and one that has left the source has arrived all the same.
+    """
+    stamps = [change_stamp(spark, path) for path in table_paths(spark, data_dir, table)]
+    label = "-" + hashlib.sha256(repr(stamps).encode()).hexdigest()[:16]
+    earlier = additions(spark, landing)
+    if not (earlier and earlier[-1].endswith(label)):
+        with scratch_scope():
+            rows = read_table(spark, data_dir, table)
+            if earlier:
+                rows = materialize(rows.exceptAll(read_appended(spark, landing, table.ddl)))
+            per_file = math.ceil(rows.count() / _LANDED_FILES)
+            append(rows, landing, label, maxRecordsPerFile=per_file, **SMALL_ROW_GROUPS)
+    return f"{landing}/{additions(spark, landing)[-1]}"
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, output: str) -> DataFrame:
-    """A data folder's table as a stream.
+    """A data folder's table as a stream that keeps its progress in ``output``.
 
-    A folder is followed where it lies. A single file would be a single batch, so it is first
-    cut into several files under ``output``, once; a restart finds them there.
+    Progress is kept by file name. So if the table has moved, its rows would all count again, and
+    this raises instead.
     """
-    path = table_path(spark, data_dir, table)
-    if is_file(spark, path):
-        landing = f"{output}/landing"
-        if not is_published(spark, landing):
-            rows = spark.read.schema(table.ddl).parquet(path)
-            per_file = min(math.ceil(rows.count() / _LANDED_FILES), _MAX_ROWS_PER_LANDED_FILE)
-            write_version(rows, landing, maxRecordsPerFile=per_file, **SMALL_ROW_GROUPS)
-        path = current_version(spark, landing)
-    return follow_folder(spark, path, table)
+    folder, *others = table_paths(spark, data_dir, table)
+    plain, limit = f"{data_dir}/{table.name}.parquet", BATCH_BYTES.of(spark)
+    if others or folder not in (plain, added_path(data_dir, table)) or is_file(spark, folder):
+        folder = f"{output}/landing"
+        landed = size_in_bytes(spark, _land(spark, data_dir, table, folder))
+        limit = min(limit, math.ceil(landed * _BATCH_SHARE))
+    followed = remembered(spark, f"{output}/source", qualified(spark, folder))
+    if followed != qualified(spark, folder):
+        raise ValueError(
+            f"The stream in {output} has been following {followed}, but {table.name} is now stored "
+            "elsewhere. Add its new files there, or start over with another output folder."
+        )
+    reader = spark.readStream.options(maxBytesPerTrigger=limit, recursiveFileLookup=folder != plain)
+    return reader.schema(table.ddl).parquet(folder)

@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.analyses.ratios import with_ratio
-from wardlens.analyses.tiering import hospital_tiers
+from wardlens.analyses.tiering import facility_tiers
 from wardlens.dashboard.export import good_rows, parse_lines
-from wardlens.functions.numbers import mean_ratio
+from wardlens.functions.numbers import RATIO_UNIT, ratio_units, rounded_quotient
 from wardlens.functions.tiers import HIGH, STANDARD_RULE
 from wardlens.ingest.audits import fetch_health
 from wardlens.model.classifier import TierModel, probability_of
-from wardlens.operators.keyed import thin_out_copies
-from wardlens.operators.lookup import fits_broadcast
 from wardlens.schema import DETAIL, HOSPITALS, RATIO, RECENCY, RECENCY_FIELDS, TIERED, Field
 from wardlens.session import run_together
-from wardlens.streaming.flow import BatchFlow
-from wardlens.streaming.sinks import BatchLog, UpsertTable
+from wardlens.sources.folders import materialize
+from wardlens.sources.upserted import BucketedUpsertTable, UpsertTable
+from wardlens.streaming.flow import BatchFlow, BatchLog, StatefulFlow
 from wardlens.warehouse import screening
 
 # A row is late if it is received more than this long after its snapshot.
@@ -29,7 +28,8 @@ _HEALTH_COUNTS = ("requests", "timeouts", "http_errors", "bad_bodies")
 # Each stored row keeps the columns that tell how new it is.
 _CURRENT_HOSPITALS = replace(HOSPITALS, fields=(*HOSPITALS.delivered, *RECENCY_FIELDS))
 _CURRENT_RATIOS = replace(DETAIL, fields=(*DETAIL.key_fields, DETAIL.field(RATIO), *RECENCY_FIELDS))
-_CURRENT_TIERS = replace(TIERED, fields=(*TIERED.fields, Field("batch_id", "bigint")))
+_TIERS = TIERED.only("facility_id", "conditions_over_expected", "conditions_reported", "risk_tier")
+_CURRENT_TIERS = replace(TIERED, fields=(*_TIERS.fields, Field("batch_id", "bigint")))
 
 
 class FetchHealth(BatchFlow):
@@ -83,31 +83,67 @@ class CurrentHospitals(BatchFlow):
 class CurrentTiers(BatchFlow):
     """Keep the newest ratio per key, and tier anew the facilities that a batch names.
 
-    Tiers are recounted from the kept ratios, so a restatement can lower a tier as well.
+    Tiers are recounted from those facilities' kept ratios, so a restatement can lower a tier as
+    well. They are stored by facility; names and states are joined on when they are read.
     """
 
     def __init__(self, raw_readmissions: DataFrame, hospitals: DataFrame, folder: str):
         super().__init__(raw_readmissions, folder)
         self.hospitals = hospitals
-        self.ratios = UpsertTable(self.spark, f"{folder}/ratios", _CURRENT_RATIOS, RECENCY)
+        self.ratios = BucketedUpsertTable(self.spark, f"{folder}/ratios", _CURRENT_RATIOS, RECENCY)
         self.tiers = UpsertTable(self.spark, f"{folder}/tiers", _CURRENT_TIERS, ["batch_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.ratios.upsert(screening.valid_rows(batch, DETAIL))
         senders = batch.select(F.trim("facility_id").alias("facility_id")).distinct()
-        _, are_few = run_together(
-            self.spark,
-            partial(self.ratios.upsert, screening.valid_rows(batch, DETAIL)),
-            partial(fits_broadcast, senders),
-        )
-        ratios = self.ratios.read_unmerged()
-        # Picking out very many facilities would cost as much as tiering all of them.
-        if are_few:
-            ratios = ratios.join(F.broadcast(senders), "facility_id", "left_semi")
-        tiers = hospital_tiers(self.hospitals, self.ratios.newest(ratios))
+        tiers = facility_tiers(self.ratios.read_matching(senders))
         self.tiers.upsert(tiers.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def result(self) -> DataFrame:
-        return self.tiers.read().drop("batch_id")
+        return self.hospitals.join(self.tiers.read(), "facility_id").select(*TIERED.columns)
+
+
+class ConditionRisk(StatefulFlow):
+    """Records, records over and mean ratio per snapshot and condition; redeliveries count once.
+
+    Spark's state keeps the first and the last batch that brought each record. Unlike
+    ``dropDuplicates``, this aggregate merges a record's copies before it shuffles them.
+    """
+
+    def __init__(self, raw_readmissions: DataFrame, folder: str):
+        sightings = (
+            with_ratio(screening.valid_rows(raw_readmissions, DETAIL))
+            # In a stream this is the time of the batch, and is the same if that is run again.
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*RECENCY, "measure_name", RATIO)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        )
+        super().__init__(sightings, folder)
+        self.sums = BatchLog(self.spark, f"{folder}/sums")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        sums = (
+            batch.where("is_new")
+            .groupBy("snapshot_at", "measure_name")
+            .agg(
+                F.count("*").alias("records"),
+                F.count_if(STANDARD_RULE.is_over()).alias("records_over"),
+                F.sum(ratio_units()).alias("units"),
+            )
+        )
+        # The state moves on only if the batch is computed, even when the log has it already.
+        self.sums.append(materialize(sums), batch_id)
+
+    def result(self) -> DataFrame:
+        sums = self.sums.read(
+            """snapshot_at timestamp_ntz, measure_name string,
+               records bigint, records_over bigint, units bigint"""
+        )
+        return sums.groupBy("snapshot_at", "measure_name").agg(
+            F.sum("records").alias("records"),
+            F.sum("records_over").alias("records_over"),
+            rounded_quotient(F.sum("units"), F.sum("records") * RATIO_UNIT, 3).alias("avg_ratio"),
+        )
 
 
 class ArrivalQuality(BatchFlow):
@@ -140,21 +176,6 @@ class ArrivalQuality(BatchFlow):
         )
 
 
-def condition_risk(raw_readmissions: DataFrame) -> DataFrame:
-    """Records, records over and mean ratio per snapshot and condition; redeliveries count once."""
-    rows = with_ratio(screening.valid_rows(raw_readmissions, DETAIL))
-    return (
-        thin_out_copies(rows.select(*RECENCY, "measure_name", RATIO), "record_id")
-        .dropDuplicates(["record_id"])
-        .groupBy("snapshot_at", "measure_name")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(STANDARD_RULE.is_over()).alias("records_over"),
-            mean_ratio().alias("avg_ratio"),
-        )
-    )
-
-
 def scored_lines(lines: DataFrame, model: TierModel) -> DataFrame:
     """The predicted tier and the probability of High for each readable line of an export."""
     return model.score(good_rows(parse_lines(lines))).select(

@@ -1,4 +1,4 @@
-"""The three ways in which a stream reaches stored tables.
+"""The ways in which a stream reaches stored tables.
 
 A flow keeps its tables and its checkpoint in one folder, and resumes from there. None sets a
 watermark, since a row counts however late it is.
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlens.session import SHUFFLE_PARTITIONS, settings, task_count, unless_configured
-from wardlens.sources.folders import exists, read_folders
-from wardlens.sources.published import finished_versions, write_version
+from wardlens.sources.appended import add_named, read_appended
+from wardlens.sources.folders import exists, read_folders, scratch_scope
 
 # Without a watermark no state is ever dropped, so it has to live outside the heap.
 _STATE_ON_DISK = {
@@ -61,8 +61,23 @@ class AppendedRows(Flow):
         return self.rows.writeStream.format("parquet").option("path", f"{self.folder}/rows")
 
 
-class RunningTotals(Flow):
-    """Publish a streaming aggregate after each batch. Spark's state store holds the totals."""
+class BatchFlow(Flow):
+    """A flow that runs batch code on each micro-batch."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with a batch. Doing so twice must change nothing."""
+
+    def _writer(self) -> DataStreamWriter:
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.apply(batch, batch_id)
+
+        return self.rows.writeStream.foreachBatch(apply)
+
+
+class StatefulFlow(BatchFlow):
+    """A flow over a streaming aggregate. Each batch holds the groups that have just changed."""
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         # A stream takes its kind and number of state stores from the session when it first starts.
@@ -70,23 +85,22 @@ class RunningTotals(Flow):
         with settings(self.spark, {**stores, SHUFFLE_PARTITIONS: task_count(self.spark)}):
             return super().start(**trigger)
 
-    def result(self) -> DataFrame:
-        latest = next(finished_versions(self.spark, f"{self.folder}/totals"), None)
-        return read_folders(self.spark, [latest] if latest else [], self.rows.schema)
-
     def _writer(self) -> DataStreamWriter:
-        def save(totals: DataFrame, _batch_id: int) -> None:
-            write_version(totals, f"{self.folder}/totals")
+        return super()._writer().outputMode("update")
 
-        return self.rows.writeStream.outputMode("complete").foreachBatch(save)
 
+class BatchLog:
+    """An append-only table to which each micro-batch adds once, even if it is run again."""
 
-class BatchFlow(Flow):
-    """A flow that runs batch code on each micro-batch."""
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
 
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with a batch. Doing so twice must change nothing."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        name = f"{batch_id:08d}"
+        if not exists(self.spark, f"{self.path}/{name}"):
+            add_named(rows, self.path, name)
 
-    def _writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.foreachBatch(self.apply)
+    def read(self, schema: str) -> DataFrame:
+        """The given columns of all finished batches."""
+        return read_appended(self.spark, self.path, schema)

@@ -23,7 +23,7 @@ from wardlens.sources.inputs import read_table
 from wardlens.sources.published import is_published
 from wardlens.streaming import feeds
 from wardlens.streaming.arrivals import stream_table
-from wardlens.streaming.flow import AppendedRows, RunningTotals
+from wardlens.streaming.flow import AppendedRows
 
 
 def stream_page_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_condition_risk(
     """Keep each snapshot's national figures per condition current while its rows arrive."""
     folder = output or scratch_folder(spark)
     raw = stream_table(spark, data_dir, RAW_READMISSIONS, folder)
-    return RunningTotals(feeds.condition_risk(raw), folder).catch_up()
+    return feeds.ConditionRisk(raw, folder).catch_up()
 
 
 def stream_arrival_quality(
