@@ -1,5 +1,6 @@
 """Loads keep the right row, explain each refusal, and can be repeated or stopped at any point."""
 
+import re
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -7,7 +8,7 @@ import pytest
 
 from tests.rows import APRIL, JANUARY, JULY, hospital, raw_hospital, raw_readmission
 from tests.support import assert_same_rows, dicts, frame, plan_of, tuples, write_table
-from wardlens.analyses.jobs import risk_tiers
+from wardlens.analyses import jobs as analyses
 from wardlens.schema import (
     DETAIL,
     HOSPITALS,
@@ -18,6 +19,7 @@ from wardlens.schema import (
     SUMMARY,
     TIERED,
 )
+from wardlens.session import settings
 from wardlens.warehouse import history, jobs
 from wardlens.warehouse.store import Warehouse
 from wardlens.warehouse.submissions import SUBMITTED_DETAIL
@@ -89,14 +91,48 @@ def test_the_quarantine_holds_each_refused_record_as_it_came_with_all_its_faults
 
 def test_a_warehouse_serves_jobs_sql_and_single_groups(spark, loaded):
     warehouse, _ = loaded
-    tiers = risk_tiers(spark, warehouse.location)
+    tiers = analyses.risk_tiers(spark, warehouse.location)
     assert tuples(tiers) == [("01", "Hospital 01", None, 1, 1, "Low")]
     warehouse.create_views()
     joined = spark.sql("SELECT 1 FROM dim_hospital JOIN fact_measure_summary USING (facility_id)")
     assert joined.count() == 2
     safety = warehouse.read_group("safety")
     assert tuples(safety.select("count_worse")) == [(2,)]
-    assert "PartitionFilters: [isnotnull(group_folder" in plan_of(safety)
+    assert re.search(r"PartitionFilters: .*group_folder#\d+ = safety", plan_of(safety))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        analyses.worse_by_state,
+        analyses.readmissions_by_ownership,
+        analyses.readmissions_by_rating,
+        analyses.watch_list,
+        analyses.unreported_hospitals,
+    ],
+)
+def test_analyses_of_one_group_open_only_its_folder(spark, loaded, job):
+    plan = plan_of(job(spark, loaded[0].location))
+    assert re.search(r"PartitionFilters: .*group_folder#\d+ = readmission", plan)
+
+
+def test_each_hospital_file_holds_its_own_range_of_states(spark, tmp_path):
+    rows = frame(spark, HOSPITALS, (hospital(str(n), state=f"S{n % 10}") for n in range(200)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        stored = Warehouse(spark, str(tmp_path)).replace(HOSPITALS, rows.repartition(4))
+    states_by_file = stored.selectExpr("input_file_name()", "state").distinct()
+    assert states_by_file.count() < 10 + len(stored.inputFiles())
+
+
+def test_a_second_setup_keeps_what_was_merged_in_and_stamped_now(spark, tmp_path):
+    given = {HOSPITALS: [hospital("01")], SUMMARY: [], DETAIL: []}
+    folder = data_folder(tmp_path, given | {RAW_HOSPITALS: [raw_hospital("02")]})
+    for job in (jobs.create_star_schema, jobs.upsert_dim_hospital, jobs.create_star_schema):
+        job(spark, folder, f"{folder}/warehouse")
+    stored = Warehouse(spark, f"{folder}/warehouse").read(HOSPITALS)
+    stamps = dict(tuples(stored.select("facility_id", "loaded_at")))
+    assert stamps["01"] is None
+    assert 0 <= (datetime.now(UTC).replace(tzinfo=None) - stamps["02"]).total_seconds() < 1_800
 
 
 def test_a_load_that_stopped_before_the_facts_is_simply_run_again(spark, tmp_path, loaded):

@@ -7,36 +7,46 @@ from wardlens.analyses.report import save_analyses
 from wardlens.schema import DETAIL, HOSPITALS, RAW_READMISSIONS, STAR, SUMMARY
 from wardlens.sources.folders import scratch_folder
 from wardlens.sources.inputs import read_table, read_tables
+from wardlens.warehouse.store import Warehouse
+
+
+def _readmission_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The hospitals and the summary; of a warehouse's summary, only the readmission folder."""
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.has(SUMMARY):
+        return read_tables(spark, data_dir, HOSPITALS, SUMMARY)
+    return [read_table(spark, data_dir, HOSPITALS), warehouse.read_group(measures.READMISSION)]
 
 
 def run_analyses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the nine standard analyses and save each result, replacing earlier ones."""
-    return save_analyses(*read_tables(spark, data_dir, *STAR), output or scratch_folder(spark))
+    tables = *_readmission_tables(spark, data_dir), read_table(spark, data_dir, DETAIL)
+    return save_analyses(*tables, output or scratch_folder(spark))
 
 
 def worse_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 states with the most hospitals that do worse than average on readmissions."""
-    return measures.worse_by_state(*read_tables(spark, data_dir, HOSPITALS, SUMMARY))
+    return measures.worse_by_state(*_readmission_tables(spark, data_dir))
 
 
 def readmissions_by_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean numbers of worse and better readmission measures for each ownership type."""
-    return measures.readmissions_by_ownership(*read_tables(spark, data_dir, HOSPITALS, SUMMARY))
+    return measures.readmissions_by_ownership(*_readmission_tables(spark, data_dir))
 
 
 def readmissions_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean number of worse readmission measures at each star rating."""
-    return measures.readmissions_by_rating(*read_tables(spark, data_dir, HOSPITALS, SUMMARY))
+    return measures.readmissions_by_rating(*_readmission_tables(spark, data_dir))
 
 
 def watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 hospitals without emergency services that have the most worse measures."""
-    return measures.watch_list(*read_tables(spark, data_dir, HOSPITALS, SUMMARY))
+    return measures.watch_list(*_readmission_tables(spark, data_dir))
 
 
 def unreported_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of hospitals that report no readmission measure."""
-    return measures.unreported_hospitals(*read_tables(spark, data_dir, HOSPITALS, SUMMARY))
+    return measures.unreported_hospitals(*_readmission_tables(spark, data_dir))
 
 
 def rating_worse_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.analyses.tiering import hospital_tiers
 from wardlens.quality.profiles import column_fill
@@ -25,7 +26,7 @@ from wardlens.sources.database import Database
 from wardlens.sources.folders import scratch_folder
 from wardlens.sources.inputs import read_table, read_tables
 from wardlens.sources.published import publish
-from wardlens.warehouse import history, loading
+from wardlens.warehouse import history, increments, loading
 from wardlens.warehouse.loading import sift, write_sifted
 from wardlens.warehouse.screening import known_facilities, summary_candidates
 from wardlens.warehouse.store import Warehouse
@@ -33,10 +34,6 @@ from wardlens.warehouse.submissions import load_submissions
 from wardlens.warehouse.sync import sync_star
 from wardlens.warehouse.tier_table import refresh_tiers
 
-# The jobs that return hospital rows stamp this time by default, so that their results repeat.
-# ``loaded_at=None``, which is also what the command line passes, stamps the current time.
-FIXED_LOAD_TIME = "2027-01-01 00:00:00"
-
 
 def _open(spark: SparkSession, output: str | None) -> Warehouse:
     return Warehouse(spark, output or scratch_folder(spark))
@@ -75,10 +72,13 @@ def _upsert(
 
 
 def create_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Create the three tables, move existing rows in, create again, and count what they hold."""
+    """Create the three tables, move existing rows in, create again, and count what they hold.
+
+    A table that has rows already is left as it is.
+    """
     warehouse = _open(spark, output)
     warehouse.create()
-    copies = (partial(warehouse.replace, t, read_table(spark, data_dir, t)) for t in STAR)
+    copies = (partial(warehouse.fill, t, read_table(spark, data_dir, t)) for t in STAR)
     run_together(spark, *copies)
     warehouse.create()
     return column_fill({table.name: warehouse.read(table) for table in STAR})
@@ -92,6 +92,31 @@ def load_star(
     return loading.load_star(_open(spark, output), *raw, loaded_at)
 
 
+def load_new_rows(
+    spark: SparkSession, data_dir: str, output: str, loaded_at: str | None = None
+) -> DataFrame:
+    """Merge newly arrived raw rows into all three tables; facts wait for their hospital."""
+    raw = read_tables(spark, data_dir, RAW_HOSPITALS, RAW_READMISSIONS)
+    return increments.load_new_rows(Warehouse(spark, output), *raw, loaded_at)
+
+
+def incremental_star_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_run_at: str = "2026-07-01 00:00:00",
+) -> DataFrame:
+    """Replay two recurring loads: one at ``first_run_at``, and one after all rows have arrived."""
+    warehouse = _open(spark, output)
+    seeds = (partial(warehouse.seed, t, _current(warehouse, data_dir, t)) for t in STAR)
+    run_together(spark, *seeds)
+    raw = read_tables(spark, data_dir, RAW_HOSPITALS, RAW_READMISSIONS)
+    in_time = F.col("received_at") < F.lit(first_run_at).cast("timestamp_ntz")
+    first = increments.load_new_rows(warehouse, *(rows.where(in_time) for rows in raw))
+    second = increments.load_new_rows(warehouse, *raw)
+    return first.selectExpr("1 AS run_no", "*").union(second.selectExpr("2", "*"))
+
+
 def quarantine_reasons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load all three tables, and count the refused records by table, snapshot and fault."""
     warehouse = _open(spark, output)
@@ -100,10 +125,7 @@ def quarantine_reasons(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def load_dim_hospital(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    loaded_at: str | None = FIXED_LOAD_TIME,
+    spark: SparkSession, data_dir: str, output: str | None = None, loaded_at: str | None = None
 ) -> DataFrame:
     """Replace the hospital table with each facility's newest valid raw row."""
     return _replace(_open(spark, output), data_dir, HOSPITALS, loaded_at)
@@ -124,10 +146,7 @@ def load_readmission_detail(
 
 
 def upsert_dim_hospital(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    loaded_at: str | None = FIXED_LOAD_TIME,
+    spark: SparkSession, data_dir: str, output: str | None = None, loaded_at: str | None = None
 ) -> DataFrame:
     """Merge new hospital snapshots into the stored hospital table."""
     return _upsert(_open(spark, output), data_dir, HOSPITALS, loaded_at)

@@ -44,15 +44,21 @@ class Warehouse:
         if not self.has(table):
             self.replace(table, rows)
 
+    def fill(self, table: Table, rows: DataFrame) -> None:
+        """Move existing rows into a created table, unless it holds some already."""
+        if self.read(table).isEmpty():
+            self.replace(table, rows)
+
     def read(self, table: Table) -> DataFrame:
         return read_published(self.spark, self.path(table), table.ddl).selectExpr(*table.columns)
 
     def read_group(self, measure_group: str) -> DataFrame:
         """One measure group's summary rows, read from that group's folder alone."""
-        group = F.lit(measure_group)
+        group, folder = F.lit(measure_group), F.col("group_folder")
         return (
             read_published(self.spark, self.path(SUMMARY), f"{SUMMARY.ddl}, group_folder string")
-            .where(F.col("group_folder") == _group_folder(group))
+            # A summary that was published by other means has no such folders.
+            .where(folder.isNull() | (folder == _group_folder(group)))
             .where(F.col("measure_group") == group)
             .drop("group_folder")
         )
@@ -66,11 +72,11 @@ class Warehouse:
         """Make rows the table's content and return them as read back.
 
         In place of indexes, summaries get a folder per measure group, and hospitals are sorted
-        by state within each file, so that Parquet's page statistics skip the other states.
+        by state across all files, so that Parquet's statistics skip the other states.
         """
         laid_out, folders = rows, []
         if table == HOSPITALS:
-            laid_out = rows.sortWithinPartitions("state", "facility_id")
+            laid_out = rows.orderBy("state", "facility_id")
         elif table == SUMMARY:
             laid_out = rows.withColumn("group_folder", _group_folder(F.col("measure_group")))
             folders = ["group_folder"]
