@@ -1,21 +1,27 @@
 """Splits are exact, and every fitted model is the optimum that Newton's method finds."""
 
+import math
 import random
 from collections import Counter
+from decimal import Decimal
 from statistics import mean
 
 import pytest
 
 from tests.by_hand import NUMBERS, Optimum, is_complete
-from tests.support import dicts, frame, load_rows, run_sql, tuples
+from tests.support import dicts, file_stamps, frame, load_rows, run_sql, tuples, write_table
 from wardlens.crosscheck import sql_for
 from wardlens.dashboard.jobs import selection_predictions
-from wardlens.model import fitting, jobs
+from wardlens.model import jobs, serving
 from wardlens.model.classifier import TierModel, probability_of
 from wardlens.model.metrics import class_report, rounded_report
 from wardlens.model.splits import training_quotas, with_fold, with_split
+from wardlens.model.studies import cross_validate
 from wardlens.model.training import train_final
-from wardlens.schema import DATASET
+from wardlens.options import ROTATE_INDICATORS
+from wardlens.schema import DATASET, EXPORT_LINES
+from wardlens.session import settings
+from wardlens.sources.published import read_published
 
 
 def close(expected):
@@ -219,9 +225,64 @@ def test_odd_training_sets(spark, rows, change):
     assert_fits_optimum(spark, [row | change(row) for row in side(rows, "test")])
 
 
-def test_very_many_categories_are_fitted_without_rotation(spark, rows, monkeypatch):
-    monkeypatch.setattr(fitting, "MAX_ROTATED_INDICATORS", 0)
-    assert_fits_optimum(spark, side(rows, "test"))
+def test_the_optimum_is_the_same_without_rotation(spark, rows):
+    with settings(spark, {ROTATE_INDICATORS.name: False}):
+        assert_fits_optimum(spark, side(rows, "test"))
+
+
+def test_few_rows_still_fill_every_fold(spark, rows):
+    tiers = ["High", "Medium", "Low"] * 3
+    few = [row | {"risk_tier": tier} for row, tier in zip(side(rows, "test"), tiers)]
+    folds = with_fold(frame(spark, DATASET, few), 4).groupBy("fold").count()
+    assert dict(tuples(folds)) == {1: 3, 2: 2, 3: 2, 4: 2}
+    trials = cross_validate(frame(spark, DATASET, few[:1]), [Decimal("0.10")])
+    assert sorted(tuples(trials.select("fold", "test_rows"))) == [(1, 1), (2, 0), (3, 0), (4, 0)]
+
+
+def test_an_export_is_scored_by_the_saved_model_alone(spark, tmp_path):
+    model, output = f"{tmp_path}/trained", f"{tmp_path}/scored"
+    # The last of these made-up lines is broken on purpose.
+    lines = ["a,,,,Rural,,2,,,,Low", "b,,,,Unseen,,0,,,,", "c,,,,Rural,,,,,,", "d,e"]
+    numbered = ({"line_no": n, "csv_line": line} for n, line in enumerate(lines))
+    write_table(tmp_path, EXPORT_LINES, numbered)
+    with pytest.raises(FileNotFoundError, match="There is no model"):
+        jobs.score_new_export(spark, str(tmp_path), output, model)
+
+    terms = {"intercept": 0.0, "hospital_overall_rating": math.log(3), "hospital_type=Rural": 0.0}
+    saved = TierModel(["High", "Low"], {term: [0.0, value] for term, value in terms.items()})
+    saved.save(spark, f"{model}/model")
+    files = file_stamps(model)
+    assert sorted(tuples(jobs.score_new_export(spark, str(tmp_path), output, model))) == [
+        (0, "a", "Low", close(0.1), 0.0, close(0.9)),
+        (1, "b", "High", 0.5, 0.0, 0.5),
+        (2, "c", None, None, None, None),
+    ]
+    assert file_stamps(model) == files
+    assert read_published(spark, f"{output}/quarantine/modeling_export").first().csv_line == "d,e"
+
+
+def test_retraining_keeps_the_model_with_the_lower_loss(spark, sample_dir, tmp_path, rows, final):
+    def complete_rows(name):
+        return list(filter(is_complete, run_sql(sample_dir, sql_for(name)).to_pylist()))
+
+    older, hospitals = complete_rows("read_modeling_csv"), complete_rows("build_modeling_dataset")
+
+    def loss(model):
+        chances = [(row["risk_tier"], model.probabilities(row)) for row in hospitals]
+        return mean(mean(-math.log(p[t]) for own, p in chances if own == t) for t in model.tiers)
+
+    old, new, size = loss(Optimum(older)), loss(final), sum(map(is_complete, rows.values()))
+    assert tuples(jobs.retrain_and_promote(spark, sample_dir, str(tmp_path))) == [
+        ("incumbent", len(older), len(hospitals), close(old), old <= new),
+        ("challenger", size, len(hospitals), close(new), new < old),
+    ]
+    winner = serving.current_model(spark, str(tmp_path))
+    assert winner.training_rows == (size if new < old else len(older))
+
+    lopsided, judged = frame(spark, DATASET, older[:1]), frame(spark, DATASET, hospitals)
+    outcome = serving.challenge(str(tmp_path), lopsided, judged).where("model = 'challenger'")
+    assert tuples(outcome.select("log_loss", "is_current")) == [(close(10 * math.log(10)), False)]
+    assert serving.current_model(spark, str(tmp_path)) == winner
 
 
 def test_a_single_tier_is_certain_and_ties_go_to_the_first_tier(spark, rows):

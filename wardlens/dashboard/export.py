@@ -5,7 +5,7 @@ files or from a table of lines: each record gets a ``line_no``, typed columns, a
 is null if the record is good, and its text as ``csv_line``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,9 +14,11 @@ from wardlens.functions import raw_text
 from wardlens.functions.csv_text import LOSSLESS_CSV, csv_cells, csv_record
 from wardlens.functions.tiers import STANDARD_RULE, TierRule
 from wardlens.operators.columns import with_column_once
-from wardlens.schema import DATASET, EXPORT, Field
-from wardlens.sources.folders import materialize
-from wardlens.sources.published import current_version, publish, write_version
+from wardlens.operators.lookup import lookup
+from wardlens.schema import DATASET, EXPORT, EXPORT_LINES, Field
+from wardlens.sources.folders import exists, materialize
+from wardlens.sources.inputs import has_table, read_table
+from wardlens.sources.published import current_version, is_published, publish, write_version
 
 # Cells that stand for a missing value in exports made by other tools. Case and spaces count.
 NULL_CELLS = ("", "NA", "N/A", "NaN")
@@ -39,9 +41,13 @@ def modeling_dataset(
 
 
 def write_export(dataset: DataFrame, path: str) -> str:
-    """Publish the dataset as CSV in place of an earlier export, and return the files' folder."""
+    """Publish the dataset as CSV in place of an earlier export, and return the files' folder.
+
+    The order of the lines decides the training split and which hospital a name shows, so it is
+    that of ``facility_id``, however many files there are.
+    """
     return write_version(
-        dataset.selectExpr(*EXPORT.columns),
+        dataset.selectExpr(*EXPORT.columns).orderBy(*EXPORT.key),
         path,
         file_format="csv",
         header=True,
@@ -91,11 +97,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _parse_cells(lines.where(~line.isin("", HEADER)), csv_cells(line, len(EXPORT.fields)))
 
 
+def _numbered_through(records: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1, to records whose ``serial`` counts up within each ``file``."""
+    records = materialize(records)
+    # Shorter names come first, so that part-100000 follows part-99999.
+    through = F.sum("size").over(Window.orderBy(F.length("file"), "file"))
+    shifts = (
+        records.groupBy("file")
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+        .select("file", (through - F.col("last")).alias("shift"))
+    )
+    shifted = lookup(records, materialize(shifts), ["file"])
+    return shifted.withColumn("line_no", F.col("serial") + F.col("shift"))
+
+
 def parse_files(spark: SparkSession, path: str) -> DataFrame:
     """Parse CSV files whose header names the export's columns, in any order and among others.
 
-    ``line_no`` rises within each file. It depends on how Spark deals out the files, so store the
-    result before relying on it.
+    ``line_no`` counts the records from 1, through all files in the order of their names.
     """
     reader = spark.read.options(header=True, escape='"', multiLine=True)
     headed = reader.csv(path)
@@ -110,12 +129,27 @@ def parse_files(spark: SparkSession, path: str) -> DataFrame:
     )
     broken, cells = F.col("broken_record"), F.array(*EXPORT.columns)
     records = texts.select(
-        F.monotonically_increasing_id().alias("line_no"),
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("serial"),
         F.coalesce(broken, csv_record(cells)).alias("csv_line"),
         F.when(broken.isNull(), cells).alias("cells"),
     )
     is_header = F.col("cells").eqNullSafe(F.lit(EXPORT.columns))
-    return _parse_cells(records.where(~is_header), F.col("cells"))
+    return _parse_cells(_numbered_through(records).where(~is_header), F.col("cells"))
+
+
+def find_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's export: a table of lines, our own CSV files, or a CSV from another tool."""
+    own, foreign = f"{data_dir}/{EXPORT.name}", f"{data_dir}/{DATASET.name}.csv"
+    if has_table(spark, data_dir, EXPORT_LINES):
+        return parse_lines(read_table(spark, data_dir, EXPORT_LINES))
+    if is_published(spark, own):
+        return parse_files(spark, current_version(spark, own))
+    if exists(spark, foreign):
+        return parse_files(spark, foreign)
+    raise FileNotFoundError(
+        f"There is no CSV export in {data_dir}. Run build_modeling_dataset with it as the output."
+    )
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:

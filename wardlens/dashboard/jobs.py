@@ -5,27 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.dashboard import export, selections, views
+from wardlens.dashboard.pages import publish_pages
 from wardlens.dashboard.refresh import refresh_dashboard
 from wardlens.functions.tiers import TIERS
 from wardlens.model.training import train
-from wardlens.schema import DATASET, DETAIL, EXPORT, EXPORT_LINES, HOSPITALS, SELECTIONS
-from wardlens.sources.folders import exists, scratch_folder
-from wardlens.sources.inputs import has_table, read_table, read_tables
-from wardlens.sources.published import current_version, is_published
-
-
-def _parsed_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's export: a table of lines, our own CSV files, or a CSV from another tool."""
-    own, foreign = f"{data_dir}/{EXPORT.name}", f"{data_dir}/{DATASET.name}.csv"
-    if has_table(spark, data_dir, EXPORT_LINES):
-        return export.parse_lines(read_table(spark, data_dir, EXPORT_LINES))
-    if is_published(spark, own):
-        return export.parse_files(spark, current_version(spark, own))
-    if exists(spark, foreign):
-        return export.parse_files(spark, foreign)
-    raise FileNotFoundError(
-        f"There is no CSV export in {data_dir}. Run build_modeling_dataset with it as the output."
-    )
+from wardlens.operators.bounded import small_table
+from wardlens.schema import DATASET, DETAIL, EXPORT, HOSPITALS, SELECTIONS
+from wardlens.sources.folders import scratch_folder
+from wardlens.sources.inputs import read_table, read_tables
 
 
 def build_modeling_dataset(
@@ -40,17 +27,53 @@ def build_modeling_dataset(
 
 def read_modeling_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the CSV export into typed rows, and quarantine the lines that cannot be read."""
-    return export.accept(_parsed_export(spark, data_dir), output or scratch_folder(spark))
+    return export.accept(export.find_export(spark, data_dir), output or scratch_folder(spark))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the CSV export, train the classifier, and save every table of the opening page."""
-    return refresh_dashboard(_parsed_export(spark, data_dir), output or scratch_folder(spark))
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    states: Sequence[str] = (),
+    ownerships: Sequence[str] = (),
+    tiers: Sequence[str] = TIERS,
+) -> DataFrame:
+    """Read the CSV export, train the classifier, and save the page's tables for every name."""
+    parsed, filters = export.find_export(spark, data_dir), views.Filters(states, ownerships, tiers)
+    return refresh_dashboard(parsed, output or scratch_folder(spark), filters)
+
+
+def dashboard_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the whole page of every saved selection, and return their hospital tables."""
+    dataset, saved = read_tables(spark, data_dir, DATASET, SELECTIONS)
+    return publish_pages(dataset, saved, output or scratch_folder(spark))
+
+
+def dashboard_page(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    states: Sequence[str] = (),
+    ownerships: Sequence[str] = (),
+    tiers: Sequence[str] = TIERS,
+    name: str | None = None,
+) -> DataFrame:
+    """Save the whole page for the given filters and hospital name, and return its table."""
+    chosen = {"states": states, "ownerships": ownerships, "tiers": tiers, "facility_name": name}
+    selection = small_table(spark, [{"selection_id": 1, **chosen}], SELECTIONS.ddl)
+    return publish_pages(read_table(spark, data_dir, DATASET), selection, output)
 
 
-def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_values(
+    spark: SparkSession,
+    data_dir: str,
+    states: Sequence[str] = (),
+    ownerships: Sequence[str] = (),
+    tiers: Sequence[str] = TIERS,
+) -> DataFrame:
     """The sorted options of the state, ownership and hospital-name pickers."""
-    return views.facet_values(read_table(spark, data_dir, DATASET))
+    filters = views.Filters(states, ownerships, tiers)
+    return views.facet_values(read_table(spark, data_dir, DATASET), filters)
 
 
 def facet_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +98,19 @@ def facility_table(
     return views.facility_table(read_table(spark, data_dir, DATASET), filters)
 
 
-def facility_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile that the hospital lookup shows for each name."""
-    return views.facility_profiles(read_table(spark, data_dir, DATASET))
+def facility_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    states: Sequence[str] = (),
+    ownerships: Sequence[str] = (),
+    tiers: Sequence[str] = TIERS,
+    names: Sequence[str] = (),
+) -> DataFrame:
+    """The profile that the hospital lookup shows for each name, or for the given ones."""
+    dataset = read_table(spark, data_dir, DATASET)
+    if names:
+        dataset = dataset.where(dataset.facility_name.isin(*names))
+    return views.facility_profiles(dataset, views.Filters(states, ownerships, tiers))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

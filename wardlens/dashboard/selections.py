@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wardlens.dashboard.views import FILTERED_COLUMNS, count_rows, headline_figures, with_labels
 from wardlens.model.classifier import TierModel, ranked_tiers
 from wardlens.operators.keyed import first_per_key
+from wardlens.operators.lookup import matching
+from wardlens.sources.folders import materialize
 
 CELL = tuple(FILTERED_COLUMNS.values())
 
@@ -32,6 +34,14 @@ def _match(selections: DataFrame, cells: DataFrame) -> DataFrame:
     return asked.select("selection_id", *keys).join(offered, keys).drop(*keys)
 
 
+def selected_rows(dataset: DataFrame, selections: DataFrame) -> DataFrame:
+    """Every dataset row once for each ``selection_id`` whose filters it passes."""
+    cell = F.struct(*CELL).alias("cell")
+    matched = _match(selections, dataset.select(*CELL).distinct())
+    by_cell = materialize(matched.select(cell, "selection_id"))
+    return matching(dataset.select("*", cell), by_cell, ["cell"]).drop("cell")
+
+
 def dashboard_kpis(dataset: DataFrame, selections: DataFrame) -> DataFrame:
     """The headline figures and their labels for every selection, also those that match nothing."""
     matched = _match(selections, count_rows(dataset, *CELL))

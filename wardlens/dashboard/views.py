@@ -14,6 +14,9 @@ from wardlens.operators.ordering import with_position
 # Each filter's list, and the dataset column that it tests.
 FILTERED_COLUMNS = {"states": "state", "ownerships": "hospital_ownership", "tiers": "risk_tier"}
 
+# The pickers whose options come from all rows.
+FACETS = ("state", "hospital_ownership")
+
 _SHOWN = (
     "state",
     "hospital_ownership",
@@ -100,13 +103,16 @@ def facet_kpi_totals(dataset: DataFrame, filters: Filters = OPENING_FILTERS) ->
     return parts.unionByName(nation, allowMissingColumns=True)
 
 
+def options_of(rows: DataFrame, *facets: str) -> DataFrame:
+    """The sorted, numbered values of each of the columns."""
+    options = rows.unpivot([], facets, "facet", "value").dropna().distinct()
+    return with_position(options, [F.asc("value")], within="facet")
+
+
 def facet_values(dataset: DataFrame, filters: Filters = OPENING_FILTERS) -> DataFrame:
-    """The sorted, numbered options of the pickers. Only the names depend on the filters."""
+    """The options of the pickers. Only the names depend on the filters."""
     offered_name = F.when(filters.condition(), F.col("facility_name"))
-    options = dataset.withColumn("facility_name", offered_name).unpivot(
-        [], ["state", "hospital_ownership", "facility_name"], "facet", "value"
-    )
-    return with_position(options.dropna().distinct(), [F.asc("value")], within="facet")
+    return options_of(dataset.withColumn("facility_name", offered_name), *FACETS, "facility_name")
 
 
 def state_high_risk_share(dataset: DataFrame) -> DataFrame:
@@ -123,11 +129,14 @@ def state_high_risk_share(dataset: DataFrame) -> DataFrame:
     )
 
 
+def table_order() -> list[Column]:
+    return [F.desc_nulls_last("conditions_over_expected"), F.asc("line_no")]
+
+
 def facility_table(dataset: DataFrame, filters: Filters = OPENING_FILTERS) -> DataFrame:
     """The filtered rows, numbered with the most conditions over expected first."""
     shown = dataset.where(filters.condition()).selectExpr("line_no", *TABLE_COLUMNS)
-    order = [F.desc_nulls_last("conditions_over_expected"), F.asc("line_no")]
-    return with_position(shown, order).selectExpr("line_no", "position", *TABLE_COLUMNS)
+    return with_position(shown, table_order()).selectExpr("line_no", "position", *TABLE_COLUMNS)
 
 
 def first_row_per_name(dataset: DataFrame, filters: Filters = OPENING_FILTERS) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.dashboard.export import modeling_dataset
+from wardlens.dashboard.export import find_export, good_rows, modeling_dataset
 from wardlens.functions.tiers import HIGH
-from wardlens.model import features, studies, training
+from wardlens.model import features, serving, studies, training
 from wardlens.model.classifier import TierModel, probability_of, ranked_tiers
 from wardlens.model.splits import with_split
 from wardlens.schema import DATASET, DETAIL, HOSPITALS
@@ -61,6 +61,33 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def score_new_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Score the CSV export with the model that a training job saved, fitting nothing.
+
+    ``model`` is that job's output folder. Without one, the training job is run beforehand.
+    """
+    parsed = find_export(spark, data_dir)
+    if model is None:
+        model = scratch_folder(spark)
+        train_risk_classifier(spark, data_dir, model)
+    return serving.score_export(model, parsed, output or scratch_folder(spark))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit a new classifier, and make it current if it beats the saved one on the warehouse.
+
+    ``output`` is the model folder. If it has no model yet, one is fitted on the CSV export first.
+    """
+    folder = output or scratch_folder(spark)
+    dataset, hospitals, detail = read_tables(spark, data_dir, DATASET, HOSPITALS, DETAIL)
+    if not serving.has_model(spark, folder):
+        first = training.train_final(good_rows(find_export(spark, data_dir)))
+        first.save(spark, f"{folder}/{training.MODEL_FOLDER}")
+    return serving.challenge(folder, dataset, modeling_dataset(hospitals, detail))
+
+
 def complete_case_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the classifier loses to missing values, by hospital type and cause."""
     return features.complete_case_losses(read_table(spark, data_dir, DATASET))
