@@ -6,20 +6,24 @@ import urllib.error
 from functools import partial
 from urllib.parse import parse_qs
 
+from tests.replayed_source import replayed_source
 from tests.rows import pull
-from tests.support import file_stamps, frame, tuples
+from tests.support import assert_same_table, file_stamps, frame, load_rows, run_sql, tuples
 from wardlens.analyses.jobs import facility_scorecard
+from wardlens.crosscheck import sql_for
 from wardlens.ingest import jobs
 from wardlens.ingest.download import download
 from wardlens.ingest.paging import Paging, completed_pages, completed_pulls, pull_outcomes
-from wardlens.schema import PULLS
+from wardlens.schema import PULLS, RAW_HOSPITALS, RESPONSES
+from wardlens.sources.inputs import read_table
 from wardlens.sources.web import WebSource, http_get
+from wardlens.streaming.jobs import stream_hospital_upsert
 from wardlens.warehouse.jobs import load_star
 
 FULL, SHORT = (200, "[{}, {}]"), (200, '{"results": [{}]}')
 
 
-def converse(*answers):
+def converse(*answers, connections=1):
     """The requests and waits of reading pages of two records from the given answers."""
     events, remaining = [], iter(answers)
 
@@ -27,7 +31,7 @@ def converse(*answers):
         events.append(f"{url} within {timeout}")
         return next(remaining)
 
-    source = WebSource("{dataset_id}", transport=transport, sleep=events.append)
+    source = WebSource("{dataset_id}", connections, transport=transport, sleep=events.append)
     list(source.read_pages(1, "a/b", range(0, 100, 2), Paging().waits))
     return events
 
@@ -40,6 +44,10 @@ def test_pages_are_read_with_a_pause_up_to_the_first_short_one():
     assert converse(FULL, SHORT) == [asked(0), 0.5, asked(2), 0.5]
 
 
+def test_more_connections_do_not_ask_more_often():
+    assert converse(FULL, SHORT, connections=6) == [asked(0), 3, asked(2), 3]
+
+
 def test_a_page_is_retried_with_doubling_waits():
     events = converse((None, None), (400, "[]"), (200, "[NaN]"), SHORT)
     assert events == [asked(0), 2, asked(0), 4, asked(0), 8, asked(0), 0.5]
@@ -90,7 +98,14 @@ def test_pulls_are_downloaded_in_waves_and_never_twice(spark, tmp_path):
     assert file_stamps(tmp_path) == written
 
 
-def test_a_download_feeds_the_warehouse_through_one_folder(spark, tmp_path, monkeypatch):
+def test_downloading_a_replayed_log_ends_each_pull_as_the_log_did(spark, sample_dir, tmp_path):
+    pulls = read_table(spark, sample_dir, PULLS)
+    log = download(pulls, replayed_source(load_rows(sample_dir, RESPONSES), 2), str(tmp_path))
+    outcomes = pull_outcomes(pulls, completed_pulls(completed_pages(pulls, log)))
+    assert_same_table(outcomes.toArrow(), run_sql(sample_dir, sql_for("ingest_snapshots")))
+
+
+def test_downloads_add_up_and_feed_the_warehouse_and_a_stream(spark, tmp_path, monkeypatch):
     named = {"facility_id": "007", "facility_name": "Alder"}
     ratio = named | {"measure_name": "HEART", "start_date": "07/01/2021"}
     served = {
@@ -111,3 +126,13 @@ def test_a_download_feeds_the_warehouse_through_one_folder(spark, tmp_path, monk
     load_star(spark, folder, folder)
     scorecard = facility_scorecard(spark, folder)
     assert tuples(scorecard.select("worse_safety", "worst_ratio")) == [(2, 1.25)]
+    assert stream_hospital_upsert(spark, folder, f"{folder}/stream").count() == 1
+
+    served["h-1"] = [{"facility_id": "008", "facility_name": "Birch"}]
+    assert jobs.download_snapshots(spark, folder, "{dataset_id}", datasets).count() == 4
+    for _ in range(2):
+        counts = jobs.unpack_raw_tables(spark, folder, folder).sort("table_name", "snapshot_at")
+        assert [row.records for row in counts.collect()] == [2, 1, 1, 1]
+    raw = read_table(spark, folder, RAW_HOSPITALS).dropDuplicates(["record_id"]).sort("record_id")
+    assert [row.facility_id for row in raw.collect()] == ["007", "007", "008"]
+    assert stream_hospital_upsert(spark, folder, f"{folder}/stream").count() == 2
