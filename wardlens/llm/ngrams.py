@@ -14,6 +14,9 @@ from wardlens.llm.texts import SPACE, Texts, Words, starts_character
 # A text's distinct buckets, and each one's share of its n-grams.
 Bag = tuple[np.ndarray, np.ndarray]
 
+# A pair of words counts this often, or a word's dozen character n-grams would drown it out.
+_PAIR_WEIGHT = 4
+
 
 @dataclass(frozen=True)
 class Ngrams:
@@ -29,8 +32,8 @@ class Ngrams:
     def mean_of(self, weights: np.ndarray) -> np.ndarray:
         """Each text's mean of a weight per bucket over all its n-grams; 0 if it has no word."""
         sums = sum(sum_by_list(weights[buckets], by, float) for buckets, by in self.subwords)
-        sizes = 1 + sum(np.diff(by) for _, by in self.subwords)
-        by_word = sums[self.word_numbers] + weights[self.pair_buckets]
+        sizes = _PAIR_WEIGHT + sum(np.diff(by) for _, by in self.subwords)
+        by_word = sums[self.word_numbers] + _PAIR_WEIGHT * weights[self.pair_buckets]
         counts = sum_by_list(sizes[self.word_numbers], self.word_offsets)
         return sum_by_list(by_word, self.word_offsets, float) / np.maximum(counts, 1)
 
@@ -42,7 +45,7 @@ class Ngrams:
             buckets[ranges(by[numbers], by[numbers + 1] - by[numbers])]
             for buckets, by in self.subwords
         ]
-        everything = np.concatenate([self.pair_buckets[own], *parts])
+        everything = np.concatenate([self.pair_buckets[own].repeat(_PAIR_WEIGHT), *parts])
         buckets, counts = np.unique(everything, return_counts=True)
         return buckets, (counts / max(len(everything), 1)).astype(np.float32)
 
