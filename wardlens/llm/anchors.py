@@ -33,7 +33,6 @@ def first_appearances(numbers: np.ndarray) -> np.ndarray:
 
 def _linked_within_batches(find: AnchorFinder, batches: Batches) -> Iterator[Columns]:
     for batch in sliced(batches, _COMBINED_BYTES):
-        batch = batch.sort_by("doc_id")
         found = [find(Texts.of(part["text"])) for part in sliced([batch], _HASHED_BYTES)]
         hashes, positions, counts = map(np.concatenate, zip(*found))
         hashes, doc_ids = hashes.view(np.int64), batch["doc_id"].to_numpy()[owners_of(counts)]
@@ -51,7 +50,8 @@ def repeated_anchors(texts: DataFrame, find: AnchorFinder) -> DataFrame:
     occurrence in each batch is shuffled by hash alone; the others take over that one's lead.
     """
     anchors = map_batches(
-        texts.select("doc_id", "text"),
+        # Sorted, a task that is run again forms the same batches, and so the same links.
+        texts.select("doc_id", "text").sortWithinPartitions("doc_id"),
         partial(_linked_within_batches, find),
         "hash long, doc_id long, position long, batch_doc long, batch_position long",
     )
