@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpora import with_clashing_columns
 from wardlens.llm import neighbours, queries
 from wardlens.llm.multiprobe import IndexSettings, perturbations
-from wardlens.llm.neighbours import nearest_neighbours
+from wardlens.llm.neighbours import measured_recall, nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -79,4 +79,6 @@ def test_the_report_reaches_its_recall(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
     vectors = np.array(stored["embedding"].to_pylist(), np.float32)
     found = queries.embedding_neighbours(spark, sample_dir)
-    assert recall(found, vectors, range(0, len(vectors), 20), 20) >= 0.9
+    rows = queries.read_corpus_table(spark, sample_dir, "embeddings")
+    measured = measured_recall(found, rows, rows.where("vec_id % 20 = 0"))
+    assert measured == recall(found, vectors, range(0, len(vectors), 20), 20) >= 0.9

@@ -30,7 +30,8 @@ def in_tiles(rows: DataFrame, crowded: DataFrame, identity: str) -> DataFrame:
     their ``identity``, and every pair of parts is a tile, so each visitor meets each resident once.
     """
     is_visitor = F.col("is_visitor")
-    residents, visitors = (F.coalesce(side, F.lit(1)) for side in crowded.columns[1:])
+    residents = F.coalesce("resident_parts", F.lit(1))
+    visitors = F.coalesce("visitor_parts", F.lit(1))
     own = F.pmod(F.xxhash64(identity), F.when(is_visitor, visitors).otherwise(residents))
     opposite_parts = F.when(is_visitor, residents).otherwise(visitors)
     opposite = F.when(opposite_parts > 0, F.sequence(F.lit(0), opposite_parts - 1))

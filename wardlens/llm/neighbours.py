@@ -6,7 +6,6 @@ scores a bucket's queries against its vectors, and each query's best from all ta
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -95,21 +94,27 @@ def _top(held: list[Hits], k: int) -> Hits:
     return query_ids[order], vec_ids[order], scores[order]
 
 
+def _as_lists(hits: Hits, offsets: np.ndarray) -> Columns:
+    query_ids, *values = hits
+    return query_ids[offsets[:-1]], *(pa.LargeListArray.from_arrays(offsets, v) for v in values)
+
+
 def _shortlists(hits: Iterable[Hits], k: int) -> Iterator[Columns]:
     """Reduce hits to lists of the best. If they come ordered by query, each gets a single list."""
     held, count = [], 0
-    for part in chain(hits, [None]):
-        if part is not None:
-            held.append(part)
-            count += len(part[0])
-        if count >= (1 if part is None else _HELD_HITS):
+    for part in hits:
+        held.append(part)
+        count += len(part[0])
+        if count >= _HELD_HITS:
             best = _top(held, k)
             # The last query's hits may go on in the next part.
-            offsets = run_offsets(best[0])[: None if part is None else -1]
-            lists = (pa.LargeListArray.from_arrays(offsets, values) for values in best[1:])
-            yield best[0][offsets[:-1]], *lists
+            offsets = run_offsets(best[0])[:-1]
+            yield _as_lists(best, offsets)
             held = [tuple(values[offsets[-1] :] for values in best)]
-            count = len(held[0][0])
+            count = len(best[0]) - offsets[-1]
+    if count:
+        best = _top(held, k)
+        yield _as_lists(best, run_offsets(best[0]))
 
 
 def _listed_hits(batches: Batches) -> Iterator[Hits]:
@@ -141,25 +146,29 @@ def _exhaustive(vectors: DataFrame, queries: Block, k: int) -> DataFrame:
     return _ranked(map_batches(vectors, lambda rows: _shortlists(hits(rows), k), _SHORTLISTS), k)
 
 
+def _sampled_queries(vectors: DataFrame, queries: DataFrame, count: int, seed: int) -> Block:
+    """At most ``count`` queries in the order of their ids, as wide as the longest vector."""
+    everything = vectors.select("embedding").union(queries.select("embedding"))
+    dimensions = everything.agg(F.max(F.size("embedding"))).first()[0] or 1
+    sample = queries.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(count).toArrow()
+    ids, embeddings = (column.combine_chunks() for column in sample.sort_by("vec_id").columns)
+    return ids.to_numpy(), _matrix(embeddings, dimensions)
+
+
 def _fit_family(
     vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSettings
 ) -> HashFamily | None:
     """Tune the hashes on the true neighbours of sampled queries; None if those have none."""
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    sizes = vectors.select(F.size("embedding").alias("size"), F.sqrt(squares).alias("norm"))
-    sizes = sizes.union(queries.select(F.size("embedding"), F.lit(None)))
-    dimensions, max_norm = sizes.agg(F.max("size"), F.max("norm")).first()
-    sample = queries.orderBy(F.xxhash64("vec_id")).limit(settings.sample_queries).toArrow()
-    if not len(sample):
-        return None
-    ids, matrix = _block(sample.sort_by("vec_id").combine_chunks().to_batches()[0], dimensions)
+    ids, matrix = _sampled_queries(vectors, queries, settings.sample_queries, settings.seed)
     # At most k rows for each sampled query.
     truth = F.broadcast(stored(_exhaustive(vectors, (ids, matrix), k)))
     pairs = vectors.join(truth, "vec_id").select("query_id", "embedding").toArrow()
     if not len(pairs):
         return None
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    max_norm = vectors.agg(F.sqrt(F.max(squares))).first()[0]
     asking = matrix[np.searchsorted(ids, pairs["query_id"].to_numpy())]
-    found = _matrix(pairs["embedding"].combine_chunks(), dimensions)
+    found = _matrix(pairs["embedding"].combine_chunks(), matrix.shape[1])
     return tune_family(asking, found, max_norm, settings)
 
 
@@ -226,3 +235,16 @@ def nearest_neighbours(
     if family is None:
         return small_table(vectors.sparkSession, [], NEIGHBOURS)
     return _search(vectors, queries, family, k, tile_rows)
+
+
+def measured_recall(
+    found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 20, sample_queries: int = 500
+) -> float | None:
+    """The share of the true neighbours of sampled queries that a search has found.
+
+    The sample is drawn independently of the one that the index is tuned on. None without any.
+    """
+    vectors, pair = _usable(vectors), ["query_id", "vec_id"]
+    sample = _sampled_queries(vectors, _usable(queries), sample_queries, seed=-1)
+    compared = _exhaustive(vectors, sample, k).select(*pair).join(found, pair, "left")
+    return compared.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
