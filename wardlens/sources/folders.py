@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlens.operators.bounded import small_table
+from wardlens.session import runs_in_one_process
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -112,7 +113,7 @@ def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
     return context.getCheckpointDir()
