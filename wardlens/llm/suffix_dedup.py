@@ -133,10 +133,12 @@ def _cut_pieces(scheme: PieceScheme, batches: Batches) -> Iterator[Columns]:
             )
 
 
-def _pieces(corpus: Corpus, shared: DataFrame, scheme: PieceScheme) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("position", "anchor")))
+def _pieces(corpus: Corpus, shared: DataFrame, scheme: PieceScheme, *, crowded: bool) -> DataFrame:
+    """The bytes of the shared pieces whose anchor is crowded, or of the others."""
+    chosen = F.filter("pieces", lambda piece: piece.is_crowded == crowded).alias("wanted")
+    wanted = shared.select("doc_id", chosen).where(F.size("wanted") > 0)
     return map_batches(
-        corpus.rows.join(shared.groupBy("doc_id").agg(in_order.alias("wanted")), "doc_id"),
+        corpus.rows.join(wanted, "doc_id"),
         partial(_cut_pieces, scheme),
         "anchor long, doc_id long, start long, piece binary",
     )
@@ -179,13 +181,15 @@ def _novel_by_window(pieces: DataFrame, scheme: PieceScheme) -> DataFrame:
 
 
 def _shared_pieces(corpus: Corpus, scheme: PieceScheme, max_pieces: int) -> DataFrame:
-    """The pieces whose ``anchor`` recurs, and whether it ``is_crowded``: too often for a block."""
+    """Per document, the ``pieces`` whose anchor recurs; it is crowded if too often for a block."""
     later = repeated_anchors(corpus.rows, scheme.find)
     anchor = F.xxhash64(*LEAD).alias("anchor")
     leads = stored(later.groupBy(*LEAD).count())
     crowded = leads.where(F.col("count") >= max_pieces).select(anchor, F.lit(True).alias("listed"))
     pieces = later.select("doc_id", "position", anchor).union(leads.select(*LEAD, anchor))
-    return lookup(pieces, crowded, ["anchor"]).withColumn("is_crowded", F.col("listed").isNotNull())
+    piece = F.struct("position", "anchor", F.col("listed").isNotNull().alias("is_crowded"))
+    in_order = F.sort_array(F.collect_list(piece)).alias("pieces")
+    return stored(lookup(pieces, crowded, ["anchor"]).groupBy("doc_id").agg(in_order))
 
 
 def _remove(scheme: PieceScheme, text: pa.Array, shared: pa.Array, novel: pa.Array) -> Columns:
@@ -218,14 +222,10 @@ def remove_repeated_bytes(
     """
     scheme, corpus = PieceScheme(window, anchor_bytes or max(window * 2 // 5, 1)), Corpus(docs)
     shared = _shared_pieces(corpus, scheme, max_pieces)
-    indexed = _novel_by_index(_pieces(corpus, shared.where("NOT is_crowded"), scheme), scheme)
-    spread = _novel_by_window(_pieces(corpus, shared.where("is_crowded"), scheme), scheme)
-
-    def by_document(pieces: DataFrame, name: str) -> DataFrame:
-        return pieces.groupBy("doc_id").agg(F.collect_list("position").alias(name))
-
-    novel = by_document(indexed.union(spread), "novel")
-    notes = by_document(shared, "shared").join(novel, "doc_id", "left")
+    indexed = _novel_by_index(_pieces(corpus, shared, scheme, crowded=False), scheme)
+    spread = _novel_by_window(_pieces(corpus, shared, scheme, crowded=True), scheme)
+    novel = indexed.union(spread).groupBy("doc_id").agg(F.collect_list("position").alias("novel"))
+    notes = shared.selectExpr("doc_id", "pieces.position AS shared").join(novel, "doc_id", "left")
     cleaned = with_computed(
         corpus.rows.join(notes, "doc_id", "left"),
         ["text", "shared", "novel"],
