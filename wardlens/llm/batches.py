@@ -12,10 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlens.llm.arrays import bounded_slices, offsets_of, run_offsets, true_runs
+from wardlens.session import set_defaults
 
 # Working arrays are some dozen times the size of their text, and should stay near the CPU's caches.
 SLICE_BYTES = 2**20
 
+# A task holds each batch several times over, on both sides of the socket.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 Columns = Sequence[np.ndarray | pa.Array]
@@ -50,6 +54,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Like ``mapInArrow``, for a function that yields plain sequences of arrays."""
+    set_defaults(rows.sparkSession, _SMALL_BATCHES)
     arrow_schema = _arrow_schema(schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -69,6 +74,7 @@ def with_computed(
 
     ``compute`` gets an array per input, cut by the ``slices`` of the first.
     """
+    set_defaults(rows.sparkSession, _SMALL_BATCHES)
     arrow_schema = _arrow_schema(schema)
 
     @F.arrow_udf(schema)
