@@ -143,3 +143,13 @@ def test_the_batch_size_is_a_setting(spark, tmp_path):
         with settings(spark, {BATCH_BYTES.name: limit}):
             jobs.stream_page_records(spark, str(tmp_path), f"{tmp_path}/{limit}")
         assert len(list(tmp_path.glob(f"{limit}/checkpoint/commits/[0-9]"))) == batches
+
+
+def test_a_folder_that_was_overwritten_is_refused(spark, tmp_path):
+    log = frame(spark, RESPONSES, [response(1, 0, [{}])])
+    table, output = f"{tmp_path}/{RESPONSES.name}.parquet", f"{tmp_path}/out"
+    log.write.parquet(table)
+    assert jobs.stream_page_records(spark, str(tmp_path), output).count() == 1
+    log.write.parquet(table, mode="overwrite")
+    with pytest.raises(ValueError, match="seems to have been rewritten"):
+        jobs.stream_page_records(spark, str(tmp_path), output)

@@ -65,6 +65,16 @@ def children(spark: SparkSession, path: str, pattern: str) -> list[str]:
     return sorted(name for name in names if re.fullmatch(pattern, name))
 
 
+def any_child(spark: SparkSession, path: str) -> str | None:
+    """The name of one entry of a folder that readers do not skip, found without listing all."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+            return name
+    return None
+
+
 def read_folders(
     spark: SparkSession, paths: Sequence[str], schema: StructType | str, *, nested: bool = False
 ) -> DataFrame:

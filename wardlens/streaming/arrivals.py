@@ -15,7 +15,9 @@ from wardlens.schema import Table
 from wardlens.sources.appended import additions, append, read_appended
 from wardlens.sources.folders import (
     SMALL_ROW_GROUPS,
+    any_child,
     change_stamp,
+    exists,
     is_file,
     materialize,
     qualified,
@@ -50,23 +52,30 @@ def _land(spark: SparkSession, data_dir: str, table: Table, landing: str) -> str
     return f"{landing}/{additions(spark, landing)[-1]}"
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: Table, output: str) -> DataFrame:
-    """A data folder's table as a stream that keeps its progress in ``output``.
+def _check_unmoved(spark: SparkSession, folder: str, output: str) -> None:
+    """Progress is kept by file name, so a moved or rewritten folder would count all over again."""
+    followed = remembered(spark, f"{output}/source", qualified(spark, folder))
+    if followed != qualified(spark, folder):
+        raise ValueError(
+            f"The stream in {output} has been following {followed}, but its table is now stored "
+            "elsewhere. Add new files there, or start over with another output folder."
+        )
+    witness, name = f"{output}/source-file", any_child(spark, folder)
+    if name and not exists(spark, f"{folder}/{remembered(spark, witness, name)}"):
+        raise ValueError(
+            f"{folder} seems to have been rewritten. Start over with another output folder or, if "
+            f"its old files have only expired, delete {witness}."
+        )
 
-    Progress is kept by file name. So if the table has moved, its rows would all count again, and
-    this raises instead.
-    """
+
+def stream_table(spark: SparkSession, data_dir: str, table: Table, output: str) -> DataFrame:
+    """A data folder's table as a stream that keeps its progress in ``output``."""
     folder, *others = table_paths(spark, data_dir, table)
     plain, limit = f"{data_dir}/{table.name}.parquet", BATCH_BYTES.of(spark)
     if others or folder not in (plain, added_path(data_dir, table)) or is_file(spark, folder):
         folder = f"{output}/landing"
         landed = size_in_bytes(spark, _land(spark, data_dir, table, folder))
         limit = min(limit, math.ceil(landed * _BATCH_SHARE))
-    followed = remembered(spark, f"{output}/source", qualified(spark, folder))
-    if followed != qualified(spark, folder):
-        raise ValueError(
-            f"The stream in {output} has been following {followed}, but {table.name} is now stored "
-            "elsewhere. Add its new files there, or start over with another output folder."
-        )
+    _check_unmoved(spark, folder, output)
     reader = spark.readStream.options(maxBytesPerTrigger=limit, recursiveFileLookup=folder != plain)
     return reader.schema(table.ddl).parquet(folder)
