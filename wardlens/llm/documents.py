@@ -1,11 +1,13 @@
 """Table steps that several corpus operators share."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.batches import other_columns
 from wardlens.session import settings
-from wardlens.sources.folders import materialize
+from wardlens.sources.folders import materialize, scratch_folder, scratch_scope
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -16,6 +18,15 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a function returns, and free the tables that it stored on the way."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope(), settings(spark, _DROP_SHUFFLE_FILES):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def unique_documents(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, for operators that find and order documents by it.
 
