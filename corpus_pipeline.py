@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm import queries
-from wardlens.llm.documents import stored
+from wardlens.llm.documents import stored_alone
 from wardlens.llm.packing import pack_documents
 from wardlens.llm.quality_rules import keep_by_rules
 from wardlens.llm.simhash import drop_near_duplicates
@@ -58,8 +58,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in shared scratch space."""
-    docs = queries.read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each result is written to shared scratch space, and freed once the next has been written.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return queries.read_corpus_table(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        return stored_alone(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
