@@ -47,9 +47,9 @@ def test_the_sample_keeps_its_bounds_and_skips_unusable_labels(spark):
     marks = [(n, n % 2) for n in range(60)] + [(0, 1), (70, None), (71, 2), (None, 1), (500, 1)]
     labels = spark.createDataFrame(marks, LABELS)
     bounds = [SampleBound(), SampleBound(rows=7), SampleBound(text_bytes=125)]
-    samples = [labelled_sample(docs, labels, "quality", bound) for bound in bounds]
-    assert [len(texts) for texts, _ in samples] == [60, 7, 12]
-    assert samples[0][1].sum() == 30
+    samples = [labelled_sample(docs, labels, "quality", bound).collect() for bound in bounds]
+    assert [len(sample) for sample in samples] == [60, 7, 12]
+    assert sum(row.label for row in samples[0]) == 30
 
 
 def test_calibration_recovers_the_true_probabilities():

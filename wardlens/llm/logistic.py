@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from wardlens.llm.ngrams import Bag, NgramHasher, Ngrams, SampleBound, labelled_sample
+from wardlens.llm.ngrams import Bag, NgramHasher, Ngrams, SampleBound, fit_in_task, labelled_sample
 
 _FOLDS = 3
 # Added to AdaGrad's sums of squares, so that an n-gram seen once or twice gets a small weight.
@@ -72,6 +73,25 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
     return float(line[0]), float(line[1])
 
 
+def _fit_calibrated(
+    size: int, epochs: int, rate: float, bags: Sequence[Bag], labels: np.ndarray
+) -> tuple[np.ndarray, float]:
+    weights, intercept, margins = np.zeros(size, np.float32), 0.0, np.zeros(len(labels))
+    negatives, positives = np.bincount(labels, minlength=2)
+    if min(negatives, positives) < _FOLDS:
+        return weights, np.log((positives + 1) / (negatives + 1))
+    folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
+    for fold in range(_FOLDS):
+        rows = np.tile(np.flatnonzero(folds != fold), epochs)
+        fold_weights, fold_intercept = _descend(bags, labels, rows, size, rate)
+        for row in np.flatnonzero(folds == fold):
+            buckets, shares = bags[row]
+            margins[row] = fold_weights[buckets] @ shares + fold_intercept
+        weights, intercept = weights + fold_weights / _FOLDS, intercept + fold_intercept / _FOLDS
+    slope, shift = platt_scaling(margins, labels)
+    return slope * weights, slope * intercept + shift
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -88,18 +108,6 @@ def fit_quality_model(
     the calibration, and their mean is the model. A sample with under three texts of a label gives
     every text the smoothed share of label 1, which is one half if there are no labels at all.
     """
-    texts, marks = labelled_sample(docs, labels, label, bound)
-    weights, intercept = np.zeros(hasher.buckets, np.float32), 0.0
-    if np.bincount(marks, minlength=2).min() < _FOLDS:
-        return QualityModel(hasher, weights, np.log((marks.sum() + 1) / ((1 - marks).sum() + 1)))
-    bags, margins = hasher.bags(texts), np.zeros(len(marks))
-    folds = np.argsort(np.argsort(marks, kind="stable")) % _FOLDS
-    for fold in range(_FOLDS):
-        rows = np.tile(np.flatnonzero(folds != fold), epochs)
-        fold_weights, fold_intercept = _descend(bags, marks, rows, hasher.buckets, rate)
-        for row in np.flatnonzero(folds == fold):
-            buckets, shares = bags[row]
-            margins[row] = fold_weights[buckets] @ shares + fold_intercept
-        weights, intercept = weights + fold_weights / _FOLDS, intercept + fold_intercept / _FOLDS
-    slope, shift = platt_scaling(margins, marks)
-    return QualityModel(hasher, slope * weights, slope * intercept + shift)
+    fit = partial(_fit_calibrated, hasher.buckets, epochs, rate)
+    weights, intercept = fit_in_task(labelled_sample(docs, labels, label, bound), hasher, fit)
+    return QualityModel(hasher, weights, float(intercept))

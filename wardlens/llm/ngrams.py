@@ -1,5 +1,7 @@
 """Hashed word and character n-grams, and the labelled sample that models learn them from."""
 
+import io
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import SpanHasher, offsets_of, ranges, scrambled, sum_by_list
-from wardlens.llm.batches import text_slices
+from wardlens.llm.batches import Batches, Columns, map_batches, text_slices
 from wardlens.llm.texts import SPACE, Texts, Words, starts_character
 
 # A text's distinct buckets, and each one's share of its n-grams.
@@ -103,8 +105,8 @@ class SampleBound:
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound
-) -> tuple[pa.Array, np.ndarray]:
-    """Texts and their 0 or 1 labels, drawn and ordered by a hash of ``doc_id``.
+) -> DataFrame:
+    """One partition of ``text`` and its 0 or 1 ``label``, drawn and ordered by a hash of the id.
 
     Other labels, and rows without an id, are ignored. An id with both labels counts as 0, and one
     with several texts gives the greatest.
@@ -119,7 +121,7 @@ def labelled_sample(
         .limit(bound.rows)
     )
     size = F.octet_length("text")
-    sample = (
+    return (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(drawn), "doc_id")
         .where(size <= bound.text_bytes // 10)
@@ -127,6 +129,27 @@ def labelled_sample(
         .agg(F.max("text").alias("text"))
         .withColumn("bytes_so_far", F.sum(size).over(Window.orderBy(*draw)))
         .where(F.col("bytes_so_far") <= bound.text_bytes)
-        .toArrow()
+        .select("text", "label")
     )
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+
+
+def fit_in_task(
+    sample: DataFrame,
+    hasher: NgramHasher,
+    fit: Callable[[list[Bag], np.ndarray], Sequence[np.ndarray]],
+) -> Sequence[np.ndarray]:
+    """Run ``fit`` on the bags and labels of a ``labelled_sample``, and fetch only its arrays."""
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        bags, marks, packed = [], [], io.BytesIO()
+        for batch in batches:
+            bags += hasher.bags(batch["text"])
+            marks += batch["label"].to_pylist()
+        np.savez(packed, *fit(bags, np.array(marks, np.int64)))
+        yield [pa.array([packed.getvalue()])]
+
+    fitted = map_batches(sample, run, "arrays binary").collect()
+    if not fitted:
+        # Spark starts no task for a sample that it can see is empty.
+        return fit([], np.zeros(0, np.int64))
+    return list(np.load(io.BytesIO(fitted[0].arrays)).values())

@@ -5,6 +5,7 @@ n-grams' vectors, and a softmax layer turns that into class probabilities (Jouli
 of tricks for efficient text classification", 2016).
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.batches import Columns, other_columns, with_computed
-from wardlens.llm.ngrams import Bag, NgramHasher, SampleBound, labelled_sample
+from wardlens.llm.ngrams import Bag, NgramHasher, SampleBound, fit_in_task, labelled_sample
 from wardlens.llm.texts import Texts, Words
 
 _CLASSES = 2
@@ -54,12 +55,13 @@ class Schedule:
 
 
 def _train(
-    model: SubwordClassifier, bags: Sequence[Bag], labels: np.ndarray, schedule: Schedule
-) -> None:
+    size: int, dimensions: int, schedule: Schedule, bags: Sequence[Bag], labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     random = np.random.default_rng(schedule.seed)
-    epochs = max(schedule.epochs, -(-schedule.min_steps // len(bags)))
+    embeddings, biases = np.zeros((size, dimensions), np.float32), np.zeros(_CLASSES, np.float32)
+    output = random.normal(0, dimensions**-0.5, (dimensions, _CLASSES)).astype(np.float32)
+    epochs = max(schedule.epochs, math.ceil(schedule.min_steps / len(bags))) if bags else 1
     rows = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
-    embeddings, output, biases = model.embeddings, model.output, model.biases
     for row, rate in zip(rows, np.linspace(schedule.rate, 0, len(rows), dtype=np.float32)):
         buckets, shares = bags[row]
         vectors = embeddings.take(buckets, axis=0)
@@ -71,6 +73,7 @@ def _train(
         embeddings[buckets] = vectors - np.outer(shares, _EMBEDDING_BOOST * rate * output @ errors)
         output -= rate * np.outer(document, errors)
         biases -= rate * errors
+    return embeddings, output, biases
 
 
 def fit_subword_classifier(
@@ -88,17 +91,9 @@ def fit_subword_classifier(
     The same rows give the same model, however they are partitioned. Without labelled rows every
     text scores one half.
     """
-    texts, marks = labelled_sample(docs, labels, label, bound)
-    output = np.random.default_rng(schedule.seed).normal(size=(dimensions, _CLASSES))
-    model = SubwordClassifier(
-        hasher,
-        embeddings=np.zeros((hasher.buckets, dimensions), np.float32),
-        output=(output / np.sqrt(dimensions)).astype(np.float32),
-        biases=np.zeros(_CLASSES, np.float32),
-    )
-    if len(marks):
-        _train(model, hasher.bags(texts), marks, schedule)
-    return model
+    sample = labelled_sample(docs, labels, label, bound)
+    train = partial(_train, hasher.buckets, dimensions, schedule)
+    return SubwordClassifier(hasher, *fit_in_task(sample, hasher, train))
 
 
 def _score(hasher: NgramHasher, votes: np.ndarray, biases: np.ndarray, text: pa.Array) -> Columns:
