@@ -1,5 +1,7 @@
 """Run NumPy code on Spark's Arrow batches, a bounded slice at a time."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
@@ -35,6 +37,13 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns), names=schema.names).cast(schema)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def other_columns(rows: DataFrame, *names: str) -> list[Column]:
     """All columns but the named ones, whatever characters their own names hold."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.drop(*names).columns]
@@ -58,7 +67,8 @@ def map_batches(
     arrow_schema = _arrow_schema(schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, arrow_schema) for columns in compute(batches))
+        yield from (_record_batch(columns, arrow_schema) for columns in compute(batches))
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -84,6 +94,7 @@ def with_computed(
             for part in slices(arrays[0]):
                 columns = compute(*(array[part] for array in arrays))
                 yield _record_batch(columns, arrow_schema).to_struct_array()
+        _release_memory()
 
     # Spark does not copy a generator into later filters, so the function runs once per row.
     computed = F.inline(F.array(run(F.struct(*inputs))))
