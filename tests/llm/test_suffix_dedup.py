@@ -20,7 +20,7 @@ from tests.llm.corpora import (
     spliced_texts,
     with_clashing_columns,
 )
-from wardlens.llm import queries
+from wardlens.llm import queries, suffix_dedup
 from wardlens.llm.run_length_index import RunLengthIndex, suffix_array
 from wardlens.llm.suffix_dedup import remove_repeated_bytes
 from wardlens.llm.texts import Texts
@@ -85,6 +85,12 @@ def test_a_hot_passage_and_a_very_long_text(spark, either_join):
     assert_matches_brute_force(spark, numbered(texts), 100, max_pieces=200)
 
 
+def test_anchors_that_are_split_over_many_indexes(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_BLOCK_BYTES", 256)
+    texts = spliced_texts(2, 150, ["a", "b"], "")
+    assert_matches_brute_force(spark, numbered(texts), 14, anchor_bytes=2, max_pieces=1)
+
+
 def test_matches_do_not_cross_documents(spark):
     found = by_id(remove_repeated_bytes(documents(spark, {1: "abc", 2: "def", 3: "bcde"}, 1), 4))
     assert found[3].kept == b"bcde"

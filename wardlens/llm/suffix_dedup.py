@@ -9,7 +9,8 @@ The consecutive windows that share an anchor form a piece.
    tell which of their windows occur for the first time.
 3. All their other windows are repeats.
 
-An anchor with more pieces than a block may hold is spread over all tasks, window by window.
+An anchor with more pieces than a block may hold is spread over the indexes of all tasks. The
+windows that come first in each of those are then compared among themselves.
 """
 
 from collections.abc import Iterator
@@ -38,6 +39,7 @@ from wardlens.llm.batches import (
     map_batches,
     sliced,
     span_lists,
+    text_slices,
     unnested,
     whole_groups,
     with_computed,
@@ -144,37 +146,54 @@ def _pieces(corpus: Corpus, shared: DataFrame, scheme: PieceScheme, *, crowded:
     )
 
 
-def _index_blocks(scheme: PieceScheme, batches: Batches) -> Iterator[Columns]:
-    """Index blocks of whole anchors, and yield the runs of windows that occur first."""
+def _novel_runs(scheme: PieceScheme, block: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, Texts]:
+    """Index a block, and return the document, start and bytes of each run of its first windows."""
+    texts = Texts.of(block["piece"])
+    is_repeat = RunLengthIndex.of(texts).starts_repeat(scheme.window)
+    starts, ends, runs = true_runs(scheme.starts_window(texts) & ~is_repeat, texts.offsets)
+    rows = owners_of(np.diff(runs))
+    in_document = block["start"].to_numpy()[rows] + starts - texts.offsets[rows]
+    return block["doc_id"].take(rows), in_document, texts.cut(starts, ends + scheme.window - 1)
+
+
+def _index_whole_anchors(scheme: PieceScheme, batches: Batches) -> Iterator[Columns]:
     for batch in whole_groups(batches, "anchor"):
         numbers, pieces = Texts.of(batch["piece"]).numbered()
         batch = batch.take(first_appearances(numbers))
         groups = run_offsets(batch["anchor"].to_numpy())
         for part in bounded_slices(pieces.offsets[groups], _BLOCK_BYTES):
             block = batch[groups[part.start] : groups[part.stop]]
-            texts = Texts.of(block["piece"])
-            is_repeat = RunLengthIndex.of(texts).starts_repeat(scheme.window)
-            starts, ends, runs = true_runs(scheme.starts_window(texts) & ~is_repeat, texts.offsets)
-            rows = owners_of(np.diff(runs))
-            in_document = block["start"].to_numpy()[rows] + starts - texts.offsets[rows]
-            yield block["doc_id"].take(rows), in_document << _COUNT_BITS | ends - starts
+            doc_ids, starts, runs = _novel_runs(scheme, block)
+            yield doc_ids, starts << _COUNT_BITS | runs.lengths - scheme.window + 1
+
 
+def _index_split_anchors(scheme: PieceScheme, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        for part in text_slices(batch["piece"], _BLOCK_BYTES):
+            doc_ids, starts, runs = _novel_runs(scheme, batch[part])
+            yield doc_ids, starts, runs.to_arrow()
 
-def _novel_by_index(pieces: DataFrame, scheme: PieceScheme) -> DataFrame:
+
+def _novel_in_one_index(pieces: DataFrame, scheme: PieceScheme) -> DataFrame:
+    """The runs of windows that occur first, for anchors whose pieces all fit one block."""
     in_order = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-    return map_batches(in_order, partial(_index_blocks, scheme), "doc_id long, position long")
+    index = partial(_index_whole_anchors, scheme)
+    return map_batches(in_order, index, "doc_id long, position long")
 
 
-def _novel_by_window(pieces: DataFrame, scheme: PieceScheme) -> DataFrame:
-    """The same for pieces of any number: first among equal pieces, then among equal windows."""
+def _novel_across_indexes(pieces: DataFrame, scheme: PieceScheme) -> DataFrame:
+    """The same for anchors of any size. A window that is first of all is first in its block too."""
     first = F.min(F.struct("doc_id", "start")).alias("first")
-    shifts = F.explode(F.sequence(F.lit(0), F.length("piece") - scheme.window)).alias("shift")
+    distinct = pieces.groupBy("anchor", "piece").agg(first).select("anchor", "piece", "first.*")
+    runs = map_batches(
+        distinct.sortWithinPartitions("anchor", "doc_id", "start"),
+        partial(_index_split_anchors, scheme),
+        "doc_id long, start long, run binary",
+    )
     return (
-        pieces.groupBy("piece")
-        .agg(first)
-        .select("piece", "first.*", shifts)
+        runs.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("run") - scheme.window)))
         .withColumn("start", F.col("start") + F.col("shift"))
-        .groupBy(F.substring("piece", F.col("shift") + 1, scheme.window))
+        .groupBy(F.substring("run", F.col("shift") + 1, scheme.window))
         .agg(first)
         .select("first.doc_id", (F.shiftleft("first.start", _COUNT_BITS) + 1).alias("position"))
     )
@@ -222,9 +241,9 @@ def remove_repeated_bytes(
     """
     scheme, corpus = PieceScheme(window, anchor_bytes or max(window * 2 // 5, 1)), Corpus(docs)
     shared = _shared_pieces(corpus, scheme, max_pieces)
-    indexed = _novel_by_index(_pieces(corpus, shared, scheme, crowded=False), scheme)
-    spread = _novel_by_window(_pieces(corpus, shared, scheme, crowded=True), scheme)
-    novel = indexed.union(spread).groupBy("doc_id").agg(F.collect_list("position").alias("novel"))
+    whole = _novel_in_one_index(_pieces(corpus, shared, scheme, crowded=False), scheme)
+    split = _novel_across_indexes(_pieces(corpus, shared, scheme, crowded=True), scheme)
+    novel = whole.union(split).groupBy("doc_id").agg(F.collect_list("position").alias("novel"))
     notes = shared.selectExpr("doc_id", "pieces.position AS shared").join(novel, "doc_id", "left")
     cleaned = with_computed(
         corpus.rows.join(notes, "doc_id", "left"),
