@@ -59,6 +59,20 @@ def test_recall_on_queries_that_the_tuning_did_not_see(spark, shape, monkeypatch
     assert recall(found, vectors, range(0, 2000, 10), 20) >= 0.9
 
 
+def test_copies_tie_to_the_least_ids_other_than_the_querys_own(spark):
+    vectors = np.tile(np.eye(3, dtype=np.float32), (200, 1))
+    rows = table(spark, vectors)
+    assert recall(nearest_neighbours(rows, rows, 5), vectors, range(600), 5) == 1
+
+
+def test_a_hot_vector_is_thinned_before_it_is_shuffled(spark, capsys):
+    leading = neighbours._leading_copies(table(spark, np.ones((500, 2))), 5)
+    leading.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange") < plan.index("row_number(), 6, Partial")
+    assert sorted(row.vec_id for row in leading.collect()) == list(range(6))
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     nan, infinity = float("nan"), float("inf")
     usable = [(0, [1.0, 0.0]), (1, [2.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (3, [-1.0, 0.0])]

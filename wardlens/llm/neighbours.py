@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import offsets_of, ranges, run_offsets, starts_run
@@ -50,6 +50,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
+def _leading_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Every distinct vector under its ``k + 1`` least ids, which stand for all its copies.
+
+    Copies share their buckets and scores, ties go to the smaller id, and a query skips only its
+    own. So no further copy can be among any query's ``k`` best. Up to its window group limit of
+    1,000, Spark thins a hot vector in each task before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     values, lengths = unnested(vectors)
     matrix = np.zeros((len(lengths), dimensions))
@@ -223,14 +234,14 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``NEIGHBOURS``
     with exact scores in double precision, ranked from 1, ties to the smaller id. A query never
-    finds the vector with its own id. Every vector is indexed, and a bucket with over ``tile_rows``
-    vectors or queries is searched in tiles, none of it skipped.
+    finds the vector with its own id. Every vector is indexed, equal ones under the ids that can win
+    their tie. A bucket with over ``tile_rows`` vectors or queries is searched whole, in tiles.
 
     Rows take no part if their id is null, or their vector is null, zero, or has a null or infinite
     component or NaN. Of rows that share an id, the greatest vector counts. Shorter vectors are
     padded with zeros. Without queries or candidates the result is empty.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
+    vectors, queries = stored(_leading_copies(_usable(vectors), k)), _usable(queries)
     family = _fit_family(vectors, queries, k, settings)
     if family is None:
         return small_table(vectors.sparkSession, [], NEIGHBOURS)
