@@ -9,13 +9,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from wardlens.llm.arrays import offsets_of, roots_of, run_offsets, starts_run
+from wardlens.llm.arrays import offsets_of, owners_of, roots_of, run_offsets, starts_run
 from wardlens.llm.texts import Texts
 
 # Symbols: the block's end, the end of each text, and then the 256 bytes.
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 _SYMBOL_BITS = 9
-_SYMBOLS_PER_KEY = 4
+_SYMBOLS_PER_KEY = 5
 
 
 def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,12 +118,18 @@ class RunLengthIndex:
         sources = separators[np.argsort(self.separator_rows)][rows - 2]
         lengths = np.zeros(len(rows), np.int64)
         unfinished = len(rows) - np.cumsum(np.bincount(self.text_lengths))
+        # For this pass only: a row's run without a search, and a run's numbers side by side.
+        run_of_row = owners_of(np.diff(self.run_rows, append=len(all_lengths) + 1))
+        by_run = np.column_stack(
+            [self.run_rows, self.longer_rows, self.sampled_lengths, self.sampled_sources]
+        )
         for step, count in enumerate(unfinished[:-1], 1):
-            runs = np.searchsorted(self.run_rows, rows[:count], "right") - 1
-            into_run = rows[:count] - self.run_rows[runs]
-            lengths = np.where(into_run, lengths[:count] + 1, self.sampled_lengths[runs])
-            sources = np.where(into_run, sources[:count] - 1, self.sampled_sources[runs])
-            rows, places = self.longer_rows[runs] + into_run, ends[:count] - step
+            runs = by_run.take(run_of_row.take(rows[:count]), axis=0)
+            run_rows, longer_rows, sampled_lengths, sampled_sources = runs.T
+            into_run = rows[:count] - run_rows
+            lengths = np.where(into_run, lengths[:count] + 1, sampled_lengths)
+            sources = np.where(into_run, sources[:count] - 1, sampled_sources)
+            rows, places = longer_rows + into_run, ends[:count] - step
             all_lengths[places], all_sources[places] = lengths, sources
         return all_lengths, all_sources
 
