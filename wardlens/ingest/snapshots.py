@@ -39,6 +39,7 @@ from wardlens.sources.folders import (
     rename,
     staging_folder,
 )
+from wardlens.sources.text_files import write_text_files
 
 FORMATS = ("json", "csv")
 
@@ -50,14 +51,6 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # By default a file counts as at least 4 MiB, so a task would read only a few small snapshots.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": 64 * 2**10}
 
-_PLAIN_FILES = {
-    # A file that Spark cut in two would lack its header in the second half.
-    "maxRecordsPerFile": 0,
-    # On a local disk, Hadoop would otherwise put a checksum file beside each one.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
-
 # A snapshot's folder: its dataset, the digits of its run stamp, and its pull.
 _FOLDER = r"(?s)\A(.*)_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.(-?\d+)\z"
 
@@ -163,12 +156,12 @@ class SnapshotStore:
             F.col("pull_keys").alias("header"),
             F.lit(self.run_no or len(earlier) + 1).alias("finished_in_run"),
         )
-        files = self.file_texts(pages, responses, paging, last_page).write.options(**_PLAIN_FILES)
+        texts = self.file_texts(pages, responses, paging, last_page)
         with staging_folder(self.spark, self.folder) as staging:
             batch = f"{staging}/batch"
             run_together(
                 self.spark,
-                partial(files.partitionBy("format", "snapshot").text, batch),
+                partial(write_text_files, texts, batch, ["format", "snapshot"]),
                 partial(ledger.write.parquet, f"{staging}/ledger"),
             )
             rename(self.spark, f"{staging}/ledger", f"{batch}/ledger")

@@ -19,6 +19,7 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
+_HADOOP_PERMISSION = "org.apache.hadoop.fs.permission.FsPermission"
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -34,6 +35,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def creation_mask(spark: SparkSession) -> int:
+    """The permissions that Hadoop withholds from the files and folders it makes."""
+    permission = getattr(spark._jvm, _HADOOP_PERMISSION)
+    return permission.getUMask(spark._jsc.hadoopConfiguration()).toShort()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
