@@ -1,6 +1,8 @@
 """The recurring load takes each row once, keeps the newest, and holds facts back."""
 
+import re
 from datetime import datetime
+from threading import Lock
 
 import pytest
 
@@ -11,12 +13,17 @@ from tests.support import (
     file_stamps,
     frame,
     load_rows,
+    plan_of,
     run_sql,
     tuples,
     write_table,
 )
 from wardlens.crosscheck import sql_for
+from wardlens.options import BROADCAST_BYTES
 from wardlens.schema import DETAIL, HOSPITALS, RATIO, RAW_HOSPITALS, RAW_READMISSIONS, STAR, SUMMARY
+from wardlens.session import settings
+from wardlens.sources.appended import append
+from wardlens.sources.folders import materialize
 from wardlens.warehouse import increments, jobs
 from wardlens.warehouse.store import Warehouse
 
@@ -90,3 +97,42 @@ def test_two_runs_equal_merging_all_rows_seen_so_far(spark, tiny_dir, tmp_path):
     assert tuples(jobs.incremental_star_load(spark, tiny_dir, warehouse.location)) == expected
     for table in (SUMMARY, DETAIL):
         assert_same_rows(dicts(warehouse.read(table)), load_rows(tmp_path, table))
+
+
+def test_new_rows_are_not_shuffled_to_tell_them_from_done_ones(spark, tmp_path, monkeypatch):
+    warehouse, plans, printing = Warehouse(spark, str(tmp_path)), [], Lock()
+    hospitals = frame(spark, RAW_HOSPITALS, [raw_hospital("01")])
+    ratios = [raw_readmission("01", f"M{number}", "1.2") for number in range(2_000)]
+    increments.load_new_rows(warehouse, hospitals, frame(spark, RAW_READMISSIONS, ratios[::2]))
+
+    def noted(rows):
+        with printing:
+            plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(increments, "materialize", noted)
+    raw = hospitals, frame(spark, RAW_READMISSIONS, ratios)
+    with settings(spark, {BROADCAST_BYTES.name: 10_000}):
+        account = increments.load_new_rows(warehouse, *raw)
+    assert tuples(account)[2] == (DETAIL.name, 1_000, 0, 2_000, 0, 0)
+    assert len(re.findall(r"\) Exchange\nInput .*\bmeasure_name#.*\bvalue", "".join(plans))) == 1
+    assert not re.search(r"\) Exchange\nInput .*\btask#", "".join(plans))
+    done = spark.read.parquet(f"{tmp_path}/increments/done", recursiveFileLookup=True)
+    assert done.count() < 100
+
+
+@pytest.mark.usefixtures("either_join")
+def test_any_id_is_told_from_its_neighbours_that_are_listed_as_done_singly(spark, tmp_path):
+    done = [-(2**63) + 1, -65, -1, 63, 2**63 - 2]
+    new = [-(2**63), -64, 0, 62, 64, 127, 2**63 - 1]
+    listed = spark.createDataFrame([("hospitals", n) for n in done], "feed string, record_id long")
+    append(listed, f"{tmp_path}/increments/done")
+    rows = [raw_hospital(f"{place:02d}", record_id=n) for place, n in enumerate(new + done)]
+    raw = frame(spark, RAW_HOSPITALS, rows), frame(spark, RAW_READMISSIONS, [])
+    warehouse = Warehouse(spark, str(tmp_path))
+    increments.load_new_rows(warehouse, *raw)
+    stored = warehouse.read(HOSPITALS).select("facility_id")
+    assert sorted(tuples(stored)) == [(f"{place:02d}",) for place in range(len(new))]
+    written = file_stamps(tmp_path)
+    increments.load_new_rows(warehouse, *raw)
+    assert file_stamps(tmp_path) == written

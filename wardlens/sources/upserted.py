@@ -35,13 +35,17 @@ class UpsertTable:
         rows = self._read_unmerged(folders)
         return self._newest(rows) if len(folders) > 1 else rows
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge rows in, in one step. A row that is older than the stored one changes nothing."""
+    def upsert(self, rows: DataFrame, *, one_per_key: bool = False) -> None:
+        """Merge rows in, in one step. A row that is older than the stored one changes nothing.
+
+        :param one_per_key: no key comes twice in ``rows``, which spares them a shuffle.
+        """
         incoming, folders = rows.selectExpr(*self.table.columns), self._folders()
-        if folders and not self._is_due_for_rewrite(*folders):
-            self._write(self._newest(incoming), f"{folders[0]}-changes")
-        else:
+        if folders and self._is_due_for_rewrite(*folders):
             self._write(self._newest(incoming.union(self._read_unmerged(folders))), self.path)
+        else:
+            path = f"{folders[0]}-changes" if folders else self.path
+            self._write(incoming if one_per_key else self._newest(incoming), path)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         write_version(rows, path)

@@ -2,7 +2,7 @@
 
 Beside the tables, the folder ``increments`` keeps what the next run must know:
 
-- ``done``: the ids of the records that have been dealt with
+- ``done``: the ids of the records that have been dealt with, as a bit each in blocks of 64
 - ``recency/TABLE``: how new each key's row is, so that a late row never overwrites it
 - ``waiting/TABLE``: the newest row of each fact whose hospital has not arrived
 
@@ -13,12 +13,12 @@ stopped at any point is simply run again.
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.bounded import small_table
 from wardlens.operators.keyed import newest_per_key
-from wardlens.operators.lookup import KeySet, matching, without_match
+from wardlens.operators.lookup import KeySet, matching
 from wardlens.schema import DETAIL, HOSPITALS, RECENCY, RECENCY_FIELDS, STAR, SUMMARY, Table
 from wardlens.session import run_together
 from wardlens.sources.appended import additions, append, read_appended
@@ -29,16 +29,37 @@ from wardlens.warehouse import screening
 from wardlens.warehouse.loading import sift, stamped
 from wardlens.warehouse.store import Warehouse
 
-_DONE = "feed string, record_id bigint"
+# A row without ``bits`` stands for its ``record_id`` alone.
+_DONE = "feed string, record_id bigint, bits bigint"
 _ACCOUNT = """table_name string, inserted bigint, updated bigint, rows_stored bigint,
               waiting bigint, released bigint"""
 
 
+def _block() -> Column:
+    """The first id of the block of 64 that holds ``record_id``."""
+    return F.expr("record_id & -64")
+
+
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, int(record_id & 63))")
+
+
+def _by_block(rows: DataFrame, bits: Column, name: str) -> DataFrame:
+    return rows.groupBy(_block().alias("block")).agg(F.bit_or(bits).alias(name))
+
+
 def _unseen(raw: DataFrame, done: DataFrame) -> DataFrame:
     """The raw rows that are not done. Only their ids are compared, and old files are skipped."""
-    ids = materialize(without_match(raw.select("record_id").distinct(), done, "record_id"))
-    first, last = ids.agg(F.min("record_id"), F.max("record_id")).first()
-    return matching(raw.where(F.col("record_id").between(first, last)), ids, ["record_id"])
+    ids = materialize(
+        _by_block(raw, _bit(), "arrived")
+        .join(_by_block(done, F.coalesce("bits", _bit()), "done"), "block", "left")
+        .selectExpr("block", "arrived & ~nvl(done, 0) AS unseen")
+        .where("unseen != 0")
+    )
+    first, last = ids.agg(F.min("block"), F.max("block") + 63).first()
+    rows = raw.where(F.col("record_id").between(first, last)).withColumn("block", _block())
+    is_unseen = F.col("unseen").bitwiseAND(_bit()) != 0
+    return matching(rows, ids, ["block"]).where(is_unseen).drop("block", "unseen")
 
 
 class _TableLoad:
@@ -64,32 +85,41 @@ class _TableLoad:
 
     def run(self, raw: DataFrame, facilities: KeySet | None, loaded_at: str | None) -> dict:
         """Merge new raw rows, and the waiting ones whose hospital is among ``facilities``."""
-        sifted, waiting = sift(raw, self.table), self.waiting()
-        ready, released = self._newest_so_far(sifted, waiting), waiting
+        table, waiting = self.table, self.waiting()
+        # The rows to load are typed before they are shuffled. Only refused ones travel as text.
+        newest, refused = run_together(
+            self.spark,
+            partial(materialize, self._newest_so_far(screening.valid_rows(raw, table), waiting)),
+            partial(sift, raw.where(~screening.is_valid(table)), table),
+        )
+        ready, released = newest, waiting
         if facilities is not None:
-            flagged = materialize(facilities.flag(ready, F.col("facility_id"), "is_known"))
+            flagged = facilities.flag(newest, F.col("facility_id"), "is_known")
             ready = flagged.where("is_known")
             released = facilities.flag(waiting, F.col("facility_id"), "is_known").where("is_known")
         merged, _, _ = run_together(
             self.spark,
-            partial(self.warehouse.merge, self.table, stamped(ready, self.table, loaded_at)),
-            partial(self.warehouse.quarantine, self.table, screening.rejected(sifted, self.table)),
-            partial(self.recency.upsert, screening.accepted(sifted, self.table)),
+            partial(self.warehouse.merge, table, stamped(ready, table, loaded_at)),
+            partial(self.warehouse.quarantine, table, screening.rejected(refused, table)),
+            partial(self.recency.upsert, newest.where("is_newer"), one_per_key=True),
         )
         if facilities is not None:
-            waiting = publish(flagged.where("NOT is_known").drop("is_known"), self.waiting_path)
+            held_back = flagged.where("NOT is_known").selectExpr(*self.dated.columns)
+            waiting = publish(held_back, self.waiting_path)
         return self._account(merged, waiting, released)
 
-    def _newest_so_far(self, sifted: DataFrame, waiting: DataFrame) -> DataFrame:
-        """Each key's newest new or waiting row, unless an earlier run has seen a newer one."""
-        key = list(self.table.key)
-        rows = screening.accepted(sifted, self.table).selectExpr(*self.dated.columns)
-        seen = self.recency.read().select(*key, F.struct(*RECENCY).alias("seen"))
+    def _newest_so_far(self, valid: DataFrame, waiting: DataFrame) -> DataFrame:
+        """Each key's newest new or waiting row, unless an earlier run has seen a newer one.
+
+        ``is_newer`` is false where an earlier run has seen this very row.
+        """
+        key, age = list(self.table.key), F.struct(*RECENCY)
+        seen, is_first = self.recency.read().select(*key, age.alias("seen")), F.isnull("seen")
         return (
-            newest_per_key(rows.union(waiting), key, RECENCY)
+            newest_per_key(valid.selectExpr(*self.dated.columns).union(waiting), key, RECENCY)
             .join(seen, key, "left")
-            .where(F.col("seen").isNull() | (F.struct(*RECENCY) >= F.col("seen")))
-            .selectExpr(*self.dated.columns)
+            .where(is_first | (age >= F.col("seen")))
+            .select(*self.dated.columns, (is_first | (age > F.col("seen"))).alias("is_newer"))
         )
 
     def _account(self, merged: DataFrame, waiting: DataFrame, released: DataFrame) -> dict:
@@ -136,5 +166,6 @@ def load_new_rows(
         partial(loads[SUMMARY].run, candidates, facilities, loaded_at),
         partial(loads[DETAIL].run, feeds["readmissions"], facilities, loaded_at),
     )
-    append(arrived.distinct(), done_path)
+    blocks = arrived.groupBy("feed", _block().alias("record_id"))
+    append(blocks.agg(F.bit_or(_bit()).alias("bits")), done_path)
     return small_table(spark, [of_hospitals, *of_facts], _ACCOUNT)
