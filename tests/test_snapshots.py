@@ -12,7 +12,7 @@ from tests.rows import JANUARY, pull, response
 from tests.support import AWKWARD_TEXTS, dicts, file_stamps, frame, plan_of, tuples, write_table
 from wardlens.ingest import jobs
 from wardlens.ingest.audits import csv_profile, fetch_health, json_profile, record_counts
-from wardlens.ingest.paging import Paging, completed_pages
+from wardlens.ingest.paging import PULLS_TRIED_FIRST, Paging, completed_pages, first_filled_page
 from wardlens.ingest.snapshots import SnapshotStore
 from wardlens.schema import PULLS, RESPONSES
 
@@ -145,3 +145,19 @@ def test_bodies_are_filtered_in_the_scan_and_shuffled_once(spark, tmp_path):
     plan = plan_of(SnapshotStore(spark, str(tmp_path)).file_texts(pages, responses, Paging(), 0))
     assert len(re.findall(r"Exchange\nInput .*\bbody#", plan)) == 1
     assert re.search(r"PushedFilters: .*LessThan\(http_status,400\)", plan)
+
+
+def test_a_run_does_not_touch_the_bodies_of_other_pulls(spark, tmp_path):
+    write_table(tmp_path, RESPONSES, [response(n, 0, [{"a": "x"}]) for n in (1, 2)])
+    body = F.when(F.col("pull_id") == 1, F.col("body")).otherwise(F.raise_error("touched"))
+    responses = spark.read.parquet(f"{tmp_path}/{RESPONSES.name}.parquet").withColumn("body", body)
+    store = SnapshotStore(spark, f"{tmp_path}/output")
+    store.ingest(frame(spark, PULLS, [pull(1)]), responses)
+    assert tuples(record_counts(store).drop("snapshot_name")) == [(1, 1, 1, 1)]
+
+
+def test_the_next_page_to_save_is_found_after_many_empty_pulls(spark):
+    numbers = range(PULLS_TRIED_FIRST + 3)
+    pages = (response(n, 0, [{}] if n > PULLS_TRIED_FIRST else []) for n in numbers)
+    log = frame(spark, PULLS, map(pull, numbers)), frame(spark, RESPONSES, pages)
+    assert tuples(first_filled_page(*log).select("pull_id")) == [(PULLS_TRIED_FIRST + 1,)]

@@ -77,10 +77,9 @@ def resume_ingest(
     restarted = SnapshotStore(spark, folder, run_no=2)
     with ExitStack() as left_behind:
         if not restarted.batches():
-            completed = materialize(paging.completed_pages(pulls, responses))
-            SnapshotStore(spark, folder, run_no=1).save(completed.where(in_time), responses)
-            waiting = completed.where(~in_time & (F.col("records") > 0))
-            next_page = waiting.orderBy("started_at", "pull_id", "page_no").limit(1)
+            completed = materialize(paging.completed_pages(pulls.where(in_time), responses))
+            SnapshotStore(spark, folder, run_no=1).save(completed, responses)
+            next_page = paging.first_filled_page(pulls.where(~in_time), responses)
             broken_off = SnapshotStore(spark, folder, formats=["json"])
             left_behind.enter_context(broken_off.staged(next_page, responses))
         restarted.ingest(pulls, responses)
